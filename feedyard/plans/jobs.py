@@ -83,7 +83,7 @@ def load_report(spark: SparkSession, root: str, listing: DataFrame, feed_fields:
         F.count_if(cast_failed("check_cashed_date", "date")).alias("bad_cashed_dt"),
     )
     audit_path = fresh_dir(spark, "checks-audit")
-    files.join(audit, "object_key", "left").write.parquet(audit_path)
+    files.join(audit, "object_key", "left").write.mode("overwrite").parquet(audit_path)
     run = load_feed(spark, spec, root, listing)
     audited = spark.read.parquet(audit_path)
     moved = run.cleanup.select("object_key", F.col("status")) if run.cleanup is not None else None
