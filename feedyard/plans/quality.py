@@ -84,13 +84,19 @@ def quarantine_split(spark: SparkSession, lines: DataFrame, reason, spec: FeedSp
     checked in a single pass and each table reads only its own partition.
     """
     staged_dir = fresh_dir(spark, f"{spec.name}-screened")
-    flagged = lines.withColumn("__reason", reason(lines)).withColumn("__bad", F.col("__reason").isNotNull())
-    flagged.write.mode("overwrite").partitionBy("__bad").parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    good = staged.where(~F.col("__bad"))
-    bad = staged.where(F.col("__bad"))
+    verdict = F.when(F.col("__reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    flagged = lines.withColumn("__reason", reason(lines)).withColumn("__verdict", verdict)
+    flagged.write.mode("overwrite").partitionBy("__verdict").parquet(staged_dir)
+    # The verdict is a text partition value, so reading it back needs no type inference
+    # and each side prunes to its own folder.
+    staged = spark.read.schema(flagged.schema).parquet(staged_dir)
+    good = staged.where(F.col("__verdict") == "good")
+    bad = staged.where(F.col("__verdict") == "bad")
     target = create_table(spark, fresh_name(f"{spec.name}_target"), spec.ddl(), fresh_dir(spark, f"{spec.name}-target"))
-    stamped = good.withColumnRenamed("src_file", spec.file_column).withColumn(spec.time_column, F.current_timestamp())
+    # A load reads empty CSV fields as NULL; the line table keeps them as empty
+    # text, so they are made NULL here to type good lines as a file load does.
+    as_loaded = good.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c != "src_file" else F.col(c) for c in lines.columns])
+    stamped = as_loaded.withColumnRenamed("src_file", spec.file_column).withColumn(spec.time_column, F.current_timestamp())
     append_by_name(spark, mapping.apply_mapping(stamped, spec.fields), target)
     qname = fresh_name(f"{spec.name}_quarantine")
     bad.select(*quarantine_cols, F.col("__reason").alias("reason")).write.option("path", fresh_dir(spark, f"{spec.name}-quarantine")).saveAsTable(qname)
