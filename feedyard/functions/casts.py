@@ -26,6 +26,8 @@ INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 DATE_TEXT = r"(?s)^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
 # yyyy-M or yyyy alone: first day of the month or year.
 PARTIAL_DATE_TEXT = r"^\s*(\d{4}(?:-\d{1,2})?)\s*$"
+# Both date spellings in one pattern, used as the guard in front of the cast.
+ANY_DATE_TEXT = r"(?s)^\s*\d{4}(?:-\d{1,2}-\d{1,2}(?:[ T].*)?|(?:-\d{1,2})?\s*)$"
 
 _DECIMAL_TYPE = re.compile(r"^decimal\((\d+),\s*(\d+)\)$")
 
@@ -34,10 +36,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _guarded(text: Column, pattern: str) -> Column:
-    """The matched core of ``text``, or NULL when it does not match."""
-    core = F.regexp_extract(text, pattern, 1)
-    return F.when(core != "", core)
+def _guarded(text: Column, pattern: str, target_type: str) -> Column:
+    """``text`` cast to ``target_type`` when it matches ``pattern``, else NULL.
+
+    The pattern fixes the accepted spelling; Spark's cast then does the
+    arithmetic and calendar checks. Spark's string casts drop the blanks the
+    patterns allow around a value, so the whole text can be cast as it is:
+    one regular-expression test and one cast per value keeps a wide mapping
+    inside one compiled projection.
+    """
+    return F.when(F.regexp_like(text, F.lit(pattern)), text.try_cast(target_type))
 
 
 def cast_decimal(text: Column | str, precision: int, scale: int) -> Column:
@@ -46,14 +54,12 @@ def cast_decimal(text: Column | str, precision: int, scale: int) -> Column:
     Never passes through binary floating point; NULL for anything that is
     not a plain number or does not fit the precision.
     """
-    core = _guarded(_col(text), DECIMAL_TEXT)
-    return core.try_cast(f"decimal({precision},{scale})")
+    return _guarded(_col(text), DECIMAL_TEXT, f"decimal({precision},{scale})")
 
 
 def cast_bigint(text: Column | str) -> Column:
     """64-bit integer from decimal digits; NULL when out of range."""
-    core = _guarded(_col(text), INTEGER_TEXT)
-    return core.try_cast("bigint")
+    return _guarded(_col(text), INTEGER_TEXT, "bigint")
 
 
 def cast_date(text: Column | str) -> Column:
@@ -61,10 +67,7 @@ def cast_date(text: Column | str) -> Column:
 
     Impossible dates such as ``2025-02-30`` are NULL.
     """
-    t = _col(text)
-    full = _guarded(t, DATE_TEXT).try_cast("date")
-    partial = _guarded(t, PARTIAL_DATE_TEXT).try_cast("date")
-    return F.coalesce(full, partial)
+    return _guarded(_col(text), ANY_DATE_TEXT, "date")
 
 
 def cast_identity(text: Column | str) -> Column:

@@ -19,9 +19,10 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="feedyard-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # spark.checkpoint.dir cannot be changed on a running session; the
+        # context's checkpoint folder can, and later calls find it there.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedyard-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
