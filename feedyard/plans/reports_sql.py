@@ -250,6 +250,185 @@ FROM check_rows WHERE {CHECKS_LANDING}
 GROUP BY ALL HAVING count(*) >= 2
 """
 
+ARCHIVE_COLLISION_CHECK = """
+WITH o AS (
+  SELECT object_key, etag, regexp_extract(object_key, '[^/]*$') AS base_name,
+         starts_with(object_key, 'inbound/checks/') OR starts_with(object_key, 'inbound/payments/') AS is_landing,
+         starts_with(object_key, 'inbound/processed/') AS is_archived
+  FROM landing_objects
+  WHERE starts_with(object_key, 'inbound/checks/') OR starts_with(object_key, 'inbound/payments/')
+     OR starts_with(object_key, 'inbound/processed/'))
+SELECT base_name, list_sort(list(object_key)) AS keys, bool_or(is_archived) AS archived, count(DISTINCT etag) = 1 AS same_content
+FROM o GROUP BY base_name HAVING bool_or(is_landing) AND count(*) >= 2
+"""
+
+FILE_ARRIVAL_LAG = f"""
+WITH d AS (
+  SELECT 'checks' AS feed, src_file, {date('transaction_date')} AS d FROM check_rows
+  UNION ALL SELECT 'payments', src_file, {date('cycle_date')} FROM payment_rows
+  UNION ALL SELECT 'subledger', src_file, {date('accountingdate')} FROM journal_rows),
+f AS (SELECT feed, src_file, max(d) AS newest_date, min(d) AS oldest_date FROM d WHERE d IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT object_key, last_modified, {_LANDING_FEED} AS feed FROM landing_objects)
+SELECT m.feed, m.object_key, f.newest_date, f.oldest_date, m.last_modified AS arrived,
+       CAST(CAST(m.last_modified AT TIME ZONE 'UTC' AS DATE) - f.newest_date AS INTEGER) AS lag_days,
+       CAST(f.newest_date - f.oldest_date AS INTEGER) AS span_days
+FROM m JOIN f ON m.object_key = f.src_file AND m.feed = f.feed
+"""
+
+LEDGER_LANDING_RECONCILIATION = """
+WITH ids AS (
+  SELECT feed, object_key, size_bytes, last_modified, count(*) AS entries, max(rows_loaded) AS rows_loaded
+  FROM load_history GROUP BY 1, 2, 3, 4)
+SELECT i.feed, i.object_key, i.size_bytes, i.last_modified, i.entries, i.rows_loaded,
+  CASE WHEN EXISTS (SELECT 1 FROM landing_objects o WHERE o.object_key = i.object_key
+                      AND o.size_bytes = i.size_bytes AND o.last_modified = i.last_modified) THEN 'pending_cleanup'
+       WHEN EXISTS (SELECT 1 FROM landing_objects o WHERE o.object_key = 'inbound/processed/' || regexp_extract(i.object_key, '[^/]*$')
+                      AND o.size_bytes = i.size_bytes) THEN 'archived'
+       WHEN EXISTS (SELECT 1 FROM landing_objects o WHERE o.object_key = i.object_key) THEN 'replaced'
+       ELSE 'gone' END AS state
+FROM ids i
+"""
+
+_LINES_PER_FILE = """
+  SELECT 'checks' AS feed, src_file, count(*) AS lines FROM check_rows GROUP BY src_file
+  UNION ALL SELECT 'payments', src_file, count(*) FROM payment_rows GROUP BY src_file
+  UNION ALL SELECT 'subledger', src_file, count(*) FROM journal_rows GROUP BY src_file"""
+
+HEADER_LAYOUT_REPORT = f"""
+WITH spec AS (
+  SELECT feed, list(source_field ORDER BY position) AS spec
+  FROM (SELECT DISTINCT feed, position, source_field FROM feed_fields WHERE source_field IS NOT NULL) GROUP BY feed),
+h AS (
+  SELECT object_key, feed, first_line IS NULL AS empty_file, coalesce(starts_with(first_line, chr(65279)), false) AS has_bom,
+         CASE WHEN first_line IS NULL THEN []::VARCHAR[]
+              ELSE string_split(CASE WHEN starts_with(first_line, chr(65279)) THEN substr(first_line, 2) ELSE first_line END, ',') END AS header
+  FROM (SELECT object_key, first_line, {_LANDING_FEED} AS feed FROM landing_objects) WHERE feed IS NOT NULL),
+j AS (SELECT h.*, coalesce(spec.spec, []::VARCHAR[]) AS spec FROM h LEFT JOIN spec USING (feed)),
+c AS ({_LINES_PER_FILE})
+SELECT j.object_key, j.feed,
+  CASE WHEN empty_file THEN []::VARCHAR[] ELSE list_sort(list_distinct(list_filter(spec, lambda x: NOT list_contains(header, x)))) END AS missing,
+  CASE WHEN empty_file THEN []::VARCHAR[] ELSE list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains(spec, x)))) END AS extra,
+  CASE WHEN empty_file THEN false
+       ELSE list_filter(header, lambda x: list_contains(spec, x)) <> list_filter(spec, lambda x: list_contains(header, x)) END AS reordered,
+  has_bom, empty_file, coalesce(c.lines, 0) AS data_lines
+FROM j LEFT JOIN c ON j.object_key = c.src_file AND j.feed = c.feed
+"""
+
+_TYPED_LANDING_CHECKS = f"""
+  SELECT c.src_file AS load_file, c.account AS acct, {dec('c.check_amount', 20, 2)} AS chk_amt, c.account_status AS acct_stts,
+         {date('c.transaction_date')} AS tran_dt, c.check_number AS chk_num, c.payee, {date('c.check_cashed_date')} AS chk_cashed_dt,
+         o.last_modified
+  FROM check_rows c LEFT JOIN landing_objects o ON c.src_file = o.object_key
+  WHERE starts_with(c.src_file, 'inbound/checks/')"""
+
+DEDUPE_LOADED_CHECKS = f"""
+WITH t AS ({_TYPED_LANDING_CHECKS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY acct, chk_amt, acct_stts, tran_dt, chk_num, payee, chk_cashed_dt
+                                   ORDER BY last_modified, load_file) AS rn FROM t)
+SELECT load_file, acct, chk_amt, acct_stts, tran_dt, chk_num, payee, chk_cashed_dt FROM r WHERE rn = 1
+"""
+
+_RAW_VALUES = """
+  SELECT 'checks' AS feed, src_file, field, txt FROM (UNPIVOT check_rows ON COLUMNS(* EXCLUDE (src_file)) INTO NAME field VALUE txt)
+  UNION ALL SELECT 'payments', src_file, field, txt FROM (UNPIVOT payment_rows ON COLUMNS(* EXCLUDE (src_file)) INTO NAME field VALUE txt)
+  UNION ALL SELECT 'subledger', src_file, field, txt FROM (UNPIVOT journal_rows ON COLUMNS(* EXCLUDE (src_file)) INTO NAME field VALUE txt)"""
+
+CAST_FAILURE_REPORT = f"""
+WITH spec AS (
+  SELECT DISTINCT feed, source_field, target_column, lower(target_type) AS target_type
+  FROM feed_fields WHERE source_field IS NOT NULL AND lower(target_type) <> 'string'),
+v AS ({_RAW_VALUES}),
+f AS (
+  SELECT s.feed, v.src_file, s.target_column, v.txt FROM v JOIN spec s ON v.feed = s.feed AND v.field = s.source_field
+  WHERE v.txt <> '' AND CASE s.target_type
+      WHEN 'date' THEN {date('v.txt')} IS NULL
+      WHEN 'bigint' THEN {bigint('v.txt')} IS NULL
+      WHEN 'decimal(20,2)' THEN {dec('v.txt', 20, 2)} IS NULL
+      WHEN 'decimal(18,2)' THEN {dec('v.txt', 18, 2)} IS NULL
+      WHEN 'decimal(20,6)' THEN {dec('v.txt', 20, 6)} IS NULL END)
+SELECT feed, src_file, target_column, count(*) AS failures, min(txt) AS sample FROM f GROUP BY 1, 2, 3
+"""
+
+_DATE_VALUES = f"""
+  SELECT src_file, 'transaction_date' AS field, transaction_date AS v FROM check_rows WHERE {CHECKS_LANDING}
+  UNION ALL SELECT src_file, 'check_cashed_date', check_cashed_date FROM check_rows WHERE {CHECKS_LANDING}
+  UNION ALL SELECT src_file, 'cycle_date', cycle_date FROM payment_rows WHERE {PAYMENTS_LANDING}
+  UNION ALL SELECT src_file, 'check_cashed_date', check_cashed_date FROM payment_rows WHERE {PAYMENTS_LANDING}
+  UNION ALL SELECT src_file, 'cancel_date', cancel_date FROM payment_rows WHERE {PAYMENTS_LANDING}
+  UNION ALL SELECT src_file, 'check_date', check_date FROM payment_rows WHERE {PAYMENTS_LANDING}"""
+
+DETECT_DATE_FORMATS = rf"""
+WITH k AS (
+  SELECT src_file, field,
+         CASE WHEN v IS NULL OR trim(v) = '' THEN 'empty'
+              WHEN regexp_full_match(trim(v), '\d{{4}}-\d{{1,2}}-\d{{1,2}}') THEN 'iso'
+              WHEN regexp_full_match(trim(v), '\d{{1,2}}/\d{{1,2}}/\d{{4}}') THEN 'us'
+              ELSE 'other' END AS kind
+  FROM ({_DATE_VALUES}))
+SELECT src_file, field, count(*) FILTER (WHERE kind = 'iso') AS iso, count(*) FILTER (WHERE kind = 'us') AS us,
+       count(*) FILTER (WHERE kind = 'other') AS other, count(*) FILTER (WHERE kind = 'empty') AS empty
+FROM k GROUP BY 1, 2
+"""
+
+SCHEMA_PROFILE = f"""
+WITH t AS ({APPLY_MAPPING_CHECKS}),
+c AS (SELECT count(*) AS n, count(acct) AS c1, count(chk_amt) AS c2, count(acct_stts) AS c3, count(tran_dt) AS c4,
+             count(chk_num) AS c5, count(payee) AS c6, count(chk_cashed_dt) AS c7 FROM t)
+SELECT 1 AS position, 'acct' AS column_name, 'string' AS data_type, c1 AS non_null, n - c1 AS nulls FROM c
+UNION ALL SELECT 2, 'chk_amt', 'decimal(20,2)', c2, n - c2 FROM c
+UNION ALL SELECT 3, 'acct_stts', 'string', c3, n - c3 FROM c
+UNION ALL SELECT 4, 'tran_dt', 'date', c4, n - c4 FROM c
+UNION ALL SELECT 5, 'chk_num', 'string', c5, n - c5 FROM c
+UNION ALL SELECT 6, 'payee', 'string', c6, n - c6 FROM c
+UNION ALL SELECT 7, 'chk_cashed_dt', 'date', c7, n - c7 FROM c
+"""
+
+QUARANTINE_INVALID_CHECKS = f"""
+SELECT * FROM (
+  SELECT src_file, account, check_amount, account_status, transaction_date, check_number, payee, check_cashed_date,
+         CASE WHEN check_number IS NULL OR trim(check_number) = '' THEN 'no_check_number'
+              WHEN {dec('check_amount', 20, 2)} IS NULL THEN 'bad_amount'
+              WHEN {date('transaction_date')} IS NULL THEN 'bad_tran_dt'
+              WHEN coalesce(check_cashed_date, '') <> '' AND {date('check_cashed_date')} IS NULL THEN 'bad_cashed_dt' END AS reason
+  FROM check_rows WHERE {CHECKS_LANDING})
+WHERE reason IS NOT NULL
+"""
+
+QUARANTINE_INVALID_JOURNAL_LINES = f"""
+SELECT * FROM (
+  SELECT src_file, journalkey, journallineexternalreferenceid,
+         CASE WHEN {bigint('journalkey')} IS NULL THEN 'bad_journal_key'
+              WHEN {date('accountingdate')} IS NULL THEN 'bad_accounting_date'
+              WHEN (coalesce(debitamount, '') <> '' AND {dec('debitamount', 20, 6)} IS NULL)
+                OR (coalesce(creditamount, '') <> '' AND {dec('creditamount', 20, 6)} IS NULL) THEN 'bad_amount'
+              WHEN coalesce(debitamount, '') <> '' AND coalesce(creditamount, '') <> '' THEN 'both_amounts'
+              WHEN coalesce(debitamount, '') = '' AND coalesce(creditamount, '') = '' THEN 'no_amount'
+              WHEN ledgeraccountreferenceid IS NULL OR trim(ledgeraccountreferenceid) = '' THEN 'no_account' END AS reason
+  FROM journal_rows WHERE {JOURNAL_LANDING})
+WHERE reason IS NOT NULL
+"""
+
+COUNT_READ = f"""
+WITH m AS (SELECT object_key, {_LANDING_FEED} AS feed FROM landing_objects WHERE first_line IS NOT NULL),
+c AS ({_LINES_PER_FILE})
+SELECT m.feed, m.object_key, coalesce(c.lines, 0) AS rows_read
+FROM m LEFT JOIN c ON m.object_key = c.src_file AND m.feed = c.feed WHERE m.feed IS NOT NULL
+"""
+
+
+def _landing_text(table: str, folder: str, file_column: str) -> str:
+    """Data lines of the listed files (with a header) under ``folder``, as a CSV scan returns them: empty text is NULL."""
+    return f"""
+SELECT src_file AS {file_column}, NULLIF(COLUMNS(* EXCLUDE (src_file)), '') FROM {table}
+WHERE starts_with(src_file, '{folder}')
+  AND src_file IN (SELECT object_key FROM landing_objects WHERE first_line IS NOT NULL)
+"""
+
+
+CSV_SCAN = _landing_text("payment_rows", "inbound/payments/", "src_file")
+LINEAGE_FILE = _landing_text("check_rows", "inbound/checks/", "load_file")
+CATALOG_SCAN = _landing_text("check_rows", "inbound/checks/", "load_file")
+
 # Report name -> reference SQL, for the reports the SQL above states.
 REFERENCE_SQL = {
     "checks_by_account_status": CHECKS_BY_ACCOUNT_STATUS,
@@ -282,4 +461,23 @@ REFERENCE_SQL = {
     "skip_loaded_files": SKIP_LOADED_FILES,
     "resent_files": RESENT_FILES,
     "duplicate_check_lines": DUPLICATE_CHECK_LINES,
+    "archive_collision_check": ARCHIVE_COLLISION_CHECK,
+    "file_arrival_lag": FILE_ARRIVAL_LAG,
+    "ledger_landing_reconciliation": LEDGER_LANDING_RECONCILIATION,
+    "header_layout_report": HEADER_LAYOUT_REPORT,
+    "dedupe_loaded_checks": DEDUPE_LOADED_CHECKS,
+    "cast_failure_report": CAST_FAILURE_REPORT,
+    "detect_date_formats": DETECT_DATE_FORMATS,
+    "schema_profile": SCHEMA_PROFILE,
+    "quarantine_invalid_checks": QUARANTINE_INVALID_CHECKS,
+    "quarantine_invalid_journal_lines": QUARANTINE_INVALID_JOURNAL_LINES,
+}
+
+# Reference SQL for queries that read real landing files: the files are made from
+# the line tables, so what a scan or count of them returns is stated over the tables.
+LANDING_FILE_SQL = {
+    "count_read": COUNT_READ,
+    "csv_scan": CSV_SCAN,
+    "lineage_file": LINEAGE_FILE,
+    "catalog_scan": CATALOG_SCAN,
 }
