@@ -131,3 +131,36 @@ def test_incremental_load_rerun_adds_nothing(spark, bucket):
     assert spark.table(target).count() == 5
     assert this_load(spark, first.load, spec).count() == 5
     assert spark.table(ledger).where(F.col("feed") == "checks").count() == 3
+
+
+def _tree(root):
+    out = {}
+    for d, _, names in os.walk(root):
+        for n in names:
+            p = os.path.join(d, n)
+            with open(p, "rb") as f:
+                out[os.path.relpath(p, root)] = f.read()
+    return out
+
+
+def test_failed_write_leaves_landing_untouched(spark, bucket):
+    spec = _spec()
+    # The target lacks a column the feed writes, so the append by name refuses before writing.
+    narrow = spec.with_fields([f for f in spec.fields if f.target != "payee"])
+    target = create_target(spark, narrow)
+    before = _tree(bucket)
+    with pytest.raises(Exception):
+        load_feed(spark, spec, bucket, landing_files(spark, bucket, "in/checks/"), target=target)
+    assert _tree(bucket) == before
+    assert spark.table(target).count() == 0
+
+
+def test_repeated_cleanup_changes_nothing(spark, bucket):
+    from feedyard.plans.load import run_cleanup
+
+    spec = _spec()
+    run = load_feed(spark, spec, bucket, landing_files(spark, bucket, "in/checks/"))
+    after_first = _tree(bucket)
+    again = run_cleanup(spark, spec, bucket, run.per_file.where(F.col("rows_written") > 0))
+    assert {r["status"] for r in again.collect()} == {"already_archived"}
+    assert _tree(bucket) == after_first
