@@ -24,7 +24,7 @@ from feedyard.plans.load import (
     this_load,
 )
 from feedyard.session import fresh_dir, fresh_name
-from feedyard.sources.landing import read_csv_by_name
+from feedyard.sources.landing import read_csv_by_name, text_fields
 from feedyard.spec import FeedSpec, all_specs, feed_spec
 
 
@@ -42,9 +42,20 @@ def load_requested_file(spark: SparkSession, root: str, listing: DataFrame, feed
     return spark.table(run.target), run.metrics
 
 
-def read_landing(spark: SparkSession, root: str, listing: DataFrame, spec: FeedSpec, file_column: str = "src_file") -> DataFrame:
-    """Landing lines of a feed as text, bound by header name, with each line's file key."""
-    return read_csv_by_name(spark, root, feed_files(listing, spec), spec.source_fields, file_column, spec.multiline, spec.csv_options)
+def read_landing(spark: SparkSession, root: str, listing: DataFrame, spec: FeedSpec, file_column: str = "src_file", every_field: bool = False) -> DataFrame:
+    """Landing lines of a feed as text, bound by header name, with each line's file key.
+
+    By default the spec's source fields are read; ``every_field`` also keeps
+    header fields the spec does not map (the distinct header lines, a few per
+    feed, decide them).
+    """
+    files = feed_files(listing, spec)
+    fields = spec.source_fields
+    if every_field:
+        layouts = files.groupBy("first_line").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "first_line")
+        headers = [r[0] for r in layouts.collect()]
+        fields = text_fields(fields, headers)
+    return read_csv_by_name(spark, root, files, fields, file_column, spec.multiline, spec.csv_options)
 
 
 def count_read(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:
@@ -235,5 +246,5 @@ def register_landing_view(spark: SparkSession, root: str, listing: DataFrame, sp
     is the by-name scan, so readers query it like any table.
     """
     name = name or fresh_name(f"{spec.name}_landing")
-    read_landing(spark, root, listing, spec, file_column=spec.file_column).createOrReplaceTempView(name)
+    read_landing(spark, root, listing, spec, file_column=spec.file_column, every_field=True).createOrReplaceTempView(name)
     return name

@@ -416,18 +416,31 @@ FROM m LEFT JOIN c ON m.object_key = c.src_file AND m.feed = c.feed WHERE m.feed
 """
 
 
-def _landing_text(table: str, folder: str, file_column: str) -> str:
+# CSV fields of the checks and payments feeds, in the order a scan returns them.
+CHECK_TEXT_FIELDS = ["account", "check_amount", "account_status", "transaction_date", "check_number", "payee", "check_cashed_date"]
+PAYMENT_TEXT_FIELDS = [
+    "trans_cd", "src_system", "payee_bnk_acct", "account_id", "pymnt_method", "operating_unit", "pymnt_id_ref",
+    "request_amt", "invoice_id", "payee_aba", "cycle_date", "ssn", "src_company", "src_trans_type", "reason_type",
+    "name1", "name2", "address1", "address2", "address3", "address4", "city", "country", "state", "postal",
+    "erisa_indicator", "account", "dept_id", "product", "user_id", "speed_chart_code", "gl_business_unit",
+    "eds_business_unit", "holder_id", "unclaimed_property_type_code", "request_type_code", "check_cashed_date",
+    "workday_id", "message_1", "message_2", "cancel_date", "check_date",
+]
+
+
+def _landing_text(table: str, fields: list[str], folder: str, file_column: str) -> str:
     """Data lines of the listed files (with a header) under ``folder``, as a CSV scan returns them: empty text is NULL."""
+    cols = ", ".join(f"NULLIF({f}, '') AS {f}" for f in fields)
     return f"""
-SELECT src_file AS {file_column}, NULLIF(COLUMNS(* EXCLUDE (src_file)), '') FROM {table}
+SELECT src_file AS {file_column}, {cols} FROM {table}
 WHERE starts_with(src_file, '{folder}')
   AND src_file IN (SELECT object_key FROM landing_objects WHERE first_line IS NOT NULL)
 """
 
 
-CSV_SCAN = _landing_text("payment_rows", "inbound/payments/", "src_file")
-LINEAGE_FILE = _landing_text("check_rows", "inbound/checks/", "load_file")
-CATALOG_SCAN = _landing_text("check_rows", "inbound/checks/", "load_file")
+CSV_SCAN = _landing_text("payment_rows", PAYMENT_TEXT_FIELDS, "inbound/payments/", "src_file")
+LINEAGE_FILE = _landing_text("check_rows", CHECK_TEXT_FIELDS, "inbound/checks/", "load_file")
+CATALOG_SCAN = _landing_text("check_rows", CHECK_TEXT_FIELDS, "inbound/checks/", "load_file")
 
 # Report name -> reference SQL, for the reports the SQL above states.
 REFERENCE_SQL = {

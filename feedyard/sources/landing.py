@@ -102,6 +102,26 @@ def _escape_glob(path: str) -> str:
     return "".join(out)
 
 
+def text_fields(spec_fields: Sequence[str], header_lines: Sequence[str | None]) -> list[str]:
+    """Every field a feed's files carry: the spec's fields in spec order, plus header names the spec lacks.
+
+    ``header_lines`` are the distinct header lines, most common first. A name
+    the spec does not know is placed after the name that precedes it in the
+    first (most common) header holding it, so it keeps its usual neighbours.
+    """
+    out = list(dict.fromkeys(spec_fields))
+    for line in header_lines:
+        if line is None:
+            continue
+        names = header_names(line)
+        for i, n in enumerate(names):
+            if n in out or not n:
+                continue
+            before = next((names[j] for j in range(i - 1, -1, -1) if names[j] in out), None)
+            out.insert(out.index(before) + 1 if before is not None else 0, n)
+    return out
+
+
 def read_csv_by_name(
     spark: SparkSession,
     root: str,

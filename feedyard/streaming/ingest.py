@@ -32,7 +32,7 @@ from feedyard.operators.sinks import create_table
 from feedyard.plans.reports import balance_from_totals
 from feedyard.session import fresh_name
 from feedyard.sources.landing import read_csv_by_name, read_headers
-from feedyard.spec import FeedSpec
+from feedyard.spec import FeedSpec, Field
 
 BATCH = "batch_id"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -135,6 +135,25 @@ def current_totals(spark: SparkSession, changelog_dir: str, keys: list[str]) ->
     return log.join(renamed, cond & (F.col(BATCH) == F.col("__b"))).drop(*[f"__k{i}" for i in range(len(keys))], "__b", BATCH)
 
 
+# Line fields the running totals read, typed as the batch reports type them.
+# They do not depend on what a feed spec maps, so the streamed totals agree
+# with the batch reports over the same lines.
+DAILY_CASHED_FIELDS = (
+    Field(1, None, "load_file", "string"),
+    Field(2, None, "load_datetime", "timestamp"),
+    Field(3, "account", "acct", "string"),
+    Field(4, "check_amount", "chk_amt", "decimal(20,2)"),
+    Field(5, "check_cashed_date", "chk_cashed_dt", "date"),
+)
+JOURNAL_BALANCE_FIELDS = (
+    Field(1, None, "load_file", "string"),
+    Field(2, None, "load_datetime", "timestamp"),
+    Field(3, "journalkey", "jrnl_key", "bigint"),
+    Field(4, "debitamount", "lgr_dr_amt", "decimal(20,6)"),
+    Field(5, "creditamount", "lgr_cr_amt", "decimal(20,6)"),
+)
+
+
 def daily_cashed_state(rows: DataFrame) -> tuple[DataFrame, list[str], list]:
     """State for per cashed-date totals: keyed by (date, account), so distinct accounts stay exact."""
     r = rows.where(F.col("chk_cashed_dt").isNotNull())

@@ -164,3 +164,14 @@ def test_repeated_cleanup_changes_nothing(spark, bucket):
     again = run_cleanup(spark, spec, bucket, run.per_file.where(F.col("rows_written") > 0))
     assert {r["status"] for r in again.collect()} == {"already_archived"}
     assert _tree(bucket) == after_first
+
+
+def test_text_fields_keep_unmapped_header_fields_in_place():
+    from feedyard.sources.landing import text_fields
+
+    spec = ["a", "b", "d"]
+    common = "a,b,c,d,e"
+    rare = "e,d,c,b,a"
+    assert text_fields(spec, [common, rare]) == ["a", "b", "c", "d", "e"]
+    assert text_fields(spec, ["﻿z,a"]) == ["z", "a", "b", "d"]
+    assert text_fields(spec, [None]) == spec
