@@ -24,7 +24,7 @@ from feedyard.plans.load import (
     this_load,
 )
 from feedyard.session import fresh_dir, fresh_name
-from feedyard.sources.landing import read_csv_by_name, text_fields
+from feedyard.sources.landing import read_csv_by_name, register_csv_tables, text_fields
 from feedyard.spec import FeedSpec, all_specs, feed_spec
 
 
@@ -241,10 +241,13 @@ def stage_and_append_jdbc(spark: SparkSession, root: str, listing: DataFrame, fe
 def register_landing_view(spark: SparkSession, root: str, listing: DataFrame, spec: FeedSpec, name: str | None = None) -> str:
     """Register a feed's landing folder in the session catalog, bound by header name, and return its name.
 
-    A plain CSV table binds columns by position, which mixes up fields when
-    files of one folder order their headers differently; the registered view
-    is the by-name scan, so readers query it like any table.
+    A single CSV table binds columns by position, which mixes up fields when
+    files of one folder order their headers differently. The folder is
+    therefore registered as one catalog table per header layout, and the name
+    returned reads them by field name with each line's file key.
     """
     name = name or fresh_name(f"{spec.name}_landing")
-    read_landing(spark, root, listing, spec, file_column=spec.file_column, every_field=True).createOrReplaceTempView(name)
-    return name
+    files = feed_files(listing, spec)
+    layouts = files.groupBy("first_line").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "first_line")
+    fields = text_fields(spec.source_fields, [r[0] for r in layouts.collect()])
+    return register_csv_tables(spark, root, spec.landing, files, fields, name, spec.file_column, spec.multiline, spec.csv_options)

@@ -174,3 +174,57 @@ def read_csv_by_name(
 def landing_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Listing of one landing folder with each file's header line."""
     return read_headers(list_files(spark, root, folder), root)
+
+
+def register_csv_tables(
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    files: DataFrame,
+    fields: Sequence[str],
+    name: str,
+    file_column: str = "load_file",
+    multiline: bool = False,
+    options: dict | None = None,
+) -> str:
+    """Register a landing folder in the catalog and return the name to read it by.
+
+    Each header layout becomes an external CSV catalog table over the folder
+    (subfolders included) whose schema follows that layout's field order;
+    a filter on the file metadata prunes each table to its own files, so no
+    file is parsed twice. The name returned is a view that binds the tables'
+    fields by name and adds each line's file key in ``file_column``.
+    ``files`` has object_key and first_line.
+    """
+    opts = dict(CSV_OPTIONS)
+    opts["multiLine"] = "true" if multiline else "false"
+    opts["recursiveFileLookup"] = "true"
+    opts.update(options or {})
+    layouts = (
+        files.where(F.col("first_line").isNotNull())
+        .groupBy("first_line")
+        .agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
+        .orderBy("first_line")
+        .collect()
+    )
+    location = f"{root.rstrip('/')}/{folder_prefix(folder)}"
+    parts = []
+    for i, row in enumerate(layouts):
+        names = header_names(row["first_line"])
+        if not names:
+            continue
+        uniq = []
+        for j, n in enumerate(names):
+            uniq.append(n if n not in uniq else f"__dup{j}_{n}")
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in uniq])
+        table = f"{name}_layout{i}"
+        spark.catalog.createTable(table, path=location, source="csv", schema=schema, **opts)
+        key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
+        cols = [key.alias(file_column)] + [(F.col(f"`{f}`") if f in uniq else F.lit(None).cast("string")).alias(f) for f in fields]
+        parts.append(spark.table(table).where(key.isin(list(row["keys"]))).select(*cols))
+    out_schema = T.StructType([T.StructField(file_column, T.StringType())] + [T.StructField(f, T.StringType()) for f in fields])
+    view = parts[0] if parts else spark.createDataFrame([], out_schema)
+    for p in parts[1:]:
+        view = view.unionByName(p)
+    view.createOrReplaceTempView(name)
+    return name
