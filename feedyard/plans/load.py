@@ -4,7 +4,8 @@ One load is one CSV scan (grouped by header layout), one projection that
 stamps lineage and casts by the spec, and one ``INSERT ... BY NAME`` into the
 target table. Read and written counts are observed during that write; the
 per-file counts come from the target's file column (a two-column Parquet
-read). Cleanup runs only after the write succeeded and only on files that
+read whose load-time filter lets row-group statistics skip earlier loads).
+Cleanup runs only after the write succeeded and only on files that
 gave rows. The incremental load adds a ledger: files whose identity (feed,
 key, size, modification time) is recorded are skipped, new ones are loaded
 and recorded, and cleanup left over by a stopped run is finished.
@@ -116,14 +117,14 @@ def load_feed(
     raw = raw.observe(obs, *metrics)
     if only is not None:
         raw = only_files(raw, only, file_col=spec.file_column)
+    written = Observation(f"written_{spec.name}")
     typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
-    append_by_name(spark, typed, target)
+    append_by_name(spark, typed.observe(written, F.count(F.lit(1)).alias("rows")), target)
     got = obs.get
-    out = {"rows_read": got.get("rows_read", 0)}
+    out = {"rows_read": got.get("rows_read", 0), "rows_written": written.get.get("rows", 0)}
     if only is not None:
         out["kept"] = {k: got.get(f"kept_{i}", 0) for i, k in enumerate(only)}
     per_file = _save(rows_per_file(spark, spec, target, load_time), spark, f"{spec.name}-written")
-    out["rows_written"] = per_file.agg(F.sum("rows_written")).first()[0] or 0
     done = None
     if cleanup and spec.cleanup != "keep":
         done = run_cleanup(spark, spec, root, per_file.where(F.col("rows_written") > 0))
