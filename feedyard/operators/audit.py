@@ -46,6 +46,14 @@ def schema_profile(df: DataFrame) -> DataFrame:
 _NUMERIC = (T.DecimalType, T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 
 
+def _mean(c, dtype):
+    """Mean as a double. For decimals the exact sum is divided by the count in
+    decimal arithmetic (ten or more decimals) rather than ``avg``'s six."""
+    if isinstance(dtype, T.DecimalType):
+        return (F.sum(c) / F.count(c)).cast("double")
+    return F.avg(c).cast("double")
+
+
 def describe(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per column.
 
@@ -60,7 +68,7 @@ def describe(df: DataFrame) -> DataFrame:
         numeric = isinstance(f.dataType, _NUMERIC)
         aggs += [
             F.count(c).alias(f"n{i}"),
-            (F.avg(c).cast("double") if numeric else F.lit(None).cast("double")).alias(f"m{i}"),
+            (_mean(c, f.dataType) if numeric else F.lit(None).cast("double")).alias(f"m{i}"),
             (F.stddev_samp(c.cast("double")) if numeric else F.lit(None).cast("double")).alias(f"s{i}"),
             F.min(c).cast("string").alias(f"lo{i}"),
             F.max(c).cast("string").alias(f"hi{i}"),
