@@ -188,6 +188,50 @@ def check_payment_reconciliation_df(check_rows: DataFrame, payment_rows: DataFra
     return both.select("number", pl.cast("bigint").alias("payment_lines"), cl.cast("bigint").alias("check_lines"), "requested", "cashed_amount", status.alias("status"))
 
 
+def payment_check_amount_drift_df(check_rows: DataFrame, payment_rows: DataFrame) -> DataFrame:
+    """Per month of check date and operating unit: check payments whose cashed check amount differs from the request.
+
+    A check payment (method CHK) is cashed when a checks landing line with the
+    same trimmed check number has a cashed date; its cashed amount is the
+    largest amount on those lines. Payment lines are first reduced to one row
+    per (number, month, unit, requested amount) and cashed checks to one row
+    per number, so the join moves per-key rows, not raw lines, and a repeated
+    line only raises a count.
+    """
+    pay = (
+        landing_lines(payment_rows, "payments")
+        .where(_method() == "CHK")
+        .select(
+            F.trim("pymnt_id_ref").alias("number"),
+            month_start(cast_date("check_date")).alias("month"),
+            F.col("operating_unit").alias("wrktg_oprtg_unit_id"),
+            cast_decimal("request_amt", 18, 2).alias("requested"),
+        )
+        .where(F.col("number").isNotNull() & (F.col("number") != "") & F.col("month").isNotNull())
+        .groupBy("number", "month", "wrktg_oprtg_unit_id", "requested")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    cashed = (
+        landing_lines(check_rows, "checks")
+        .where(cast_date("check_cashed_date").isNotNull())
+        .select(F.trim("check_number").alias("number"), cast_decimal("check_amount", 20, 2).alias("amt"))
+        .where(F.col("number").isNotNull() & (F.col("number") != ""))
+        .groupBy("number")
+        .agg(F.max("amt").alias("cashed_amount"))
+    )
+    j = pay.join(cashed, "number", "left")
+    drift = F.col("cashed_amount").isNotNull() & F.col("requested").isNotNull() & (F.col("cashed_amount") != F.col("requested"))
+    n = F.col("n")
+    return j.groupBy("month", "wrktg_oprtg_unit_id").agg(
+        F.sum(n).cast("bigint").alias("payments"),
+        F.sum(F.when(F.col("cashed_amount").isNotNull(), n).otherwise(0)).cast("bigint").alias("cashed"),
+        F.sum(F.when(drift, n).otherwise(0)).cast("bigint").alias("drifted"),
+        F.sum(F.when(drift, F.col("requested") * n)).cast("decimal(38,2)").alias("requested_total"),
+        F.sum(F.when(drift, F.col("cashed_amount") * n)).cast("decimal(38,2)").alias("cashed_total"),
+        F.sum(F.when(drift, (F.col("cashed_amount") - F.col("requested")) * n)).cast("decimal(38,2)").alias("drift_total"),
+    )
+
+
 # ---------------------------------------------------------------- sub-ledger
 
 def _journal_typed(journal_rows: DataFrame) -> DataFrame:
@@ -309,6 +353,11 @@ def payment_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_control_totals_df(tables.rows(spark, tables_dir, "payments"))
 
 
+def payment_check_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check payments cashed for another amount than requested, per month of check date and operating unit."""
+    return payment_check_amount_drift_df(tables.rows(spark, tables_dir, "checks"), tables.rows(spark, tables_dir, "payments"))
+
+
 def stale_uncashed_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check payments left uncashed and uncancelled for 180 days before 2026-06-30."""
     return stale_uncashed_payments_df(tables.rows(spark, tables_dir, "payments"))

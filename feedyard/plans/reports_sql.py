@@ -442,6 +442,27 @@ CSV_SCAN = _landing_text("payment_rows", PAYMENT_TEXT_FIELDS, "inbound/payments/
 LINEAGE_FILE = _landing_text("check_rows", CHECK_TEXT_FIELDS, "inbound/checks/", "load_file")
 CATALOG_SCAN = _landing_text("check_rows", CHECK_TEXT_FIELDS, "inbound/checks/", "load_file")
 
+PAYMENT_CHECK_AMOUNT_DRIFT = f"""
+WITH pay AS (
+  SELECT trim(pymnt_id_ref) AS number, date_trunc('month', {date('check_date')})::DATE AS month,
+         operating_unit AS wrktg_oprtg_unit_id, {dec('request_amt', 18, 2)} AS requested
+  FROM payment_rows
+  WHERE {PAYMENTS_LANDING} AND upper(trim(pymnt_method)) = 'CHK' AND pymnt_id_ref IS NOT NULL AND trim(pymnt_id_ref) <> ''
+    AND {date('check_date')} IS NOT NULL),
+cashed AS (
+  SELECT trim(check_number) AS number, max({dec('check_amount', 20, 2)}) AS cashed_amount
+  FROM check_rows
+  WHERE {CHECKS_LANDING} AND {date('check_cashed_date')} IS NOT NULL AND check_number IS NOT NULL AND trim(check_number) <> ''
+  GROUP BY 1),
+j AS (SELECT p.*, c.cashed_amount, (c.cashed_amount IS NOT NULL AND p.requested IS NOT NULL AND c.cashed_amount <> p.requested) AS drift
+      FROM pay p LEFT JOIN cashed c ON p.number = c.number)
+SELECT month, wrktg_oprtg_unit_id, count(*) AS payments, count(cashed_amount) AS cashed, count(*) FILTER (WHERE drift) AS drifted,
+       CAST(sum(requested) FILTER (WHERE drift) AS DECIMAL(38,2)) AS requested_total,
+       CAST(sum(cashed_amount) FILTER (WHERE drift) AS DECIMAL(38,2)) AS cashed_total,
+       CAST(sum(cashed_amount - requested) FILTER (WHERE drift) AS DECIMAL(38,2)) AS drift_total
+FROM j GROUP BY 1, 2
+"""
+
 # Report name -> reference SQL, for the reports the SQL above states.
 REFERENCE_SQL = {
     "checks_by_account_status": CHECKS_BY_ACCOUNT_STATUS,
@@ -484,6 +505,7 @@ REFERENCE_SQL = {
     "schema_profile": SCHEMA_PROFILE,
     "quarantine_invalid_checks": QUARANTINE_INVALID_CHECKS,
     "quarantine_invalid_journal_lines": QUARANTINE_INVALID_JOURNAL_LINES,
+    "payment_check_amount_drift": PAYMENT_CHECK_AMOUNT_DRIFT,
 }
 
 # Reference SQL for queries that read real landing files: the files are made from

@@ -50,6 +50,7 @@ REPORTS = {
     "schema_profile": field_reports.schema_profile,
     "quarantine_invalid_checks": quality.quarantine_invalid_checks,
     "quarantine_invalid_journal_lines": quality.quarantine_invalid_journal_lines,
+    "payment_check_amount_drift": reports.payment_check_amount_drift,
 }
 
 TABLES = ["landing_objects", "check_rows", "payment_rows", "journal_rows", "load_history", "feed_fields"]
