@@ -86,9 +86,15 @@ def cleanup_plan(files: DataFrame, spec: FeedSpec) -> DataFrame:
     return files.select("object_key", dest.alias("archive_key"), F.lit(spec.cleanup).alias("action"))
 
 
+# Hadoop spellings of the S3 scheme, as Spark paths carry them, and the scheme pyarrow knows.
+_S3_SCHEMES = ("s3a://", "s3n://")
+
+
 def _fs(root: str):
     from pyarrow import fs as pafs
 
+    if root.startswith(_S3_SCHEMES):
+        root = "s3://" + root.split("://", 1)[1]
     if "://" in root and not root.startswith("file://"):
         filesystem, base = pafs.FileSystem.from_uri(root)
         return filesystem, base.rstrip("/")
