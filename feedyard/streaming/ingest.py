@@ -7,8 +7,11 @@ belongs to which micro-batch, so a restart neither skips nor repeats files.
 
 Load: each micro-batch runs the batch loader on exactly its files (header
 layouts honoured, fields bound by name) and overwrites the target partition
-named by the batch id. Replaying a batch after a crash rewrites that same
-partition, so the target holds every line exactly once.
+named by the batch id, then leaves a commit marker in it. A replayed batch
+whose marker is present is skipped; one that crashed before its marker
+rewrites that same partition. Either way the target holds every line exactly
+once, and streams that read the target's files never see a batch twice
+(except after a crash in the short gap between the write and the marker).
 
 Totals: a second query streams the typed rows out of the target folder and
 keeps per-key aggregates in Spark's checkpointed state store. No watermark is
@@ -57,8 +60,47 @@ def file_arrivals(spark: SparkSession, root: str, spec: FeedSpec, max_files_per_
     )
 
 
+# Marker a micro-batch leaves in its target partition once its rows (and report) are written.
+# Names starting with an underscore are skipped by Spark's file readers.
+BATCH_COMMITTED = "_batch_committed"
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
+def _marker(location: str, epoch_id: int) -> tuple:
+    from feedyard.operators.files import _fs
+
+    filesystem, base = _fs(location)
+    return filesystem, f"{base}/{BATCH}={int(epoch_id)}/{BATCH_COMMITTED}"
+
+
+def _batch_committed(location: str, epoch_id: int) -> bool:
+    from pyarrow import fs as pafs
+
+    filesystem, path = _marker(location, epoch_id)
+    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def _mark_committed(location: str, epoch_id: int) -> None:
+    filesystem, path = _marker(location, epoch_id)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as f:
+        f.write(b"")
+
+
 def _load_batch(spark: SparkSession, spec: FeedSpec, root: str, target: str, report_dir: str | None) -> Callable[[DataFrame, int], None]:
+    location = table_location(spark, target)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if _batch_committed(location, epoch_id):
+            # A replay of a batch whose rows are in place: rewriting them would
+            # give the partition new files, which streams reading the target
+            # would take as new rows.
+            return
         files = read_headers(batch.select("object_key"), root).where(F.col("first_line").isNotNull())
         load_time = dt.datetime.now(dt.timezone.utc)
         raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options)
@@ -70,6 +112,7 @@ def _load_batch(spark: SparkSession, spec: FeedSpec, root: str, target: str, rep
             per = spark.table(target).where(F.col(BATCH) == int(epoch_id)).groupBy(F.col(spec.file_column).alias("object_key")).agg(F.count(F.lit(1)).alias("rows_read"))
             report = files.select("object_key").join(per, "object_key", "left").select("object_key", F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"))
             report.write.mode("overwrite").parquet(f"{report_dir}/{BATCH}={int(epoch_id)}")
+        _mark_committed(location, epoch_id)
 
     return handle
 

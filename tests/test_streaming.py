@@ -53,3 +53,22 @@ def test_waves_restarts_and_running_totals(spark, workdir):
     assert bal[1]["lines"] == 3 and str(bal[1]["difference"]) == "-2.500000" and bal[1]["balanced"] is False
     assert bal[2]["lines"] == 1 and str(bal[2]["debit_total"]) == "7.000000"
     assert loaded.where(F.col("jrnl_key") == 2).first()["lgr_dr_amt"] is not None
+
+
+def test_replayed_batch_leaves_its_partition_alone(spark, workdir):
+    spec = FeedSpec(name="subledger", fields=FIELDS, landing="gl/sub/", cleanup="delete")
+    root = workdir
+    _write(root, "gl/sub/a.csv", "journalkey,debitamount,creditamount\n1,5.00,\n1,,5.00\n")
+    target_dir = fresh_dir(spark, "stream-target")
+    target = ingest.create_stream_target(spark, spec, target_dir)
+    handle = ingest._load_batch(spark, spec, root, target, None)
+    batch = spark.createDataFrame([("gl/sub/a.csv",)], "object_key string")
+    handle(batch, 0)
+    part = os.path.join(ingest.table_location(spark, target).replace("file:", ""), "batch_id=0")
+    files_before = sorted(os.listdir(part))
+    assert ingest.BATCH_COMMITTED in files_before
+    handle(batch, 0)  # the same micro-batch again, as after a restart
+    assert sorted(os.listdir(part)) == files_before
+    assert spark.table(target).count() == 2
+    handle(batch, 1)  # a later batch with the same file is a new batch
+    assert spark.table(target).count() == 4
