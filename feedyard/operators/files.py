@@ -188,4 +188,5 @@ def file_presence(keys: DataFrame, root: str, key_cols: list[str]) -> DataFrame:
 
 
 def archive_prefix(spec: FeedSpec) -> str:
+    """Folder below which a feed's files are archived: ``<archive>/<feed>/``."""
     return folder_prefix(spec.archive) + spec.name + "/"

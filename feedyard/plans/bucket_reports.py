@@ -27,15 +27,18 @@ def _layout_specs() -> dict[str, FeedSpec]:
 
 
 def file_manifest_df(listing: DataFrame) -> DataFrame:
+    """Landing files of the three feeds with their path below the landing folder, size and time."""
     m = fileops.manifest(listing, _layout_specs())
     return m.select("feed", "object_key", "relative_path", "size_bytes", "last_modified")
 
 
 def path_basename_df(listing: DataFrame) -> DataFrame:
+    """Every object key with its last path segment."""
     return listing.select("object_key", basename("object_key").alias("base_name"))
 
 
 def archive_path_df(listing: DataFrame) -> DataFrame:
+    """Archive key of each checks or payments landing file (feeds and subfolders kept apart)."""
     specs = {k: v for k, v in _layout_specs().items() if v.cleanup == "archive"}
     m = fileops.manifest(listing, specs)
     dest = F.lit(None).cast("string")
@@ -61,6 +64,7 @@ def match_loaded_files_df(listing: DataFrame, row_tables: dict[str, DataFrame])
 
 
 def skip_loaded_files_df(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per landing file: ``recorded``, ``replaced`` or ``new`` against the load ledger."""
     m = fileops.manifest(listing, _layout_specs())
     return fileops.ledger_status(m, ledger)
 

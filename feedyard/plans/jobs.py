@@ -144,6 +144,7 @@ def cleanup_report(spark: SparkSession, root: str, listing: DataFrame, feed_fiel
 
 
 def archive_report(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:
+    """Load checks, archive twice, and report per landing file whether it was moved, verified and left."""
     rep = cleanup_report(spark, root, listing, feed_fields, "checks")
     return rep.select(
         "object_key", F.col("dest").alias("archive_key"),
@@ -154,6 +155,7 @@ def archive_report(spark: SparkSession, root: str, listing: DataFrame, feed_fiel
 
 
 def purge_report(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:
+    """Load the sub-ledger, delete twice, and report per landing file whether it was loaded and is left."""
     rep = cleanup_report(spark, root, listing, feed_fields, "subledger")
     return rep.select("object_key", F.col("first_status").isNotNull().alias("loaded"), F.col("object_key_exists").alias("in_landing"))
 

@@ -45,6 +45,7 @@ class LoadRun:
 
 
 def now_utc() -> dt.datetime:
+    """The current instant in UTC, used as one load's time stamp."""
     return dt.datetime.now(dt.timezone.utc)
 
 
@@ -149,6 +150,7 @@ def create_ledger(spark: SparkSession, name: str | None = None, location: str |
 
 @dataclass
 class IncrementalRun:
+    """What one restartable run did: its load, new files seen, ledger entries written, files moved, rows written."""
     load: LoadRun | None
     new_files: int
     files_recorded: int

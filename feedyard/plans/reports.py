@@ -41,6 +41,7 @@ def _zero_sum(c, scale: int):
 # ---------------------------------------------------------------- checks
 
 def checks_by_account_status_df(check_rows: DataFrame) -> DataFrame:
+    """Checks, total amount and cashed checks per account status over the checks landing lines."""
     lines = landing_lines(check_rows, "checks")
     return (
         lines.groupBy(_nullif_empty(F.col("account_status")).alias("acct_stts"))
@@ -53,6 +54,7 @@ def checks_by_account_status_df(check_rows: DataFrame) -> DataFrame:
 
 
 def daily_cashed_checks_df(check_rows: DataFrame) -> DataFrame:
+    """Per cashed date: checks, amount and distinct drawing accounts."""
     lines = landing_lines(check_rows, "checks").select(
         cast_date("check_cashed_date").alias("chk_cashed_dt"),
         cast_decimal("check_amount", 20, 2).alias("amt"),
@@ -83,6 +85,7 @@ def top_payees_by_amount_df(check_rows: DataFrame, k: int = 20) -> DataFrame:
 
 
 def account_activity_summary_df(check_rows: DataFrame) -> DataFrame:
+    """Per drawing account: checks, amount, first and last transaction date, cashed count and share."""
     lines = landing_lines(check_rows, "checks").select(
         _nullif_empty(F.col("account")).alias("acct"),
         cast_decimal("check_amount", 20, 2).alias("amt"),
@@ -100,6 +103,7 @@ def account_activity_summary_df(check_rows: DataFrame) -> DataFrame:
 
 
 def check_control_totals_df(check_rows: DataFrame) -> DataFrame:
+    """Per checks file: lines, amount total, unreadable amounts and cashed lines."""
     return check_rows.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(cast_decimal("check_amount", 20, 2)).cast("decimal(38,2)").alias("amount_total"),
@@ -115,6 +119,7 @@ def _method(c="pymnt_method"):
 
 
 def payments_by_unit_and_cycle_df(payment_rows: DataFrame) -> DataFrame:
+    """Per operating unit and cycle date: requests, amount and distinct payees."""
     lines = landing_lines(payment_rows, "payments")
     return lines.groupBy(
         F.col("operating_unit").alias("wrktg_oprtg_unit_id"),
@@ -127,6 +132,7 @@ def payments_by_unit_and_cycle_df(payment_rows: DataFrame) -> DataFrame:
 
 
 def payment_control_totals_df(payment_rows: DataFrame) -> DataFrame:
+    """Per payments file and payment method: lines, amount, cancelled and cashed lines."""
     return payment_rows.groupBy("src_file", _method().alias("method")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(cast_decimal("request_amt", 18, 2)).cast("decimal(38,2)").alias("amount_total"),
@@ -248,6 +254,7 @@ def _journal_typed(journal_rows: DataFrame) -> DataFrame:
 
 
 def journal_balance_check_df(journal_rows: DataFrame) -> DataFrame:
+    """Per journal: lines, debit and credit totals, difference and whether it balances."""
     j = _journal_typed(journal_rows).where(F.col("jrnl_key").isNotNull())
     return balance_from_totals(
         j.groupBy("jrnl_key").agg(F.count(F.lit(1)).alias("lines"), _zero_sum(F.col("dr"), 6).alias("debit_total"), _zero_sum(F.col("cr"), 6).alias("credit_total"))
@@ -267,6 +274,7 @@ def balance_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def trial_balance_by_account_month_df(journal_rows: DataFrame) -> DataFrame:
+    """Per ledger account and accounting month: lines, debits, credits and net."""
     j = _journal_typed(journal_rows)
     agg = j.groupBy(
         _nullif_empty(F.col("ledgeraccountreferenceid")).alias("lgr_acct_refid"),
@@ -276,6 +284,7 @@ def trial_balance_by_account_month_df(journal_rows: DataFrame) -> DataFrame:
 
 
 def pending_reversals_df(journal_rows: DataFrame) -> DataFrame:
+    """Journals that ask for a reversal: reversal date and the amounts to reverse."""
     j = _journal_typed(journal_rows).where((F.col("createreversal") == "1") & F.col("jrnl_key").isNotNull())
     return j.groupBy("jrnl_key").agg(
         F.min(cast_date("reversaldate")).alias("rvsl_dt"),
@@ -286,6 +295,7 @@ def pending_reversals_df(journal_rows: DataFrame) -> DataFrame:
 
 
 def journal_control_totals_df(journal_rows: DataFrame) -> DataFrame:
+    """Per sub-ledger file: lines, distinct journals, debit and credit totals, reversal requests."""
     return journal_rows.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct(cast_bigint("journalkey")).alias("journals"),

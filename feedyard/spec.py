@@ -117,4 +117,5 @@ def feed_spec(feed_fields: DataFrame, feed: str, **overrides) -> FeedSpec:
 
 
 def all_specs(feed_fields: DataFrame) -> dict[str, FeedSpec]:
+    """Specs of the three finance feeds from the feed-field table."""
     return {f: feed_spec(feed_fields, f) for f in FEEDS}

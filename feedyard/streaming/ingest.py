@@ -204,6 +204,7 @@ def daily_cashed_state(rows: DataFrame) -> tuple[DataFrame, list[str], list]:
 
 
 def daily_cashed_from_state(state: DataFrame) -> DataFrame:
+    """Per cashed date: checks, amount and distinct accounts from the (date, account) state rows."""
     return state.groupBy("chk_cashed_dt").agg(
         F.sum("checks").cast("bigint").alias("checks"),
         F.sum("amount").cast("decimal(30,2)").alias("amount_total"),
@@ -212,6 +213,7 @@ def daily_cashed_from_state(state: DataFrame) -> DataFrame:
 
 
 def journal_balance_state(rows: DataFrame) -> tuple[DataFrame, list[str], list]:
+    """State for per-journal totals: lines, debit and credit sums keyed by journal."""
     r = rows.where(F.col("jrnl_key").isNotNull())
     return r, ["jrnl_key"], [
         F.count(F.lit(1)).alias("lines"),
@@ -221,8 +223,10 @@ def journal_balance_state(rows: DataFrame) -> tuple[DataFrame, list[str], list]:
 
 
 def journal_balance_from_state(state: DataFrame) -> DataFrame:
+    """Per-journal balance (difference, balanced) from the journal state rows."""
     return balance_from_totals(state)
 
 
 def file_counts_state(reports: DataFrame) -> tuple[DataFrame, list[str], list]:
+    """State for per-file line counts, summed over the per-batch reports."""
     return reports, ["object_key"], [F.sum("rows_read").cast("bigint").alias("rows_read")]
