@@ -102,6 +102,30 @@ def account_activity_summary_df(check_rows: DataFrame) -> DataFrame:
     return agg.withColumn("cashed_share", (F.col("cashed") / F.col("checks")).cast("double"))
 
 
+def late_cashed_checks_df(check_rows: DataFrame, stale_after_days: int = 180) -> DataFrame:
+    """Per drawing account: checks cashed long after issue (stale-dated) or before their issue date.
+
+    Only lines with both an issue and a cashed date count. ``stale_after_days``
+    is the age past which a bank would normally refuse a check. One partial
+    and final aggregation per account, so the busiest account is combined
+    map-side.
+    """
+    lines = landing_lines(check_rows, "checks").select(
+        _nullif_empty(F.col("account")).alias("acct"),
+        cast_decimal("check_amount", 20, 2).alias("amt"),
+        F.datediff(cast_date("check_cashed_date"), cast_date("transaction_date")).alias("days"),
+    ).where(F.col("days").isNotNull())
+    stale = F.col("days") > stale_after_days
+    agg = lines.groupBy("acct").agg(
+        F.count(F.lit(1)).alias("cashed"),
+        F.count_if(stale).alias("stale_cashed"),
+        F.sum(F.when(stale, F.col("amt"))).cast("decimal(30,2)").alias("stale_amount"),
+        F.count_if(F.col("days") < 0).alias("cashed_before_issue"),
+        F.max("days").cast("int").alias("max_days"),
+    )
+    return agg.where((F.col("stale_cashed") > 0) | (F.col("cashed_before_issue") > 0))
+
+
 def check_control_totals_df(check_rows: DataFrame) -> DataFrame:
     """Per checks file: lines, amount total, unreadable amounts and cashed lines."""
     return check_rows.groupBy("src_file").agg(
@@ -348,6 +372,11 @@ def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_activity_summary_df(tables.rows(spark, tables_dir, "checks"))
 
 
+def late_cashed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drawing account: checks cashed more than 180 days after issue, or before it."""
+    return late_cashed_checks_df(tables.rows(spark, tables_dir, "checks"))
+
+
 def check_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control totals of the checks feed per file."""
     return check_control_totals_df(tables.rows(spark, tables_dir, "checks"))

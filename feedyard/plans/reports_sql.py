@@ -463,6 +463,19 @@ SELECT month, wrktg_oprtg_unit_id, count(*) AS payments, count(cashed_amount) AS
 FROM j GROUP BY 1, 2
 """
 
+LATE_CASHED_CHECKS = f"""
+WITH l AS (
+  SELECT NULLIF(account, '') AS acct, {dec('check_amount', 20, 2)} AS amt,
+         {date('check_cashed_date')} - {date('transaction_date')} AS days
+  FROM check_rows WHERE {CHECKS_LANDING}),
+a AS (
+  SELECT acct, count(*) AS cashed, count(*) FILTER (WHERE days > 180) AS stale_cashed,
+         CAST(sum(amt) FILTER (WHERE days > 180) AS DECIMAL(30,2)) AS stale_amount,
+         count(*) FILTER (WHERE days < 0) AS cashed_before_issue, CAST(max(days) AS INTEGER) AS max_days
+  FROM l WHERE days IS NOT NULL GROUP BY acct)
+SELECT * FROM a WHERE stale_cashed > 0 OR cashed_before_issue > 0
+"""
+
 # Report name -> reference SQL, for the reports the SQL above states.
 REFERENCE_SQL = {
     "checks_by_account_status": CHECKS_BY_ACCOUNT_STATUS,
@@ -506,6 +519,7 @@ REFERENCE_SQL = {
     "quarantine_invalid_checks": QUARANTINE_INVALID_CHECKS,
     "quarantine_invalid_journal_lines": QUARANTINE_INVALID_JOURNAL_LINES,
     "payment_check_amount_drift": PAYMENT_CHECK_AMOUNT_DRIFT,
+    "late_cashed_checks": LATE_CASHED_CHECKS,
 }
 
 # Reference SQL for queries that read real landing files: the files are made from

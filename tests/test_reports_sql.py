@@ -51,6 +51,7 @@ REPORTS = {
     "quarantine_invalid_checks": quality.quarantine_invalid_checks,
     "quarantine_invalid_journal_lines": quality.quarantine_invalid_journal_lines,
     "payment_check_amount_drift": reports.payment_check_amount_drift,
+    "late_cashed_checks": reports.late_cashed_checks,
 }
 
 TABLES = ["landing_objects", "check_rows", "payment_rows", "journal_rows", "load_history", "feed_fields"]
