@@ -174,11 +174,13 @@ def only_files(df: DataFrame, files: DataFrame | Sequence[str], file_col: str =
     """Rows whose file equals one of ``files`` exactly (no substring or prefix match).
 
     A short list becomes an ``IN`` filter that reaches the scan; a DataFrame of
-    keys becomes a left-semi join, which adaptive execution broadcasts when the
-    key side turns out small.
+    keys becomes a left-semi join whose key side is broadcast when a count
+    bounds it (the lines are then never shuffled) and shuffled otherwise.
     """
     if isinstance(files, DataFrame):
+        from feedyard.operators.joins import broadcast_if_small
+
         k = key_col or files.columns[0]
         keys = files.select(F.col(_q(k)).alias("__key")).distinct()
-        return df.join(keys, F.col(_q(file_col)) == F.col("__key"), "left_semi")
+        return df.join(broadcast_if_small(keys), F.col(_q(file_col)) == F.col("__key"), "left_semi")
     return df.where(F.col(_q(file_col)).isin(list(files)))

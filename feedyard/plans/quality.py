@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.casts import cast_bigint, cast_date, cast_decimal, is_blank_or_null
 from feedyard.operators import mapping
+from feedyard.operators.joins import broadcast_if_small
 from feedyard.operators.sinks import append_by_name, create_table
 from feedyard.plans.reports import landing_lines
 from feedyard.sources import tables
@@ -34,17 +35,22 @@ def duplicate_check_lines_df(check_rows: DataFrame) -> DataFrame:
 def dedupe_checks_df(check_rows: DataFrame, listing: DataFrame, fields) -> DataFrame:
     """One row per distinct mapped check, from the earliest-arrived file (ties: smaller key).
 
-    Files are ranked by joining the line table with the listing on the file
-    key; adaptive execution broadcasts the listing when it is small and
-    otherwise sort-merges. The choice per set of copies is a ``min`` over a
-    (arrival, key) struct, a map-side combinable aggregate.
+    Each line takes its file's arrival time from the listing (restricted to
+    the checks landing folder). That side is broadcast after a count bounds
+    it; a larger listing is joined by shuffle, where adaptive execution splits
+    a file holding a large share of the lines. The choice per set of copies
+    is a ``min`` over an (arrival, key) struct, a map-side combinable
+    aggregate, so a line repeated millions of times reaches the final merge
+    as one partial row per partition.
     """
     mapped_fields = [f for f in fields if f.source is not None]
     lines = landing_lines(check_rows, "checks")
     typed = mapping.apply_mapping(lines, [Field(0, "src_file", "load_file", "string"), *mapped_fields])
     cols = [f.target for f in mapped_fields]
-    arrivals = listing.select(F.col("object_key").alias("load_file"), "last_modified")
-    ranked = typed.join(arrivals, "load_file", "left")
+    arrivals = landing_lines(listing.withColumnRenamed("object_key", "src_file"), "checks").select(
+        F.col("src_file").alias("load_file"), "last_modified"
+    )
+    ranked = typed.join(broadcast_if_small(arrivals), "load_file", "left")
     best = ranked.groupBy(*cols).agg(F.min(F.struct(F.col("last_modified"), F.col("load_file"))).alias("first"))
     return best.select(F.col("first.load_file").alias("load_file"), *cols)
 
