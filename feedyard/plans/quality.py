@@ -148,11 +148,18 @@ def _checks_landing(spark, tables_dir):
 HLL_LG_K = 14
 
 
+def _hll_text(c):
+    """Text as a sketch sees it: one fixed leading character, so an empty string
+    (which the sketch would skip) counts as a value; NULL stays NULL and
+    distinct texts stay distinct."""
+    return F.concat(F.lit("="), c)
+
+
 def approx_distinct_payees_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct payees per month of issue, from mergeable HyperLogLog sketches."""
     lines = _checks_landing(spark, tables_dir).select("payee", F.trunc(cast_date("transaction_date"), "month").alias("month"))
     lines = lines.where(F.col("payee").isNotNull() & F.col("month").isNotNull())
-    return lines.groupBy("month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("payee", HLL_LG_K)).alias("payees_estimate"))
+    return lines.groupBy("month").agg(F.hll_sketch_estimate(F.hll_sketch_agg(_hll_text(F.col("payee")), HLL_LG_K)).alias("payees_estimate"))
 
 
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -189,7 +196,7 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = df.columns
     one = df.agg(*[x for i, n in enumerate(names) for x in (
         F.count_if(F.col(n).isNull()).alias(f"z{i}"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(n, HLL_LG_K)).alias(f"d{i}"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_hll_text(F.col(n)), HLL_LG_K)).alias(f"d{i}"),
     )])
     entries = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("column_name"), F.col(f"z{i}").alias("nulls"), F.col(f"d{i}").alias("distinct_estimate")) for i, n in enumerate(names)])
     out = one.select(F.explode(entries).alias("e")).select("e.*")
