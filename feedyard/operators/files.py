@@ -11,6 +11,7 @@ is spread over the cluster instead of looping on the driver.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -139,13 +140,18 @@ def _move_one(filesystem, base: str, key: str, dest: str | None, action: str) ->
             return ("conflict", False)
     else:
         filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-        tmp = f"{dst}.copying"
+        # Each attempt copies to its own name, so a retried or speculative
+        # task never writes into another attempt's copy.
+        tmp = f"{dst}.copying-{uuid.uuid4().hex[:12]}"
         filesystem.copy_file(src, tmp)
         if filesystem.get_file_info(tmp).size != filesystem.get_file_info(src).size or _digest(filesystem, tmp) != src_digest:
             filesystem.delete_file(tmp)
             return ("copy_failed", False)
         filesystem.move(tmp, dst)
-    filesystem.delete_file(src)
+    try:
+        filesystem.delete_file(src)
+    except FileNotFoundError:
+        pass  # another attempt of this step got there first; the archive copy is verified
     return ("archived", True)
 
 
