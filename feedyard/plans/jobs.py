@@ -107,8 +107,12 @@ def load_report(spark: SparkSession, root: str, listing: DataFrame, feed_fields:
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-    return out.select("object_key", z("rows_read").alias("rows_read"), z("rows_written").alias("rows_written"),
-                      z("bad_amount").alias("bad_amount"), z("bad_tran_dt").alias("bad_tran_dt"), z("bad_cashed_dt").alias("bad_cashed_dt"), action.alias("action"))
+    report = out.select("object_key", z("rows_read").alias("rows_read"), z("rows_written").alias("rows_written"),
+                        z("bad_amount").alias("bad_amount"), z("bad_tran_dt").alias("bad_tran_dt"), z("bad_cashed_dt").alias("bad_cashed_dt"), action.alias("action"))
+    # The report is kept as a table beside the load's target.
+    name = f"{run.target}_report"
+    report.write.option("path", fresh_dir(spark, "checks-load-report")).saveAsTable(name)
+    return spark.table(name)
 
 
 def load_all_feeds(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:
@@ -229,14 +233,22 @@ def table_append(spark: SparkSession, root: str, listing: DataFrame, feed_fields
 
 
 def stage_and_append_jdbc(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, url: str, table: str, times: int = 2) -> DataFrame:
-    """Load payments, then append the typed rows ``times`` times to a JDBC table through a staging folder."""
+    """Load payments into a JDBC table through a staging folder (``times`` appends of the same load), then archive.
+
+    The typed rows are staged once as Parquet; each append reads the staged
+    copy. The landing files that gave rows are archived only after every
+    append succeeded: a failed append raises and leaves them in landing.
+    """
     from feedyard.operators.sinks import append_jdbc
+    from feedyard.plans.load import now_utc, typed_rows
 
     spec = feed_spec(feed_fields, "payments")
-    run = load_feed(spark, spec, root, listing, cleanup=False)
-    rows = this_load(spark, run, spec)
-    for i in range(times):
-        append_jdbc(rows, url, table, fresh_dir(spark, f"jdbc-stage-{i}"))
+    rows = typed_rows(spark, spec, root, feed_files(listing, spec), now_utc())
+    staged = append_jdbc(rows, url, table, fresh_dir(spark, "jdbc-stage"))
+    for _ in range(times - 1):
+        append_jdbc(staged, url, table, fresh_dir(spark, "jdbc-stage"))
+    loaded = staged.select(F.col(spec.file_column).alias("object_key")).distinct()
+    run_cleanup(spark, spec, root, loaded)
     return spark.read.jdbc(url, table)
 
 
