@@ -1,4 +1,7 @@
-"""Cast rules on hand-picked text, including the awkward spellings landing files carry."""
+"""Cast rules on hand-picked text, including the awkward spellings landing files carry.
+
+The texts are made up for the test, several deliberately malformed.
+"""
 
 import datetime as dt
 from decimal import Decimal

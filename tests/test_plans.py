@@ -1,4 +1,7 @@
-"""Physical plans: the load path stays one narrow stage in the JVM."""
+"""Physical plans: the load path stays one narrow stage in the JVM.
+
+The landing file written here is made up for the test.
+"""
 
 import os
 

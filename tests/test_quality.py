@@ -1,5 +1,8 @@
 """Quarantine splits: each bad line lands in the quarantine with the first rule it breaks,
-every other line reaches the target typed as a file load types it."""
+every other line reaches the target typed as a file load types it.
+
+The check and journal lines here are made up for the test, some deliberately broken.
+"""
 
 from pyspark.sql import functions as F
 

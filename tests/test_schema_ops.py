@@ -1,4 +1,4 @@
-"""Schema operators on small frames built here."""
+"""Schema operators on small frames built here; their values are made up for the test."""
 
 from pyspark.sql import functions as F
 
