@@ -166,16 +166,65 @@ def start_running_totals(
     )
 
 
-def current_totals(spark: SparkSession, changelog_dir: str, keys: list[str]) -> DataFrame:
-    """Latest value of every key in a change log (the row from its highest batch)."""
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: its values from the highest batch (a map-side combinable ``max_by``)."""
+    values = [c for c in rows.columns if c not in keys and c != BATCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values], F.col(f"__v.{BATCH}").alias(BATCH))
+
+
+def _newest_snapshot(spark: SparkSession, snapshot_dir: str | None):
+    """(batch id, rows) of the newest complete snapshot, or (None, None)."""
+    if not snapshot_dir:
+        return None, None
+    from feedyard.operators.files import _fs
+    from pyarrow import fs as pafs
+
+    filesystem, base = _fs(snapshot_dir)
+    found = []
+    for info in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        name = info.base_name
+        if info.type == pafs.FileType.Directory and name.startswith("upto="):
+            if filesystem.get_file_info(f"{base}/{name}/_SUCCESS").type != pafs.FileType.NotFound:
+                found.append(int(name.split("=", 1)[1]))
+    if not found:
+        return None, None
+    upto = max(found)
+    return upto, spark.read.parquet(f"{snapshot_dir.rstrip('/')}/upto={upto}")
+
+
+def current_totals(spark: SparkSession, changelog_dir: str, keys: list[str], snapshot_dir: str | None = None) -> DataFrame:
+    """Latest value of every key in a change log (the row from its highest batch).
+
+    With ``snapshot_dir``, the newest snapshot written by ``snapshot_totals``
+    stands in for every batch up to its own, so only later batches are read
+    from the change log (the batch-id partition filter prunes the rest).
+    """
+    log = spark.read.parquet(changelog_dir)
+    upto, snap = _newest_snapshot(spark, snapshot_dir)
+    rows = log if snap is None else snap.select(*log.columns).unionByName(log.where(F.col(BATCH) > upto))
+    return _latest_per_key(rows, keys).drop(BATCH)
+
+
+def snapshot_totals(spark: SparkSession, changelog_dir: str, keys: list[str], snapshot_dir: str) -> int | None:
+    """Write the current value of every key, as of the newest committed batch, as a new snapshot.
+
+    The snapshot goes to ``snapshot_dir/upto=<batch>`` and keeps each key's
+    batch id; readers then skip the change log up to that batch. Nothing is
+    removed. Returns the batch id, or None for an empty change log.
+    """
     log = spark.read.parquet(changelog_dir)
-    latest = log.groupBy(*keys).agg(F.max(BATCH).alias("__b"))
-    nk = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
-    renamed = latest.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__b")
-    cond = nk[0]
-    for c in nk[1:]:
-        cond = cond & c
-    return log.join(renamed, cond & (F.col(BATCH) == F.col("__b"))).drop(*[f"__k{i}" for i in range(len(keys))], "__b", BATCH)
+    upto = log.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    prev, snap = _newest_snapshot(spark, snapshot_dir)
+    if prev is not None and prev >= upto:
+        return prev
+    rows = log.where(F.col(BATCH) <= upto)
+    if snap is not None:
+        rows = snap.select(*log.columns).unionByName(rows.where(F.col(BATCH) > prev))
+    _latest_per_key(rows, keys).write.mode("overwrite").parquet(f"{snapshot_dir.rstrip('/')}/upto={int(upto)}")
+    return int(upto)
 
 
 # Line fields the running totals read, typed as the batch reports type them.

@@ -72,3 +72,25 @@ def test_replayed_batch_leaves_its_partition_alone(spark, workdir):
     assert spark.table(target).count() == 2
     handle(batch, 1)  # a later batch with the same file is a new batch
     assert spark.table(target).count() == 4
+
+
+def test_totals_snapshot_reads_only_later_batches(spark):
+    from feedyard.streaming.ingest import BATCH, current_totals, snapshot_totals
+
+    log_dir, snap_dir = fresh_dir(spark, "changelog"), fresh_dir(spark, "snapshots")
+
+    def batch(n, rows):
+        spark.createDataFrame(rows, "k string, total bigint").write.mode("overwrite").parquet(f"{log_dir}/{BATCH}={n}")
+
+    batch(0, [("a", 1), ("b", 2)])
+    batch(1, [("a", 5)])
+    assert snapshot_totals(spark, log_dir, ["k"], snap_dir) == 1
+    batch(2, [("b", 7), ("c", 1)])
+    want = {"a": 5, "b": 7, "c": 1}
+    assert {r["k"]: r["total"] for r in current_totals(spark, log_dir, ["k"]).collect()} == want
+    assert {r["k"]: r["total"] for r in current_totals(spark, log_dir, ["k"], snap_dir).collect()} == want
+    assert snapshot_totals(spark, log_dir, ["k"], snap_dir) == 2
+    batch(3, [("a", 9)])
+    got = current_totals(spark, log_dir, ["k"], snap_dir)
+    assert {r["k"]: r["total"] for r in got.collect()} == {"a": 9, "b": 7, "c": 1}
+    assert got.columns == ["k", "total"]
