@@ -75,6 +75,12 @@ def new_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ids, IDENTITY, "left_anti")
 
 
+def with_recorded_flag(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files with ``recorded``: whether the ledger holds their identity (one left join on the full identity)."""
+    ids = ledger.select(*IDENTITY).distinct().withColumn("recorded", F.lit(True))
+    return files.join(ids, IDENTITY, "left").withColumn("recorded", F.coalesce(F.col("recorded"), F.lit(False)))
+
+
 def recorded_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files whose identity the ledger holds (left semi join on the full identity)."""
     ids = ledger.select(*IDENTITY).distinct()

@@ -176,11 +176,14 @@ def incremental_load(
     """
     load_time = load_time or now_utc()
     files = feed_files(listing, spec)
-    recorded_before = _save(fileops.recorded_files(files, spark.table(ledger)).select("object_key"), spark, f"{spec.name}-recorded")
-    new = fileops.new_files(files, spark.table(ledger))
+    # One join with the ledger marks every landing file recorded or not; the
+    # result is saved, so this run's view of the ledger stays fixed while it
+    # appends to it.
+    status = _save(fileops.with_recorded_flag(files, spark.table(ledger)).select(*fileops.IDENTITY, "first_line", "recorded"), spark, f"{spec.name}-status")
+    recorded_before = status.where(F.col("recorded")).select("object_key")
+    new = status.where(~F.col("recorded")).drop("recorded")
     if limit_files is not None:
-        new = new.orderBy("last_modified", "object_key").limit(limit_files)
-    new = _save(new.select(*fileops.IDENTITY, "first_line"), spark, f"{spec.name}-new")
+        new = _save(new.orderBy("last_modified", "object_key").limit(limit_files), spark, f"{spec.name}-new")
     n_new = new.count()
     run = None
     recorded = 0
