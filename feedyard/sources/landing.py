@@ -172,8 +172,18 @@ def read_csv_by_name(
 
 
 def landing_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Listing of one landing folder with each file's header line."""
-    return read_headers(list_files(spark, root, folder), root)
+    """Listing of one landing folder with each file's header line, as a snapshot.
+
+    The listing is written once to the scratch folder and read back, so it
+    describes the folder as it was when listed: later steps that use it
+    (after a load has archived or deleted files) neither list the folder
+    again nor open files that are gone.
+    """
+    from feedyard.session import fresh_dir
+
+    path = fresh_dir(spark, "listing")
+    read_headers(list_files(spark, root, folder), root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def register_csv_tables(

@@ -64,3 +64,38 @@ def test_jdbc_appends_then_archives(spark):
     assert sorted(str(r["amt"]) for r in amounts) == ["12.50", "12.50"]
     assert not os.path.exists(os.path.join(root, "inbound/payments/p1.csv"))
     assert os.path.exists(os.path.join(root, "inbound/processed/payments/p1.csv"))
+
+
+def test_failing_feed_leaves_other_feeds_and_its_files(spark):
+    from feedyard.plans.jobs import load_all_feeds
+
+    root = fresh_dir(spark, "all-feeds")
+    files = {
+        "inbound/checks/c1.csv": "account,check_amount\n0001,1.00\n",
+        "inbound/payments/p1.csv": "trans_cd,request_amt\nADJ,2.00\n",
+        "gl/subledger/s1.csv": "journalkey,debitamount\n1,3.00\n",
+    }
+    for key, text in files.items():
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(text)
+    rows = [
+        ("checks", 1, None, "load_file", "string"), ("checks", 2, None, "load_datetime", "timestamp"),
+        ("checks", 3, "account", "acct", "string"), ("checks", 4, "check_amount", "chk_amt", "decimal(20,2)"),
+        ("payments", 1, None, "load_file", "string"), ("payments", 2, None, "load_dttime", "timestamp"),
+        ("payments", 3, "trans_cd", "trans_cd", "string"), ("payments", 4, "request_amt", "req_amt", "decimal(18,2)"),
+        # A type no table can hold: this feed's load fails before it writes anything.
+        ("subledger", 1, None, "load_file", "string"), ("subledger", 2, None, "load_datetime", "timestamp"),
+        ("subledger", 3, "journalkey", "jrnl_key", "no_such_type"),
+    ]
+    ff = spark.createDataFrame(rows, "feed string, position int, source_field string, target_column string, target_type string")
+    listing = None
+    for folder in ("inbound/checks/", "inbound/payments/", "gl/subledger/"):
+        part = landing_files(spark, root, folder)
+        listing = part if listing is None else listing.unionByName(part)
+    report = {r["feed"]: r for r in load_all_feeds(spark, root, listing, ff).collect()}
+    assert (report["checks"]["rows_written"], report["checks"]["files_archived"], report["checks"]["files_left"]) == (1, 1, 0)
+    assert (report["payments"]["rows_written"], report["payments"]["files_archived"]) == (1, 1)
+    assert (report["subledger"]["rows_written"], report["subledger"]["files_deleted"], report["subledger"]["files_left"]) == (0, 0, 1)
+    assert os.path.exists(os.path.join(root, "gl/subledger/s1.csv"))
