@@ -175,3 +175,16 @@ def test_text_fields_keep_unmapped_header_fields_in_place():
     assert text_fields(spec, [common, rare]) == ["a", "b", "c", "d", "e"]
     assert text_fields(spec, ["﻿z,a"]) == ["z", "a", "b", "d"]
     assert text_fields(spec, [None]) == spec
+
+
+def test_catalog_registration_binds_by_name_per_layout(spark, bucket):
+    from feedyard.plans.jobs import register_landing_view
+
+    spec = _spec()
+    listing = landing_files(spark, bucket, "in/checks/")
+    name = register_landing_view(spark, bucket, listing, spec)
+    by_table = sorted(map(tuple, spark.table(name).collect()), key=repr)
+    by_scan = read_csv_by_name(spark, bucket, listing, ["account", "check_amount", "payee", "check_cashed_date"])
+    assert by_table == sorted(map(tuple, by_scan.collect()), key=repr)
+    layouts = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_layout")]
+    assert len(layouts) == listing.where(F.col("first_line").isNotNull()).select("first_line").distinct().count()
