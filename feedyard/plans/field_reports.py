@@ -15,7 +15,7 @@ from feedyard.functions.paths import basename, under_folder
 from feedyard.operators import audit, mapping
 from feedyard.plans.reports import landing_lines
 from feedyard.sources import tables
-from feedyard.spec import DEFAULT_LAYOUTS, FEEDS, fields_from_table
+from feedyard.spec import DEFAULT_LAYOUTS, FEEDS, fields_by_feed, fields_from_table
 
 
 def cast_decimal_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +124,8 @@ def describe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, file and typed column: values the load would turn into NULL."""
-    ff = tables.feed_fields(spark, tables_dir)
-    parts = [audit.cast_failures(tables.rows(spark, tables_dir, feed), fields_from_table(ff, feed), feed) for feed in FEEDS]
+    by_feed = fields_by_feed(tables.feed_fields(spark, tables_dir))
+    parts = [audit.cast_failures(tables.rows(spark, tables_dir, feed), by_feed.get(feed, ()), feed) for feed in FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -84,27 +84,30 @@ ARCHIVE_FOLDER = "inbound/processed/"
 FEEDS = ("checks", "payments", "subledger")
 
 
-def fields_from_table(feed_fields: DataFrame, feed: str) -> tuple[Field, ...]:
-    """Collect one feed's fields from the feed-field table.
+def fields_by_feed(feed_fields: DataFrame) -> dict[str, tuple[Field, ...]]:
+    """Every feed's fields from the feed-field table, read to the driver in one pass.
 
     The table is configuration (a few dozen rows per feed that do not grow with
-    the data), so it is read to the driver once. Copies of a row collapse.
+    the data). Copies of a row collapse; a feed with two columns of one target
+    name is refused.
     """
-    rows = (
-        feed_fields.where(F.col("feed") == feed)
-        .select("position", "source_field", "target_column", "target_type")
-        .distinct()
-        .orderBy("position")
-        .collect()
-    )
-    seen = {}
-    for r in rows:
-        seen.setdefault(int(r["position"]), Field(int(r["position"]), r["source_field"], r["target_column"], r["target_type"]))
-    fields = tuple(seen[p] for p in sorted(seen))
-    targets = [f.target for f in fields]
-    if len(set(targets)) != len(targets):
-        raise ValueError(f"feed {feed}: duplicate target columns in spec")
-    return fields
+    rows = feed_fields.select("feed", "position", "source_field", "target_column", "target_type").distinct().collect()
+    seen: dict[str, dict[int, Field]] = {}
+    for r in sorted(rows, key=lambda r: (r["feed"], int(r["position"]))):
+        seen.setdefault(r["feed"], {}).setdefault(int(r["position"]), Field(int(r["position"]), r["source_field"], r["target_column"], r["target_type"]))
+    out = {}
+    for feed, by_pos in seen.items():
+        fields = tuple(by_pos[p] for p in sorted(by_pos))
+        targets = [f.target for f in fields]
+        if len(set(targets)) != len(targets):
+            raise ValueError(f"feed {feed}: duplicate target columns in spec")
+        out[feed] = fields
+    return out
+
+
+def fields_from_table(feed_fields: DataFrame, feed: str) -> tuple[Field, ...]:
+    """One feed's fields from the feed-field table, in position order."""
+    return fields_by_feed(feed_fields.where(F.col("feed") == feed)).get(feed, ())
 
 
 def feed_spec(feed_fields: DataFrame, feed: str, **overrides) -> FeedSpec:
@@ -117,5 +120,10 @@ def feed_spec(feed_fields: DataFrame, feed: str, **overrides) -> FeedSpec:
 
 
 def all_specs(feed_fields: DataFrame) -> dict[str, FeedSpec]:
-    """Specs of the three finance feeds from the feed-field table."""
-    return {f: feed_spec(feed_fields, f) for f in FEEDS}
+    """Specs of the three finance feeds from the feed-field table (read once)."""
+    by_feed = fields_by_feed(feed_fields.where(F.col("feed").isin(list(FEEDS))))
+    specs = {}
+    for f in FEEDS:
+        layout = dict(DEFAULT_LAYOUTS[f])
+        specs[f] = FeedSpec(name=f, fields=by_feed.get(f, ()), archive=layout.pop("archive", ARCHIVE_FOLDER), **layout)
+    return specs
