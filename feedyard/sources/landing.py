@@ -122,6 +122,25 @@ def text_fields(spec_fields: Sequence[str], header_lines: Sequence[str | None])
     return out
 
 
+def files_with_broken_lines(spark: SparkSession, root: str, keys: Sequence[str]) -> set[str]:
+    """Keys of files in which a quoted value spans a line break.
+
+    In CSV with doubled quotes every complete record holds an even number of
+    quote characters, so a line with an odd count means the record goes on
+    past the line break. The test reads the files as plain text, which
+    splits into byte ranges like any text file, so one huge file is spread
+    over many tasks; only the keys that need whole-file parsing come back.
+    """
+    if not keys:
+        return set()
+    paths = [_escape_glob(f"{root.rstrip('/')}/{k}") for k in keys]
+    text = spark.read.text(paths)
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
+    odd = text.where(quotes % 2 == 1).select(key.alias("k")).distinct()
+    return {r["k"] for r in odd.collect()}
+
+
 def read_csv_by_name(
     spark: SparkSession,
     root: str,
@@ -130,15 +149,20 @@ def read_csv_by_name(
     file_column: str = "load_file",
     multiline: bool = False,
     options: dict | None = None,
+    probe_line_breaks: bool = True,
 ) -> DataFrame:
     """Scan headered CSV files with every field as text, bound by header name.
 
     ``files`` has object_key and first_line. Fields a file's header lacks are
     NULL; header fields not in ``fields`` are dropped. Empty fields are NULL;
     values are not trimmed. ``file_column`` holds each row's object key.
+
+    ``multiline`` allows quoted values to span lines. Such files cannot be
+    split, so each is parsed by one task; with ``probe_line_breaks`` a text
+    pass first finds the files that really hold such a value, and only those
+    are parsed whole while the rest are split by byte ranges as usual.
     """
     opts = dict(CSV_OPTIONS)
-    opts["multiLine"] = "true" if multiline else "false"
     opts.update(options or {})
     layouts = (
         files.where(F.col("first_line").isNotNull())
@@ -146,6 +170,9 @@ def read_csv_by_name(
         .agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
         .collect()
     )
+    whole = None
+    if multiline and probe_line_breaks:
+        whole = files_with_broken_lines(spark, root, [k for row in layouts for k in row["keys"]])
     out_schema = T.StructType([T.StructField(file_column, T.StringType())] + [T.StructField(f, T.StringType()) for f in fields])
     parts = []
     for row in layouts:
@@ -156,13 +183,22 @@ def read_csv_by_name(
         for i, n in enumerate(names):
             uniq.append(n if n not in uniq else f"__dup{i}_{n}")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in uniq])
-        paths = [_escape_glob(f"{root.rstrip('/')}/{k}") for k in row["keys"]]
-        df = spark.read.schema(schema).options(**opts).csv(paths)
-        key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
-        cols = [key.alias(file_column)] + [
-            (F.col(f"`{f}`") if f in uniq else F.lit(None).cast("string")).alias(f) for f in fields
-        ]
-        parts.append(df.select(*cols))
+        if not multiline:
+            groups = [(False, row["keys"])]
+        elif whole is None:
+            groups = [(True, row["keys"])]
+        else:
+            groups = [(True, [k for k in row["keys"] if k in whole]), (False, [k for k in row["keys"] if k not in whole])]
+        for spans_lines, keys in groups:
+            if not keys:
+                continue
+            paths = [_escape_glob(f"{root.rstrip('/')}/{k}") for k in keys]
+            df = spark.read.schema(schema).options(**opts).option("multiLine", "true" if spans_lines else "false").csv(paths)
+            key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
+            cols = [key.alias(file_column)] + [
+                (F.col(f"`{f}`") if f in uniq else F.lit(None).cast("string")).alias(f) for f in fields
+            ]
+            parts.append(df.select(*cols))
     if not parts:
         return spark.createDataFrame([], out_schema)
     out = parts[0]

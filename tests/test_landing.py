@@ -188,3 +188,17 @@ def test_catalog_registration_binds_by_name_per_layout(spark, bucket):
     assert by_table == sorted(map(tuple, by_scan.collect()), key=repr)
     layouts = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_layout")]
     assert len(layouts) == listing.where(F.col("first_line").isNotNull()).select("first_line").distinct().count()
+
+
+def test_probe_finds_only_files_with_line_breaks_in_quotes(spark, workdir):
+    from feedyard.sources.landing import files_with_broken_lines
+
+    _write(workdir, "p/a.csv", 'id,memo\n1,"two\nlines"\n2,x\n')
+    _write(workdir, "p/b.csv", 'id,memo\n1,"a ""quoted"", value"\n')
+    _write(workdir, "p/c.csv", "id,memo\n1,plain\n")
+    _write(workdir, "p/d.csv", 'id,memo\r\n1,"cr\rinside"\r\n')
+    keys = ["p/a.csv", "p/b.csv", "p/c.csv", "p/d.csv"]
+    assert files_with_broken_lines(spark, workdir, keys) == {"p/a.csv", "p/d.csv"}
+    files = landing_files(spark, workdir, "p/")
+    rows = read_csv_by_name(spark, workdir, files, ["id", "memo"], multiline=True).collect()
+    assert sorted(r["memo"] for r in rows) == ['a "quoted", value', "cr\rinside", "plain", "two\nlines", "x"]
