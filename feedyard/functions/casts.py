@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # Optional sign, digits with at most one decimal point (at least one digit),
 # optional exponent; blanks around the number are ignored.
 DECIMAL_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# A number whose digits are all zeros (any exponent): its value is zero.
+ZERO_TEXT = r"^\s*[+-]?(?:0+\.?0*|\.0+)(?:[eE][+-]?\d+)?\s*$"
 # Optional sign and decimal digits only.
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 # yyyy-M-d, optionally followed by a space or T and a time that is ignored.
@@ -54,7 +56,11 @@ def cast_decimal(text: Column | str, precision: int, scale: int) -> Column:
     Never passes through binary floating point; NULL for anything that is
     not a plain number or does not fit the precision.
     """
-    return _guarded(_col(text), DECIMAL_TEXT, f"decimal({precision},{scale})")
+    t = _col(text)
+    target = f"decimal({precision},{scale})"
+    # Spark refuses text whose written form has more than 38 integer digits,
+    # which zero with a large exponent (``0e40``) has; its value is still zero.
+    return F.when(F.regexp_like(t, F.lit(ZERO_TEXT)), F.lit(0).cast(target)).otherwise(_guarded(t, DECIMAL_TEXT, target))
 
 
 def cast_bigint(text: Column | str) -> Column:

@@ -21,6 +21,7 @@ def _one(spark, text, expr):
     ("1e3", Decimal("1000.00")), ("5.", Decimal("5.00")), (".5", Decimal("0.50")),
     ("1,234.50", None), ("$5", None), ("(5.00)", None), ("5.00-", None), ("NaN", None), ("", None), (None, None),
     ("1_000", None), ("999999999999999999.99", Decimal("999999999999999999.99")), ("999999999999999999.995", None),
+    ("0e40", Decimal("0.00")), (" -0.0e50 ", Decimal("0.00")), ("0.000", Decimal("0.00")), ("1e40", None),
 ])
 def test_decimal_20_2(spark, text, expected):
     assert _one(spark, text, lambda c: cast_decimal(c, 20, 2)) == expected
