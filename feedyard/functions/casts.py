@@ -25,11 +25,11 @@ ZERO_TEXT = r"^\s*[+-]?(?:0+\.?0*|\.0+)(?:[eE][+-]?\d+)?\s*$"
 # Optional sign and decimal digits only.
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 # yyyy-M-d, optionally followed by a space or T and a time that is ignored.
-DATE_TEXT = r"(?s)^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+DATE_TEXT = r"(?s)^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*|\s*)$"
 # yyyy-M or yyyy alone: first day of the month or year.
 PARTIAL_DATE_TEXT = r"^\s*(\d{4}(?:-\d{1,2})?)\s*$"
 # Both date spellings in one pattern, used as the guard in front of the cast.
-ANY_DATE_TEXT = r"(?s)^\s*\d{4}(?:-\d{1,2}-\d{1,2}(?:[ T].*)?|(?:-\d{1,2})?\s*)$"
+ANY_DATE_TEXT = r"(?s)^\s*\d{4}(?:-\d{1,2}-\d{1,2}(?:[ T].*|\s*)|(?:-\d{1,2})?\s*)$"
 
 _DECIMAL_TYPE = re.compile(r"^decimal\((\d+),\s*(\d+)\)$")
 

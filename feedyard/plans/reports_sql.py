@@ -22,7 +22,7 @@ def bigint(x: str) -> str:
 def date(x: str) -> str:
     """Date text to DATE by the feed rule (yyyy-M-d with optional time, yyyy-M, yyyy)."""
     return (
-        rf"COALESCE(TRY_CAST(NULLIF(regexp_extract({x}, '(?s)^\s*(\d{{4}}-\d{{1,2}}-\d{{1,2}})(?:[ T].*)?$', 1), '') AS DATE), "
+        rf"COALESCE(TRY_CAST(NULLIF(regexp_extract({x}, '(?s)^\s*(\d{{4}}-\d{{1,2}}-\d{{1,2}})(?:[ T].*|\s*)$', 1), '') AS DATE), "
         rf"TRY_CAST(NULLIF(regexp_extract({x}, '^\s*(\d{{4}}-\d{{1,2}})\s*$', 1), '') || '-01' AS DATE), "
         rf"TRY_CAST(NULLIF(regexp_extract({x}, '^\s*(\d{{4}})\s*$', 1), '') || '-01-01' AS DATE))"
     )

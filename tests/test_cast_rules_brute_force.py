@@ -45,7 +45,7 @@ def py_bigint(text):
 def py_date(text):
     if text is None:
         return None
-    m = re.fullmatch(r"[ \t\n]*(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?", text, flags=re.S | re.ASCII) or re.fullmatch(
+    m = re.fullmatch(r"[ \t\n]*(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*|[ \t\n]*)", text, flags=re.S | re.ASCII) or re.fullmatch(
         r"[ \t\n]*(\d{4})(?:-(\d{1,2}))?()[ \t\n]*", text, flags=re.ASCII
     )
     if not m:
@@ -75,7 +75,7 @@ integer_text = st.one_of(
 year = st.integers(min_value=1000, max_value=9999).map(str)
 part = st.integers(min_value=0, max_value=40).map(str)
 date_text = st.one_of(
-    st.builds(lambda b, y, m, d, t: f"{b}{y}-{m}-{d}{t}", blank, year, part, part, st.sampled_from(["", " 12:00", "T08:00:00Z", "\tx", " \nrest"])),
+    st.builds(lambda b, y, m, d, t: f"{b}{y}-{m}-{d}{t}", blank, year, part, part, st.sampled_from(["", " 12:00", "T08:00:00Z", "\tx", " \nrest", "\t", "\n", "T"])),
     st.builds(lambda b1, y, m, b2: f"{b1}{y}-{m}{b2}", blank, year, part, blank),
     st.builds(lambda b1, y, b2: f"{b1}{y}{b2}", blank, year, blank),
     st.sampled_from(["20250304", "3/4/2025", "2025/03/04", "N/A", "", "2025-03 12:00", "12025-01-01"]),

@@ -47,7 +47,7 @@ def test_bigint(spark, text, expected):
     ("2019-03-04 10:11:12", dt.date(2019, 3, 4)), ("2019-03-04T10:11", dt.date(2019, 3, 4)),
     ("2019-03", dt.date(2019, 3, 1)), ("2019", dt.date(2019, 1, 1)),
     ("20190304", None), ("03/04/2019", None), ("3/4/2019", None), ("2019/03/04", None),
-    ("2025-02-30", None), ("2025-13-01", None), ("N/A", None), ("", None), (None, None),
+    ("2025-02-30", None), ("2025-13-01", None), ("N/A", None), ("", None), (None, None), ("2025-03-04\t", dt.date(2025, 3, 4)),
 ])
 def test_date(spark, text, expected):
     assert _one(spark, text, cast_date) == expected
