@@ -29,6 +29,10 @@ from feedyard.session import fresh_dir, fresh_name
 from feedyard.sources.landing import read_csv_by_name
 from feedyard.spec import FeedSpec
 
+# Requested keys counted by observed metrics during the write; a longer
+# request takes its counts from the per-file counts written afterwards.
+OBSERVED_KEYS_MAX = 1000
+
 LEDGER_DDL = "run_id bigint, feed string, object_key string, size_bytes bigint, last_modified timestamp, loaded_at timestamp, rows_loaded bigint"
 
 
@@ -113,7 +117,8 @@ def load_feed(
     raw = read_csv_by_name(spark, root, scan, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options)
     obs = Observation(f"load_{spec.name}")
     metrics = [F.count(F.lit(1)).alias("rows_read")]
-    if only is not None:
+    observe_keys = only is not None and len(only) <= OBSERVED_KEYS_MAX
+    if observe_keys:
         metrics += [F.count_if(F.col(spec.file_column) == k).alias(f"kept_{i}") for i, k in enumerate(only)]
     raw = raw.observe(obs, *metrics)
     if only is not None:
@@ -123,9 +128,13 @@ def load_feed(
     append_by_name(spark, typed.observe(written, F.count(F.lit(1)).alias("rows")), target)
     got = obs.get
     out = {"rows_read": got.get("rows_read", 0), "rows_written": written.get.get("rows", 0)}
-    if only is not None:
+    if observe_keys:
         out["kept"] = {k: got.get(f"kept_{i}", 0) for i, k in enumerate(only)}
     per_file = _save(rows_per_file(spark, spec, target, load_time), spark, f"{spec.name}-written")
+    if only is not None and not observe_keys:
+        # A long request list: kept counts come from the rows written per file.
+        written = {r["object_key"]: r["rows_written"] for r in only_files(per_file, only, file_col="object_key").collect()}
+        out["kept"] = {k: written.get(k, 0) for k in only}
     done = None
     if cleanup and spec.cleanup != "keep":
         done = run_cleanup(spark, spec, root, per_file.where(F.col("rows_written") > 0))

@@ -202,3 +202,15 @@ def test_probe_finds_only_files_with_line_breaks_in_quotes(spark, workdir):
     files = landing_files(spark, workdir, "p/")
     rows = read_csv_by_name(spark, workdir, files, ["id", "memo"], multiline=True).collect()
     assert sorted(r["memo"] for r in rows) == ['a "quoted", value', "cr\rinside", "plain", "two\nlines", "x"]
+
+
+def test_kept_counts_agree_for_short_and_long_requests(spark, bucket, monkeypatch):
+    import feedyard.plans.load as load
+
+    spec = _spec(cleanup="keep")
+    listing = landing_files(spark, bucket, "in/checks/")
+    keys = ["in/checks/1.csv", "in/checks/11.csv", "in/checks/sub/11.csv"]
+    short = load_feed(spark, spec, bucket, listing, only=keys).metrics["kept"]
+    monkeypatch.setattr(load, "OBSERVED_KEYS_MAX", 1)
+    long = load_feed(spark, spec, bucket, listing, only=keys).metrics["kept"]
+    assert short == long == {"in/checks/1.csv": 2, "in/checks/11.csv": 0, "in/checks/sub/11.csv": 1}
