@@ -6,6 +6,12 @@ their header line and reads each group with a schema in that group's own
 order, then selects fields by name and unions the groups. Headers are read
 on executors (first line of each file only), so discovering the layouts
 costs one small ranged read per file, not a scan.
+
+A listing is written once and read back, so it stays a snapshot of the
+folder. Feeds whose quoted values may span lines are probed with a
+splittable text pass, and only files that hold such a value are parsed
+whole. A folder can also be registered in the catalog as one CSV table per
+header layout, read by name through one view.
 """
 
 from __future__ import annotations
