@@ -55,7 +55,7 @@ def read_landing(spark: SparkSession, root: str, listing: DataFrame, spec: FeedS
         layouts = files.groupBy("first_line").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "first_line")
         headers = [r[0] for r in layouts.collect()]
         fields = text_fields(fields, headers)
-    return read_csv_by_name(spark, root, files, fields, file_column, spec.multiline, spec.csv_options)
+    return read_csv_by_name(spark, root, files, fields, file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
 
 
 def count_read(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:

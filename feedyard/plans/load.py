@@ -67,7 +67,7 @@ def feed_files(listing: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def typed_rows(spark: SparkSession, spec: FeedSpec, root: str, files: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Landing lines of ``files`` stamped with file and load time, renamed and cast by the spec."""
-    raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options)
+    raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
     return apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
 
 
@@ -114,7 +114,7 @@ def load_feed(
     load_time = load_time or now_utc()
     target = target or create_target(spark, spec)
     scan = files if files is not None else feed_files(listing, spec)
-    raw = read_csv_by_name(spark, root, scan, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options)
+    raw = read_csv_by_name(spark, root, scan, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
     obs = Observation(f"load_{spec.name}")
     metrics = [F.count(F.lit(1)).alias("rows_read")]
     observe_keys = only is not None and len(only) <= OBSERVED_KEYS_MAX

@@ -35,6 +35,9 @@ class FeedSpec:
     archive: str = "inbound/processed/"
     multiline: bool = False
     csv_options: dict = field(default_factory=dict)
+    # With ``multiline``: find the files that really hold a quoted line break
+    # with a splittable text pass, and parse only those whole.
+    probe_line_breaks: bool = True
 
     @property
     def file_column(self) -> str:

@@ -103,7 +103,7 @@ def _load_batch(spark: SparkSession, spec: FeedSpec, root: str, target: str, rep
             return
         files = read_headers(batch.select("object_key"), root).where(F.col("first_line").isNotNull())
         load_time = dt.datetime.now(dt.timezone.utc)
-        raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options)
+        raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
         typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
         typed.createOrReplaceTempView(f"__batch_{epoch_id}")
         spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH} = {int(epoch_id)}) SELECT {', '.join('`' + c + '`' for c in spec.columns)} FROM __batch_{epoch_id}")
