@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedyard.llm.licenses import scan_licenses
 from feedyard.llm.near_duplicates import near_duplicates
+from feedyard.llm.repetition_rules import repetition_rules
 from feedyard.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with their component under 3-word shingles and a Jaccard similarity of 0.85 or more."""
     return near_duplicates(spark, read_table(spark, tables_dir, "documents"), n=3, percent=85)
+
+
+def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol, line and repetition counts of every document, and the verdict of the quality rules."""
+    found = repetition_rules(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.drop("text")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of every document with the places of the base notices."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))

@@ -59,6 +59,16 @@ class Words:
     hashes: np.ndarray
     data: np.ndarray
     text_start: np.ndarray  # byte where text i starts; one more entry for the end
+    sums: np.ndarray  # hash sums before each byte
+
+    @property
+    def text(self) -> np.ndarray:
+        """The text each word belongs to."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the bytes from each start to its end, wherever they stand."""
+        return mix((self.sums[end] - self.sums[start]) * _power_table(_BASE_INVERSE, len(self.sums))[start])
 
     def runs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts of all runs of k words inside one text, and a hash of each."""
@@ -68,7 +78,7 @@ class Words:
         value = np.zeros(n, np.uint64)
         for j in range(k):
             value = value * np.uint64(_BASE) + self.hashes[j : j + n]
-        text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        text = self.text
         starts = np.flatnonzero(text[:n] == text[k - 1 :])
         return starts, mix(value[starts])
 
@@ -77,8 +87,8 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
     """All words of all texts; a null text has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if len(texts) == 0:
-        none = np.empty(0, np.int64)
-        return Words(np.zeros(1, np.int64), none, none, np.empty(0, np.uint64), np.empty(0, np.uint8), np.zeros(1, np.int64))
+        none, zero = np.empty(0, np.int64), np.zeros(1, np.int64)
+        return Words(zero, none, none, np.empty(0, np.uint64), np.empty(0, np.uint8), zero, np.zeros(1, np.uint64))
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data is not None else np.empty(0, np.uint8)
@@ -94,8 +104,9 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
-    return Words(np.searchsorted(start, at), start, end, hashes, data, at)
+    found = Words(np.searchsorted(start, at), start, end, start, data, at, sums)
+    found.hashes = found.spans(start, end)
+    return found
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
