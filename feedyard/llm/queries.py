@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedyard.llm.decontamination import benchmark_hits
 from feedyard.llm.licenses import scan_licenses
+from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.near_duplicates import near_duplicates
 from feedyard.llm.repetition_rules import repetition_rules
 from feedyard.sources.tables import read_table
@@ -24,3 +27,16 @@ def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document with the places of the base notices."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words stand inside ten-word windows of benchmark items, and of which items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = benchmark_hits(spark, docs, read_table(spark, tables_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without passages of lines that stand earlier in the corpus."""
+    return drop_repeated_lines(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"))
