@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from feedyard.llm.decontamination import benchmark_hits
 from feedyard.llm.licenses import scan_licenses
 from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.near_duplicates import near_duplicates
+from feedyard.llm.pieces import encode_pieces
+from feedyard.llm.quality_classifier import score_quality
 from feedyard.llm.repetition_rules import repetition_rules
 from feedyard.sources.tables import read_table
 
@@ -40,3 +44,17 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without passages of lines that stand earlier in the corpus."""
     return drop_repeated_lines(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the documents, by a checksum of the id, is never learned from."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    trains = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
+    found = score_quality(spark, read_table(spark, tables_dir, "documents"), labels, trains)
+    return found.select("doc_id", (~F.col("trains")).alias("held_out"), "score", "predicted")
+
+
+def piece_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as subword pieces under merge-dropout, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(read_table(spark, tables_dir, "documents"), model)
