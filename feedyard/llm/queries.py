@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.decontamination import benchmark_hits
+from feedyard.llm.html_layout import page_texts
 from feedyard.llm.licenses import scan_licenses
 from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.near_duplicates import near_duplicates
 from feedyard.llm.pieces import encode_pieces
 from feedyard.llm.quality_classifier import score_quality
 from feedyard.llm.repetition_rules import repetition_rules
+from feedyard.llm.substring_dedup import drop_repeated_passages
+from feedyard.llm.web_archives import archive_pages
 from feedyard.sources.tables import read_table
 
 
@@ -58,3 +61,19 @@ def piece_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as subword pieces under merge-dropout, and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(read_table(spark, tables_dir, "documents"), model)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as a web archive record, read back from the normalised archives."""
+    return archive_pages(spark, read_table(spark, tables_dir, "pages"))
+
+
+def visible_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page with its layout."""
+    return page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words stand in 13-word windows of earlier documents, and a checksum of the rest."""
+    found = drop_repeated_passages(spark, read_table(spark, tables_dir, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -72,15 +72,18 @@ class Words:
 
     def runs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts of all runs of k words inside one text, and a hash of each."""
-        n = len(self.hashes) - k + 1
-        if n <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        value = np.zeros(n, np.uint64)
-        for j in range(k):
-            value = value * np.uint64(_BASE) + self.hashes[j : j + n]
         text = self.text
-        starts = np.flatnonzero(text[:n] == text[k - 1 :])
-        return starts, mix(value[starts])
+        starts = np.flatnonzero(text[: len(text) - k + 1] == text[k - 1 :]) if len(text) >= k else np.empty(0, np.int64)
+        return starts, run_hashes(self.hashes, k)[starts]
+
+
+def run_hashes(hashes: np.ndarray, k: int, salt: int = 0) -> np.ndarray:
+    """A hash of each k word hashes in a row; another salt gives an independent one."""
+    n = max(0, len(hashes) - k + 1)
+    value, hashes = np.zeros(n, np.uint64), mix(hashes, salt) if salt else hashes
+    for j in range(k):
+        value = value * np.uint64(_BASE) + hashes[j : j + n]
+    return mix(value)
 
 
 def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
