@@ -29,7 +29,7 @@ from feedyard.llm.words import list_column, mix, slices, words_of
 _MASK = (1 << 64) - 1
 _NEVER = 1 << 60
 #: Segmented chunks that a worker process keeps.
-CHUNKS_KEPT = 1 << 20
+CHUNKS_KEPT = 1 << 19
 #: Up to this length the agenda is a plain list, which is faster than a heap for a word.
 SHORT = 100
 EVERY_BYTE = np.ones(256, bool)
