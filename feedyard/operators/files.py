@@ -125,7 +125,7 @@ def _exists(filesystem, path: str) -> bool:
     return filesystem.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def _move_one(filesystem, base: str, key: str, dest: str | None, action: str) -> tuple[str, bool | None]:
+def _move_one(filesystem, base: str, key: str, dest: str | None, action: str, checksums: bool = False) -> tuple[str, bool | None]:
     """Carry out one cleanup step; safe to repeat. Returns (status, same_bytes)."""
     src = f"{base}/{key}"
     src_there = _exists(filesystem, src)
@@ -140,9 +140,8 @@ def _move_one(filesystem, base: str, key: str, dest: str | None, action: str) ->
     dst_there = _exists(filesystem, dst)
     if not src_there:
         return ("already_archived" if dst_there else "missing", None)
-    src_digest = _digest(filesystem, src)
     if dst_there:
-        if _digest(filesystem, dst) != src_digest:
+        if _digest(filesystem, dst) != _digest(filesystem, src):
             return ("conflict", False)
     else:
         filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
@@ -150,7 +149,7 @@ def _move_one(filesystem, base: str, key: str, dest: str | None, action: str) ->
         # task never writes into another attempt's copy.
         tmp = f"{dst}.copying-{uuid.uuid4().hex[:12]}"
         filesystem.copy_file(src, tmp)
-        if filesystem.get_file_info(tmp).size != filesystem.get_file_info(src).size or _digest(filesystem, tmp) != src_digest:
+        if filesystem.get_file_info(tmp).size != filesystem.get_file_info(src).size or (checksums and _digest(filesystem, tmp) != _digest(filesystem, src)):
             filesystem.delete_file(tmp)
             return ("copy_failed", False)
         filesystem.move(tmp, dst)
@@ -161,11 +160,20 @@ def _move_one(filesystem, base: str, key: str, dest: str | None, action: str) ->
     return ("archived", True)
 
 
-def execute_cleanup(plan: DataFrame, root: str) -> DataFrame:
+#: Files that one cleanup or lookup task handles.
+FILES_PER_TASK = 20
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal a list of files out to tasks; the explicit number keeps adaptive execution from merging the short rows into one."""
+    return files.repartition(max(1, -(-files.count() // FILES_PER_TASK)))
+
+
+def execute_cleanup(plan: DataFrame, root: str, checksums: bool = False) -> DataFrame:
     """Run a cleanup plan on executors; one result row per file.
 
-    Archive: copy to a temporary name, compare size and checksum, rename into
-    place, then delete the source. An existing archive file with other content
+    Archive: copy to a temporary name, compare sizes (with ``checksums``, the
+    content too), rename into place, then delete the source. An existing archive file with other content
     is never overwritten (``conflict``); a source already gone with its archive
     present counts as done, so a repeat changes nothing.
     """
@@ -173,7 +181,7 @@ def execute_cleanup(plan: DataFrame, root: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _fs(root)
         for b in batches:
-            results = [_move_one(filesystem, base, k, d, a) for k, d, a in zip(b["object_key"], b["archive_key"], b["action"])]
+            results = [_move_one(filesystem, base, k, d, a, checksums) for k, d, a in zip(b["object_key"], b["archive_key"], b["action"])]
             yield pd.DataFrame({
                 "object_key": b["object_key"],
                 "archive_key": b["archive_key"],
@@ -181,7 +189,7 @@ def execute_cleanup(plan: DataFrame, root: str) -> DataFrame:
                 "same_bytes": pd.array([r[1] for r in results], dtype="boolean"),
             })
 
-    return plan.mapInPandas(run, "object_key string, archive_key string, status string, same_bytes boolean")
+    return spread(plan).mapInPandas(run, "object_key string, archive_key string, status string, same_bytes boolean")
 
 
 def file_presence(keys: DataFrame, root: str, key_cols: list[str]) -> DataFrame:
@@ -196,7 +204,7 @@ def file_presence(keys: DataFrame, root: str, key_cols: list[str]) -> DataFrame:
             yield out
 
     schema = T.StructType(list(keys.schema.fields) + [T.StructField(f"{c}_exists", T.BooleanType()) for c in key_cols])
-    return keys.mapInPandas(run, schema)
+    return spread(keys).mapInPandas(run, schema)
 
 
 def archive_prefix(spec: FeedSpec) -> str:

@@ -29,7 +29,7 @@ def apply_mapping(df: DataFrame, fields: Iterable[Field], on_error: str = "null"
 
     A source field absent from ``df`` gives a typed NULL column; fields without
     a mapping are dropped. ``on_error='null'`` keeps the row with NULL for text
-    the cast rejects; ``'fail'`` uses an ANSI cast that raises instead.
+    the cast rejects; ``'fail'`` raises an error instead.
     """
     present = set(df.columns)
     cols = []
@@ -46,7 +46,8 @@ def apply_mapping(df: DataFrame, fields: Iterable[Field], on_error: str = "null"
         if dict(df.dtypes)[src] != "string" or f.type.lower() == "string":
             expr = c.cast(f.type)
         elif on_error == "fail":
-            expr = F.when(cast_text(c, f.type).isNull() & c.isNotNull() & (c != ""), c.cast(f.type)).otherwise(cast_text(c, f.type))
+            refused = F.raise_error(F.concat(F.lit(f"{src} is not a readable {f.type}: "), c)).cast(f.type)
+            expr = F.when(cast_text(c, f.type).isNull() & c.isNotNull() & (c != ""), refused).otherwise(cast_text(c, f.type))
         else:
             expr = cast_text(c, f.type)
         cols.append(expr.alias(f.target))
@@ -95,9 +96,9 @@ _SUFFIX_TYPE = {"boolean": "boolean", "long": "bigint", "double": "double", "dec
 
 
 def _family(tag: Column) -> Column:
-    """Type family of a ``schema_of_variant`` tag; NULL for JSON null (``VOID``)."""
+    """Type family of a ``schema_of_variant`` tag; NULL for JSON null (``VOID``), ``?`` and the type for one without a family."""
     base = F.regexp_extract(tag, r"^([A-Z]+)", 1)
-    expr = F.lit(None).cast("string")
+    expr = F.when(base != "VOID", F.concat(F.lit("?"), base))
     for k, v in _FAMILIES.items():
         expr = F.when(base == k, F.lit(v)).otherwise(expr)
     return expr
@@ -108,13 +109,16 @@ def split_choices(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
     One aggregate pass collects the type families present per column; suffix
     columns follow in type-name order. Numeric-looking text stays text because
-    the type tag is tested before any value is read.
+    the type tag is tested before any value is read. Objects, arrays, dates
+    and other types without a column of their own raise an error.
     """
     cols = [n for n, t in df.dtypes if t == "variant"] if columns is None else list(columns)
     if not cols:
         return df
     tagged = df.select(*[_family(F.schema_of_variant(F.col(_q(c)))).alias(c) for c in cols])
     found = tagged.agg(*[F.collect_set(F.col(_q(c))).alias(c) for c in cols]).first()
+    if other := {c: sorted(x[1:] for x in found[c] if x[0] == "?") for c in cols if any(x[0] == "?" for x in found[c])}:
+        raise ValueError(f"no column type for values of these types: {other}")
     out = []
     for name in df.columns:
         if name not in cols:

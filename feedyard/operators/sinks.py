@@ -34,9 +34,13 @@ def append_jdbc(df: DataFrame, url: str, table: str, stage_dir: str, properties:
     staged columns are reordered to the table's when it exists. Returns the
     staged rows.
     """
-    spark = df.sparkSession
     df.write.mode("overwrite").parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    return append_staged(df.sparkSession.read.parquet(stage_dir), url, table, properties)
+
+
+def append_staged(staged: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Append rows that are staged already; see ``append_jdbc``."""
+    spark = staged.sparkSession
     props = dict(properties or {})
     try:
         existing = spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) q", properties=props).columns

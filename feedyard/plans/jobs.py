@@ -8,7 +8,10 @@ that reports or holds the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.casts import cast_failed
@@ -27,6 +30,8 @@ from feedyard.session import fresh_dir, fresh_name
 from feedyard.sources.landing import read_csv_by_name, register_csv_tables, text_fields
 from feedyard.spec import FeedSpec, all_specs, feed_spec
 
+log = logging.getLogger(__name__)
+
 
 def load(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, feed: str) -> DataFrame:
     """Load every landing file of ``feed`` into a new typed table, clean up, and return the table."""
@@ -115,22 +120,32 @@ def load_report(spark: SparkSession, root: str, listing: DataFrame, feed_fields:
     return spark.table(name)
 
 
-def load_all_feeds(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:
-    """Load all three feeds in one run; a failing feed leaves the others and its own files untouched."""
-    rows = []
+def load_all_feeds(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, raise_failures: bool = False) -> DataFrame:
+    """Load all three feeds in one run and report each; a failing feed does not stop the others.
+
+    The counts of a feed that fails are those reached before, so rows written
+    before a failing cleanup are reported. Failures are logged and, with
+    ``raise_failures``, raised together after the last feed.
+    """
+    rows, failed = [], []
     for feed, spec in all_specs(feed_fields).items():
         n_files = fileops.manifest(listing, {feed: spec}).select("object_key")
+        loaded = archived = deleted = rows_read = rows_written = 0
         try:
-            run = load_feed(spark, spec, root, listing)
-            loaded = run.per_file.where(F.col("rows_written") > 0).count()
-            done = run.cleanup
-            archived = done.where(F.col("status") == "archived").count() if done is not None else 0
-            deleted = done.where(F.col("status") == "deleted").count() if done is not None else 0
+            run = load_feed(spark, spec, root, listing, cleanup=False)
             rows_read, rows_written = int(run.metrics["rows_read"]), int(run.metrics["rows_written"])
-        except Exception:
-            loaded = archived = deleted = rows_read = rows_written = 0
+            files = run.per_file.where(F.col("rows_written") > 0)
+            loaded = files.count()
+            if spec.cleanup != "keep":
+                done = run_cleanup(spark, spec, root, files)
+                archived, deleted = (done.where(F.col("status") == x).count() for x in ("archived", "deleted"))
+        except Exception as error:
+            log.exception("loading the %s feed failed", feed)
+            failed.append(error)
         present = fileops.file_presence(n_files, root, ["object_key"]).where(F.col("object_key_exists")).count()
         rows.append((feed, loaded, rows_read, rows_written, archived, deleted, present))
+    if failed and raise_failures:
+        raise ExceptionGroup("feeds that failed to load", failed)
     return spark.createDataFrame(rows, "feed string, files_loaded bigint, rows_read bigint, rows_written bigint, files_archived bigint, files_deleted bigint, files_left bigint")
 
 
@@ -138,10 +153,10 @@ def cleanup_report(spark: SparkSession, root: str, listing: DataFrame, feed_fiel
     """Load a feed, clean up twice, and report per landing file what is where afterwards."""
     spec = feed_spec(feed_fields, feed)
     before = fileops.manifest(listing, {feed: spec}).select("object_key")
-    run = load_feed(spark, spec, root, listing)
+    run = load_feed(spark, spec, root, listing, cleanup=False)
     loaded = run.per_file.where(F.col("rows_written") > 0).select("object_key")
-    again = run_cleanup(spark, spec, root, loaded)
-    first = run.cleanup.select("object_key", F.col("archive_key").alias("dest"), F.col("status").alias("first_status"), F.col("same_bytes").alias("verified"))
+    done, again = (run_cleanup(spark, spec, root, loaded, checksums=True) for _ in range(2))
+    first = done.select("object_key", F.col("archive_key").alias("dest"), F.col("status").alias("first_status"), F.col("same_bytes").alias("verified"))
     rep = before.join(first, "object_key", "left").join(again.select("object_key", F.col("status").alias("second_status")), "object_key", "left")
     rep = fileops.file_presence(rep, root, ["object_key", "dest"])
     return rep
@@ -181,7 +196,10 @@ def present_listing(listing: DataFrame, root: str) -> DataFrame:
 
 
 def rerun_until_stable(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, history: DataFrame, max_runs: int = 10) -> DataFrame:
-    """Repeat full checks runs (load, ledger, cleanup) until one changes nothing; one report row per run."""
+    """Repeat full checks runs (load, ledger, cleanup) until one changes nothing; one report row per run.
+
+    Raises an error if the run number ``max_runs`` still changes something.
+    """
     spec = feed_spec(feed_fields, "checks")
     ledger = create_ledger(spark, seed=history)
     target = create_target(spark, spec)
@@ -192,61 +210,103 @@ def rerun_until_stable(spark: SparkSession, root: str, listing: DataFrame, feed_
         rows.append((i, int(run.rows_written), int(run.files_recorded), int(run.files_moved)))
         if run.rows_written == 0 and run.files_recorded == 0 and run.files_moved == 0:
             break
+    else:
+        raise RuntimeError(f"the checks feed still changes after {max_runs} runs")
     return spark.createDataFrame(rows, "run int, rows_written bigint, files_recorded bigint, files_moved bigint")
 
 
-def drain_in_batches(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, history: DataFrame, batch: int = 5, max_rounds: int = 100000) -> tuple[DataFrame, str]:
-    """Work off the checks backlog in rounds of at most ``batch`` new files; one report row per loading round."""
+def drain_in_batches(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, history: DataFrame, batch: int = 5) -> tuple[DataFrame, str]:
+    """Work off the checks backlog in rounds of at most ``batch`` new files; one report row per round that wrote rows.
+
+    The new files are ranked once, by time and key, and round r takes ranks
+    (r - 1) * batch + 1 to r * batch. A file without data lines has its rank
+    too, but never comes up again. Cleanup that an earlier stop left over is
+    finished first.
+    """
     spec = feed_spec(feed_fields, "checks")
     ledger = create_ledger(spark, seed=history)
     target = create_target(spark, spec)
+    files = feed_files(listing, spec)
+    place = F.row_number().over(Window.orderBy("last_modified", "object_key"))
+    ranked_dir = fresh_dir(spark, "backlog")
+    new = fileops.new_files(files, spark.table(ledger)).withColumn("round", F.ceil(place / batch).cast("int"))
+    new.write.mode("overwrite").parquet(ranked_dir)
+    ranked = spark.read.parquet(ranked_dir)
+    if spec.cleanup != "keep":
+        run_cleanup(spark, spec, root, fileops.recorded_files(files, spark.table(ledger)))
     rows = []
-    for r in range(1, max_rounds + 1):
-        files = feed_files(listing, spec)
-        new = fileops.new_files(files, spark.table(ledger)).orderBy("last_modified", "object_key").limit(batch).select("object_key").collect()
-        if not new:
-            break
-        keys = [x[0] for x in new]
-        run = incremental_load(spark, spec, root, listing, ledger, target, limit_files=batch)
-        rows.append((r, len(keys), int(run.rows_written), keys[0], keys[-1]))
-        if run.files_recorded == 0 and run.rows_written == 0:
+    for r in count(1):
+        part = ranked.where(F.col("round") == r).drop("round")
+        keys = [x[0] for x in part.orderBy("last_modified", "object_key").select("object_key").collect()]  # at most ``batch``
+        if not keys:
             break
+        run = incremental_load(spark, spec, root, part, ledger, target)
+        if run.rows_written:
+            rows.append((r, len(keys), int(run.rows_written), keys[0], keys[-1]))
     return spark.createDataFrame(rows, "round int, files int, rows_written bigint, first_key string, last_key string"), target
 
 
+def load_arriving_file(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, key: str, targets: dict[str, str]) -> DataFrame:
+    """Load the one file that an arrival notice names, reading no other, then archive or delete it alone.
+
+    The folder tells the feed and ``targets`` its table. Returns one row:
+    feed, load_file, rows_written, amount_total (all decimal columns, nulls as
+    zero) and cleanup. A path that is not listed is an error.
+    """
+    for feed, spec in all_specs(feed_fields).items():
+        file = feed_files(listing.where(F.col("object_key") == key), spec)
+        if not file.isEmpty():
+            break
+    else:
+        raise ValueError(f"not a listed landing file with a header: {key}")
+    run = load_feed(spark, spec, root, listing, target=targets[feed], files=file)
+    amounts = [F.coalesce(F.col(f.target).cast("decimal(38,6)"), F.lit(0)) for f in spec.fields if f.type.lower().startswith("decimal")]
+    total = sum((F.coalesce(F.sum(a), F.lit(0)) for a in amounts), F.lit(0)).cast("decimal(38,6)")
+    rows = this_load(spark, run, spec).agg(F.count(F.lit(1)).alias("rows_written"), total.alias("amount_total"))
+    status = None if run.cleanup is None else run.cleanup.select("status").first()
+    return rows.select(F.lit(feed).alias("feed"), F.lit(key).alias("load_file"), "rows_written", "amount_total",
+                       F.lit(status and status[0]).cast("string").alias("cleanup"))
+
+
+def load_into(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, feed: str, target: str) -> DataFrame:
+    """Load every landing file of ``feed`` into an existing table, whose column types, order and further columns stay."""
+    load_feed(spark, feed_spec(feed_fields, feed), root, listing, target=target)
+    return spark.table(target)
+
+
 def table_append(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame) -> DataFrame:
     """Two appends by name into one checks table: lower half of the keys as is, the rest reordered without payee."""
     spec = feed_spec(feed_fields, "checks")
     staged = create_target(spark, spec)
     run = load_feed(spark, spec, root, listing, target=staged, cleanup=False)
     rows = this_load(spark, run, spec)
-    keys = feed_files(listing, spec).select("object_key")
-    ordered = sorted(r[0] for r in keys.collect())
-    lower = ordered[: len(ordered) // 2]
+    keys = feed_files(listing, spec).select("object_key").distinct()
+    place = F.row_number().over(Window.orderBy("object_key"))
+    lower = keys.withColumn("place", place).where(F.col("place") <= keys.count() // 2).select(F.col("object_key").alias(spec.file_column))
     target = create_target(spark, spec)
-    first = rows.where(F.col(spec.file_column).isin(lower))
-    second = rows.where(~F.col(spec.file_column).isin(lower))
+    first = rows.join(lower, spec.file_column, "left_semi").select(*spec.columns)
+    second = rows.join(lower, spec.file_column, "left_anti")
     append_by_name(spark, first, target)
     cols = [c for c in reversed(spec.columns) if c != "payee"]
     append_by_name(spark, second.select(*cols), target)
     return spark.table(target)
 
 
-def stage_and_append_jdbc(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, url: str, table: str, times: int = 2) -> DataFrame:
-    """Load payments into a JDBC table through a staging folder (``times`` appends of the same load), then archive.
+def stage_and_append_jdbc(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, url: str, table: str, times: int = 2, feed: str = "payments") -> DataFrame:
+    """Load a feed into a JDBC table through a staging folder (``times`` appends of the same load), then archive.
 
     The typed rows are staged once as Parquet; each append reads the staged
     copy. The landing files that gave rows are archived only after every
     append succeeded: a failed append raises and leaves them in landing.
     """
-    from feedyard.operators.sinks import append_jdbc
+    from feedyard.operators.sinks import append_jdbc, append_staged
     from feedyard.plans.load import now_utc, typed_rows
 
-    spec = feed_spec(feed_fields, "payments")
+    spec = feed_spec(feed_fields, feed)
     rows = typed_rows(spark, spec, root, feed_files(listing, spec), now_utc())
     staged = append_jdbc(rows, url, table, fresh_dir(spark, "jdbc-stage"))
     for _ in range(times - 1):
-        append_jdbc(staged, url, table, fresh_dir(spark, "jdbc-stage"))
+        append_staged(staged, url, table)
     loaded = staged.select(F.col(spec.file_column).alias("object_key")).distinct()
     run_cleanup(spark, spec, root, loaded)
     return spark.read.jdbc(url, table)

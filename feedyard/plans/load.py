@@ -23,15 +23,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators import files as fileops
-from feedyard.operators.mapping import apply_mapping, only_files
+from feedyard.operators.mapping import apply_mapping, match_schema, only_files
 from feedyard.operators.sinks import append_by_name, create_table
 from feedyard.session import fresh_dir, fresh_name
 from feedyard.sources.landing import read_csv_by_name
 from feedyard.spec import FeedSpec
 
-# Requested keys counted by observed metrics during the write; a longer
-# request takes its counts from the per-file counts written afterwards.
-OBSERVED_KEYS_MAX = 1000
+# Requested keys that one observation counts during the write; longer requests use several.
+KEYS_PER_OBSERVATION = 200
 
 LEDGER_DDL = "run_id bigint, feed string, object_key string, size_bytes bigint, last_modified timestamp, loaded_at timestamp, rows_loaded bigint"
 
@@ -88,10 +87,10 @@ def rows_per_file(spark: SparkSession, spec: FeedSpec, target: str, load_time: d
     )
 
 
-def run_cleanup(spark: SparkSession, spec: FeedSpec, root: str, files: DataFrame) -> DataFrame:
+def run_cleanup(spark: SparkSession, spec: FeedSpec, root: str, files: DataFrame, checksums: bool = False) -> DataFrame:
     """Archive or delete ``files`` (object_key) under the feed's policy; returns one outcome row per file."""
     plan = fileops.cleanup_plan(files.select("object_key").distinct(), spec)
-    return _save(fileops.execute_cleanup(plan, root), spark, f"{spec.name}-cleanup")
+    return _save(fileops.execute_cleanup(plan, root, checksums), spark, f"{spec.name}-cleanup")
 
 
 def load_feed(
@@ -110,31 +109,30 @@ def load_feed(
     ``listing`` describes the bucket (object_key, size_bytes, last_modified,
     first_line). ``only`` keeps the lines of the requested keys (exact match)
     while the whole folder is read; ``files`` narrows the scan to given files.
+    Columns take the types that an existing target declares.
     """
     load_time = load_time or now_utc()
     target = target or create_target(spark, spec)
     scan = files if files is not None else feed_files(listing, spec)
     raw = read_csv_by_name(spark, root, scan, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
     obs = Observation(f"load_{spec.name}")
-    metrics = [F.count(F.lit(1)).alias("rows_read")]
-    observe_keys = only is not None and len(only) <= OBSERVED_KEYS_MAX
-    if observe_keys:
-        metrics += [F.count_if(F.col(spec.file_column) == k).alias(f"kept_{i}") for i, k in enumerate(only)]
-    raw = raw.observe(obs, *metrics)
+    raw = raw.observe(obs, F.count(F.lit(1)).alias("rows_read"))
+    counted = []
+    for at in range(0, len(only or []), KEYS_PER_OBSERVATION):
+        keys = only[at : at + KEYS_PER_OBSERVATION]
+        counted.append((keys, Observation(f"kept_{spec.name}_{at}")))
+        raw = raw.observe(counted[-1][1], *[F.count_if(F.col(spec.file_column) == k).alias(f"kept_{i}") for i, k in enumerate(keys)])
     if only is not None:
         raw = only_files(raw, only, file_col=spec.file_column)
     written = Observation(f"written_{spec.name}")
     typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
+    typed = match_schema(typed, spark.table(target).schema)
     append_by_name(spark, typed.observe(written, F.count(F.lit(1)).alias("rows")), target)
     got = obs.get
     out = {"rows_read": got.get("rows_read", 0), "rows_written": written.get.get("rows", 0)}
-    if observe_keys:
-        out["kept"] = {k: got.get(f"kept_{i}", 0) for i, k in enumerate(only)}
+    if only is not None:
+        out["kept"] = {k: o.get.get(f"kept_{i}", 0) for keys, o in counted for i, k in enumerate(keys)}
     per_file = _save(rows_per_file(spark, spec, target, load_time), spark, f"{spec.name}-written")
-    if only is not None and not observe_keys:
-        # A long request list: kept counts come from the rows written per file.
-        written = {r["object_key"]: r["rows_written"] for r in only_files(per_file, only, file_col="object_key").collect()}
-        out["kept"] = {k: written.get(k, 0) for k in only}
     done = None
     if cleanup and spec.cleanup != "keep":
         done = run_cleanup(spark, spec, root, per_file.where(F.col("rows_written") > 0))
@@ -174,14 +172,12 @@ def incremental_load(
     listing: DataFrame,
     ledger: str,
     target: str,
-    limit_files: int | None = None,
     load_time: dt.datetime | None = None,
 ) -> IncrementalRun:
     """Restartable load: skip recorded files, load and record the rest, finish pending cleanup.
 
-    With ``limit_files`` only the first new files by (last_modified, key) are
-    taken, for draining a backlog in rounds. A stop between the write and the
-    ledger entry makes the next run load the file again (at-least-once).
+    Only files of ``listing`` count. A stop between the write and the ledger
+    entry makes the next run load the file again (at-least-once).
     """
     load_time = load_time or now_utc()
     files = feed_files(listing, spec)
@@ -191,8 +187,6 @@ def incremental_load(
     status = _save(fileops.with_recorded_flag(files, spark.table(ledger)).select(*fileops.IDENTITY, "first_line", "recorded"), spark, f"{spec.name}-status")
     recorded_before = status.where(F.col("recorded")).select("object_key")
     new = status.where(~F.col("recorded")).drop("recorded")
-    if limit_files is not None:
-        new = _save(new.orderBy("last_modified", "object_key").limit(limit_files), spark, f"{spec.name}-new")
     n_new = new.count()
     run = None
     recorded = 0

@@ -206,11 +206,14 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_lines_per_file(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 7) -> DataFrame:
     """Up to ``k`` lines drawn uniformly without replacement from every checks landing file.
 
-    The per-file limit is a window with ``row_number() <= k``; Spark inserts a
-    partial group limit before the shuffle, so a huge file contributes at most
-    ``k`` rows per input partition to the exchange.
+    Lines are ordered by a hash of the seed, the line and, for repeated lines,
+    the number of the copy, so a seed gives the same lines however the files
+    are split. Spark limits each file before the shuffle by that order.
     """
-    lines = _checks_landing(spark, tables_dir).withColumn("__r", F.rand(seed))
-    w = Window.partitionBy("src_file").orderBy("__r")
-    return lines.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= k).select("src_file", *CHECK_FIELDS)
-
+    lines = _checks_landing(spark, tables_dir).groupBy("src_file", *CHECK_FIELDS).agg(F.count("*").alias("copies"))
+    copies = lines.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    # Nulls are skipped by the hash, so each field also says whether it is there.
+    fields = [x for c in ("src_file", *CHECK_FIELDS) for x in (F.col(c).isNull(), F.col(c))]
+    drawn = copies.withColumn("order", F.xxhash64(F.lit(seed), "copy", *fields))
+    place = F.row_number().over(Window.partitionBy("src_file").orderBy("order", *CHECK_FIELDS, "copy"))
+    return drawn.withColumn("place", place).where(F.col("place") <= k).select("src_file", *CHECK_FIELDS)

@@ -51,6 +51,29 @@ def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     )
 
 
+def refuse_hidden(keys: Sequence[str]) -> None:
+    """Raise if a file name begins with ``_`` or ``.``: Spark's readers would pass over it without a word."""
+    hidden = sorted(k for k in keys if k.rsplit("/", 1)[-1][:1] in ("_", "."))
+    if hidden:
+        raise ValueError(f"{len(hidden)} landing files have names that Spark does not read; rename them: {hidden[:20]}")
+
+
+def hidden_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Keys of files below ``root/folder`` whose names begin with ``_`` or ``.`` (listed by an executor)."""
+    from pyarrow import fs as pafs
+
+    from feedyard.operators.files import _fs
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _fs(root)
+        for b in batches:
+            for start in b["folder"]:
+                found = filesystem.get_file_info(pafs.FileSelector(f"{base}/{start}", allow_not_found=True, recursive=True))
+                yield pd.DataFrame({"object_key": [x.path[len(base) + 1 :] for x in found if x.is_file and x.base_name[0] in "_." and not x.base_name.endswith(".crc")]}, dtype=object)
+
+    return spark.createDataFrame([(folder_prefix(folder),)], "folder string").mapInPandas(run, "object_key string")
+
+
 def header_names(line: str | None) -> list[str]:
     """Field names of a header line; one leading byte-order mark is not part of a name."""
     if line is None:
@@ -81,16 +104,14 @@ def read_headers(files: DataFrame, root: str) -> DataFrame:
     return files.mapInPandas(run, schema)
 
 
-def _first_line(filesystem, path: str, limit: int = 1 << 20) -> str | None:
-    buf = b""
+def _first_line(filesystem, path: str) -> str | None:
+    chunks = []
     with filesystem.open_input_stream(path) as f:
-        while len(buf) < limit:
-            chunk = f.read(8192)
-            if not chunk:
-                break
-            buf += chunk
+        while chunk := f.read(8192):
+            chunks.append(chunk)
             if b"\n" in chunk:
                 break
+    buf = b"".join(chunks)
     if not buf:
         return None
     line = buf.split(b"\n", 1)[0]
@@ -176,6 +197,7 @@ def read_csv_by_name(
         .agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
         .collect()
     )
+    refuse_hidden([k for row in layouts for k in row["keys"]])
     whole = None
     if multiline and probe_line_breaks:
         whole = files_with_broken_lines(spark, root, [k for row in layouts for k in row["keys"]])
@@ -219,10 +241,12 @@ def landing_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     The listing is written once to the scratch folder and read back, so it
     describes the folder as it was when listed: later steps that use it
     (after a load has archived or deleted files) neither list the folder
-    again nor open files that are gone.
+    again nor open files that are gone. A file that Spark's readers would pass
+    over because of its name raises an error.
     """
     from feedyard.session import fresh_dir
 
+    refuse_hidden([r["object_key"] for r in hidden_files(spark, root, folder).collect()])
     path = fresh_dir(spark, "listing")
     read_headers(list_files(spark, root, folder), root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -241,7 +265,8 @@ def register_csv_tables(
 ) -> str:
     """Register a landing folder in the catalog and return the name to read it by.
 
-    Each header layout becomes an external CSV catalog table over the folder
+    Each header layout (and, with ``multiline``, its files with line breaks
+    inside quotes apart) becomes an external CSV catalog table over the folder
     (subfolders included) whose schema follows that layout's field order;
     a filter on the file metadata prunes each table to its own files, so no
     file is parsed twice. The name returned is a view that binds the tables'
@@ -249,7 +274,6 @@ def register_csv_tables(
     ``files`` has object_key and first_line.
     """
     opts = dict(CSV_OPTIONS)
-    opts["multiLine"] = "true" if multiline else "false"
     opts["recursiveFileLookup"] = "true"
     opts.update(options or {})
     layouts = (
@@ -260,9 +284,12 @@ def register_csv_tables(
         .collect()
     )
     location = f"{root.rstrip('/')}/{folder_prefix(folder)}"
+    refuse_hidden([k for row in layouts for k in row["keys"]])
+    whole = files_with_broken_lines(spark, root, [k for row in layouts for k in row["keys"]]) if multiline else set()
+    groups = [(row["first_line"], spans, [k for k in row["keys"] if (k in whole) == spans]) for row in layouts for spans in (False, True)]
     parts = []
-    for i, row in enumerate(layouts):
-        names = header_names(row["first_line"])
+    for i, (first_line, spans_lines, keys) in enumerate(g for g in groups if g[2]):
+        names = header_names(first_line)
         if not names:
             continue
         uniq = []
@@ -270,10 +297,10 @@ def register_csv_tables(
             uniq.append(n if n not in uniq else f"__dup{j}_{n}")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in uniq])
         table = f"{name}_layout{i}"
-        spark.catalog.createTable(table, path=location, source="csv", schema=schema, **opts)
+        spark.catalog.createTable(table, path=location, source="csv", schema=schema, **opts, multiLine="true" if spans_lines else "false")
         key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
         cols = [key.alias(file_column)] + [(F.col(f"`{f}`") if f in uniq else F.lit(None).cast("string")).alias(f) for f in fields]
-        parts.append(spark.table(table).where(key.isin(list(row["keys"]))).select(*cols))
+        parts.append(spark.table(table).where(key.isin(keys)).select(*cols))
     out_schema = T.StructType([T.StructField(file_column, T.StringType())] + [T.StructField(f, T.StringType()) for f in fields])
     view = parts[0] if parts else spark.createDataFrame([], out_schema)
     for p in parts[1:]:

@@ -79,9 +79,9 @@ class FeedSpec:
 # Landing layout of the three finance feeds: landing folder, cleanup policy,
 # and whether quoted values may span lines.
 DEFAULT_LAYOUTS = {
-    "checks": dict(landing="inbound/checks/", cleanup="archive", multiline=False),
+    "checks": dict(landing="inbound/checks/", cleanup="archive", multiline=True),
     "payments": dict(landing="inbound/payments/", cleanup="archive", multiline=True),
-    "subledger": dict(landing="gl/subledger/", cleanup="delete", multiline=False),
+    "subledger": dict(landing="gl/subledger/", cleanup="delete", multiline=True),
 }
 ARCHIVE_FOLDER = "inbound/processed/"
 FEEDS = ("checks", "payments", "subledger")

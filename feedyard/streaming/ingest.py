@@ -33,11 +33,13 @@ from feedyard.functions.paths import folder_prefix, key_below_root
 from feedyard.operators.mapping import apply_mapping
 from feedyard.operators.sinks import create_table
 from feedyard.plans.reports import balance_from_totals
-from feedyard.session import fresh_name
-from feedyard.sources.landing import read_csv_by_name, read_headers
+from feedyard.session import fresh_dir, fresh_name
+from feedyard.sources.landing import hidden_files, list_files, read_csv_by_name, read_headers, refuse_hidden
 from feedyard.spec import FeedSpec, Field
 
 BATCH = "batch_id"
+# Spark's file stream passes over files much older than the newest one unless this age allows them.
+OLDEST_FILE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -49,7 +51,7 @@ def create_stream_target(spark: SparkSession, spec: FeedSpec, location: str, nam
 
 def file_arrivals(spark: SparkSession, root: str, spec: FeedSpec, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of files arriving in the feed's landing folder (object_key, size_bytes, last_modified)."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{root.rstrip('/')}/{folder_prefix(spec.landing)}")
@@ -63,6 +65,9 @@ def file_arrivals(spark: SparkSession, root: str, spec: FeedSpec, max_files_per_
 # Marker a micro-batch leaves in its target partition once its rows (and report) are written.
 # Names starting with an underscore are skipped by Spark's file readers.
 BATCH_COMMITTED = "_batch_committed"
+# Folder beside the partitions that records which files (key, size, time) each micro-batch loaded.
+BATCH_FILES = "_batch_files"
+FILE_IDENTITY = ["object_key", "size_bytes", "last_modified"]
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -105,18 +110,54 @@ def _load_batch(spark: SparkSession, spec: FeedSpec, root: str, target: str, rep
         load_time = dt.datetime.now(dt.timezone.utc)
         raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
         typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
-        typed.createOrReplaceTempView(f"__batch_{epoch_id}")
-        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH} = {int(epoch_id)}) SELECT {', '.join('`' + c + '`' for c in spec.columns)} FROM __batch_{epoch_id}")
-        spark.catalog.dropTempView(f"__batch_{epoch_id}")
+        view = fresh_name("batch")
+        typed.createOrReplaceTempView(view)
+        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH} = {int(epoch_id)}) SELECT {', '.join('`' + c + '`' for c in spec.columns)} FROM {view}")
+        spark.catalog.dropTempView(view)
         if report_dir:
             per = spark.table(target).where(F.col(BATCH) == int(epoch_id)).groupBy(F.col(spec.file_column).alias("object_key")).agg(F.count(F.lit(1)).alias("rows_read"))
             report = files.select("object_key").join(per, "object_key", "left").select("object_key", F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"))
             report.write.mode("overwrite").parquet(f"{report_dir}/{BATCH}={int(epoch_id)}")
+        batch.select(*FILE_IDENTITY).write.mode("overwrite").parquet(f"{location}/{BATCH_FILES}/{BATCH}={int(epoch_id)}")
         _mark_committed(location, epoch_id)
 
     return handle
 
 
+def load_missed_files(spark: SparkSession, spec: FeedSpec, root: str, target: str, report_dir: str | None = None) -> int:
+    """Load landing files that no micro-batch has loaded as they are now; returns how many.
+
+    Spark's file stream knows files by path, so a file sent again under its
+    old name never reaches it. This compares the folder with the record of
+    the batches and loads the rest as a batch of its own, with a negative
+    batch id. A file whose name Spark does not read raises an error.
+    """
+    from feedyard.operators.files import _exists, _fs
+
+    refuse_hidden([r["object_key"] for r in hidden_files(spark, root, spec.landing).collect()])
+    location = table_location(spark, target)
+    missed, last = list_files(spark, root, spec.landing), 0
+    filesystem, base = _fs(location)
+    if _exists(filesystem, f"{base}/{BATCH_FILES}"):
+        loaded = spark.read.parquet(f"{location}/{BATCH_FILES}")
+        missed = missed.join(loaded, FILE_IDENTITY, "left_anti")
+        last = min(0, loaded.agg(F.min(BATCH)).first()[0] or 0)
+    # Written first: the load adds to the record that this list comes from.
+    path = fresh_dir(spark, "missed-files")
+    missed.write.mode("overwrite").parquet(path)
+    missed = spark.read.parquet(path)
+    if found := missed.count():
+        _load_batch(spark, spec, root, target, report_dir)(missed, last - 1)
+    return found
+
+
+def run_feed_stream(spark: SparkSession, spec: FeedSpec, root: str, target: str, checkpoint: str, report_dir: str | None = None) -> None:
+    """Load all that has arrived, files sent again under an old name included, and stop."""
+    query = start_feed_stream(spark, spec, root, target, checkpoint, report_dir)
+    query.awaitTermination()
+    load_missed_files(spark, spec, root, target, report_dir)
+
+
 def start_feed_stream(
     spark: SparkSession,
     spec: FeedSpec,

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.files import cleanup_plan, execute_cleanup
 from feedyard.plans.load import create_ledger, create_target, incremental_load, load_feed, this_load
-from feedyard.sources.landing import landing_files, list_files, read_csv_by_name
-from feedyard.spec import FeedSpec, Field
+from feedyard.plans.jobs import drain_in_batches
+from feedyard.sources.landing import landing_files, list_files, read_csv_by_name, read_headers, register_csv_tables
+from feedyard.spec import DEFAULT_LAYOUTS, FeedSpec, Field
 
 CHECK_FIELDS = (
     Field(1, None, "load_file", "string"), Field(2, None, "load_datetime", "timestamp"),
@@ -211,6 +212,41 @@ def test_kept_counts_agree_for_short_and_long_requests(spark, bucket, monkeypatc
     listing = landing_files(spark, bucket, "in/checks/")
     keys = ["in/checks/1.csv", "in/checks/11.csv", "in/checks/sub/11.csv"]
     short = load_feed(spark, spec, bucket, listing, only=keys).metrics["kept"]
-    monkeypatch.setattr(load, "OBSERVED_KEYS_MAX", 1)
+    monkeypatch.setattr(load, "KEYS_PER_OBSERVATION", 1)
     long = load_feed(spark, spec, bucket, listing, only=keys).metrics["kept"]
     assert short == long == {"in/checks/1.csv": 2, "in/checks/11.csv": 0, "in/checks/sub/11.csv": 1}
+
+
+def test_files_that_spark_would_pass_over_are_named_in_an_error(spark, workdir):
+    _write(workdir, "p/a.csv", "id\n1\n")
+    _write(workdir, "p/_late.csv", "id\n2\n")
+    with pytest.raises(Exception, match="_late.csv"):
+        landing_files(spark, workdir, "p/")
+
+
+def test_a_long_header_is_read_to_its_end(spark, workdir):
+    _write(workdir, "p/a.csv", "id," + "x" * (2 << 20) + ",last\n1,2,3\n")
+    assert read_headers(list_files(spark, workdir, "p/"), workdir).first()["first_line"].endswith(",last")
+
+
+def test_line_breaks_inside_quotes_stay_in_every_feed(spark, workdir):
+    _write(workdir, "in/checks/a.csv", 'account,payee\n1,"two\nlines"\n2,x\n')
+    _write(workdir, "in/checks/b.csv", "account,payee\n3,y\n")
+    files = landing_files(spark, workdir, "in/checks/")
+    name = register_csv_tables(spark, workdir, "in/checks/", files, ["account", "payee"], "quoted_landing", multiline=True)
+    assert sorted((r["account"], r["payee"]) for r in spark.table(name).collect()) == [("1", "two\nlines"), ("2", "x"), ("3", "y")]
+    assert all(x["multiline"] for x in DEFAULT_LAYOUTS.values())
+
+
+def test_drain_goes_on_past_rounds_without_rows(spark, workdir):
+    fields = spark.createDataFrame(
+        [("checks", f.position, f.source, f.target, f.type) for f in CHECK_FIELDS],
+        "feed string, position int, source_field string, target_column string, target_type string")
+    for i in range(13):
+        _write(workdir, f"inbound/checks/{i:02}.csv", "account\n" + ("" if i < 6 else f"{i}\n"))
+        os.utime(os.path.join(workdir, f"inbound/checks/{i:02}.csv"), (1_700_000_000 + i, 1_700_000_000 + i))
+    history = spark.createDataFrame([], "run_id bigint, feed string, object_key string, size_bytes bigint, last_modified timestamp, loaded_at timestamp, rows_loaded bigint")
+    report, target = drain_in_batches(spark, workdir, landing_files(spark, workdir, "inbound/checks/"), fields, history)
+    key = "inbound/checks/{}.csv".format
+    assert [tuple(r) for r in report.orderBy("round").collect()] == [(2, 5, 4, key("05"), key("09")), (3, 3, 3, key("10"), key("12"))]
+    assert sorted(r["acct"] for r in spark.table(target).collect()) == sorted(map(str, range(6, 13)))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedyard.session import fresh_dir
+from feedyard.sources.landing import list_files
 from feedyard.spec import FeedSpec, Field
 from feedyard.streaming import ingest
 
@@ -62,7 +63,7 @@ def test_replayed_batch_leaves_its_partition_alone(spark, workdir):
     target_dir = fresh_dir(spark, "stream-target")
     target = ingest.create_stream_target(spark, spec, target_dir)
     handle = ingest._load_batch(spark, spec, root, target, None)
-    batch = spark.createDataFrame([("gl/sub/a.csv",)], "object_key string")
+    batch = list_files(spark, root, "gl/sub/")
     handle(batch, 0)
     part = os.path.join(ingest.table_location(spark, target).replace("file:", ""), "batch_id=0")
     files_before = sorted(os.listdir(part))
@@ -94,3 +95,22 @@ def test_totals_snapshot_reads_only_later_batches(spark):
     got = current_totals(spark, log_dir, ["k"], snap_dir)
     assert {r["k"]: r["total"] for r in got.collect()} == {"a": 9, "b": 7, "c": 1}
     assert got.columns == ["k", "total"]
+
+
+def test_old_and_resent_files_are_loaded(spark, workdir):
+    spec = FeedSpec(name="subledger", fields=FIELDS, landing="gl/sub/", cleanup="delete")
+    target = ingest.create_stream_target(spark, spec, fresh_dir(spark, "stream-target"))
+    ckpt = fresh_dir(spark, "ck")
+
+    def run():
+        ingest.run_feed_stream(spark, spec, workdir, target, ckpt)
+        return sorted(r["jrnl_key"] for r in spark.table(target).collect())
+
+    _write(workdir, "gl/sub/new.csv", "journalkey\n1\n")
+    assert run() == [1]
+    _write(workdir, "gl/sub/old.csv", "journalkey\n2\n")
+    os.utime(os.path.join(workdir, "gl/sub/old.csv"), (1_600_000_000, 1_600_000_000))
+    assert run() == [1, 2]
+    _write(workdir, "gl/sub/new.csv", "journalkey\n3\n4\n")
+    assert run() == [1, 2, 3, 4]
+    assert run() == [1, 2, 3, 4]
