@@ -223,3 +223,26 @@ def header_layout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header check of every landing file against the feed spec."""
     return header_layout_report_df(tables.listing(spark, tables_dir), _row_tables(spark, tables_dir), tables.feed_fields(spark, tables_dir))
 
+
+
+def load_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded files of which earlier loads wrote fewer or more rows than the file has lines.
+
+    A file is found where it was loaded, if the bucket still lists that path
+    with the recorded size and time, or else in the archive under its base
+    name with that size. Files found in neither place are left out.
+    """
+    identity = ["feed", "object_key", "size_bytes", "last_modified"]
+    recorded = tables.load_history(spark, tables_dir).groupBy(*identity).agg(F.max("rows_loaded").alias("rows_loaded"))
+    written = tables.read_table(spark, tables_dir, "load_writes").groupBy(*identity).agg(F.sum("rows_written").alias("rows_written"))
+    listed = tables.listing(spark, tables_dir).select("object_key", "size_bytes", "last_modified", F.lit(True).alias("in_place"))
+    archived = listed.select(F.col("object_key").alias("archive_key"), F.col("size_bytes").alias("archive_size"), F.lit(True).alias("in_archive"))
+    archive_key = F.when(F.col("feed") != "subledger", F.concat(F.lit(folder_prefix(ARCHIVE_FOLDER)), basename("object_key")))
+    files = recorded.join(written, identity, "left").join(listed, identity[1:], "left").join(
+        archived, (archive_key == F.col("archive_key")) & (F.col("size_bytes") == F.col("archive_size")), "left")
+    files = files.withColumn("found_key", F.when(F.col("in_place"), F.col("object_key")).otherwise(F.col("archive_key"))).where("found_key is not null")
+    lines = lines_per_file({f: tables.rows(spark, tables_dir, f) for f in FEEDS}).select("src_file", F.col("lines").alias("n"), F.col("feed").alias("row_feed"))
+    out = files.join(lines, (F.col("found_key") == F.col("src_file")) & (F.col("feed") == F.col("row_feed")), "left").select(
+        *identity, "rows_loaded", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"), F.coalesce("n", F.lit(0)).cast("bigint").alias("lines"))
+    state = F.when(F.col("rows_written") == 0, "missing").when(F.col("rows_written") < F.col("lines"), "partial").otherwise("doubled")
+    return out.where("rows_written != lines").withColumn("state", state)

@@ -477,6 +477,38 @@ SELECT * FROM a WHERE stale_cashed > 0 OR cashed_before_issue > 0
 """
 
 # Report name -> reference SQL, for the reports the SQL above states.
+OUTSTANDING_CHECKS_AT_MONTH_END = f"""
+WITH c AS (
+  SELECT trim(account, ' ') AS acct, trim(check_number, ' ') AS num, min({date('transaction_date')}) AS issued,
+         min({date('check_cashed_date')}) AS cashed, max({dec('check_amount', 20, 2)}) AS amount
+  FROM check_rows WHERE {CHECKS_LANDING} AND trim(account, ' ') <> '' AND regexp_full_match(trim(check_number, ' '), '[0-9]+') GROUP BY 1, 2
+), m AS (SELECT last_day(CAST(d AS DATE)) AS month_end FROM generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH) t(d))
+SELECT acct, month_end, count(*) AS checks, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,2)) AS amount_total, min(issued) AS oldest_dt
+FROM c JOIN m ON issued <= month_end AND (cashed IS NULL OR cashed > month_end) GROUP BY 1, 2
+"""
+
+LOAD_HISTORY_GAPS = """
+WITH h AS (
+  SELECT feed, object_key, size_bytes, last_modified, max(rows_loaded) AS rows_loaded FROM load_history GROUP BY ALL
+), w AS (
+  SELECT h.*, COALESCE((SELECT sum(rows_written) FROM load_writes x WHERE x.feed = h.feed AND x.object_key = h.object_key
+                        AND x.size_bytes = h.size_bytes AND x.last_modified = h.last_modified), 0) AS rows_written,
+         CASE WHEN EXISTS (SELECT 1 FROM landing_objects o WHERE o.object_key = h.object_key AND o.size_bytes = h.size_bytes AND o.last_modified = h.last_modified)
+              THEN object_key
+              WHEN feed <> 'subledger' AND EXISTS (SELECT 1 FROM landing_objects o WHERE o.size_bytes = h.size_bytes
+                   AND o.object_key = 'inbound/processed/' || regexp_extract(h.object_key, '[^/]*$'))
+              THEN 'inbound/processed/' || regexp_extract(h.object_key, '[^/]*$') END AS place
+  FROM h
+), n AS (
+  SELECT 'checks' AS feed, src_file, count(*) AS n FROM check_rows GROUP BY ALL
+  UNION ALL SELECT 'payments', src_file, count(*) FROM payment_rows GROUP BY ALL
+  UNION ALL SELECT 'subledger', src_file, count(*) FROM journal_rows GROUP BY ALL
+)
+SELECT w.feed, object_key, size_bytes, last_modified, rows_loaded, CAST(rows_written AS BIGINT) AS rows_written, COALESCE(n, 0) AS lines,
+       CASE WHEN rows_written = 0 THEN 'missing' WHEN rows_written < COALESCE(n, 0) THEN 'partial' ELSE 'doubled' END AS state
+FROM w LEFT JOIN n ON n.feed = w.feed AND n.src_file = w.place WHERE place IS NOT NULL AND rows_written <> COALESCE(n, 0)
+"""
+
 REFERENCE_SQL = {
     "checks_by_account_status": CHECKS_BY_ACCOUNT_STATUS,
     "daily_cashed_checks": DAILY_CASHED_CHECKS,
@@ -520,6 +552,8 @@ REFERENCE_SQL = {
     "quarantine_invalid_journal_lines": QUARANTINE_INVALID_JOURNAL_LINES,
     "payment_check_amount_drift": PAYMENT_CHECK_AMOUNT_DRIFT,
     "late_cashed_checks": LATE_CASHED_CHECKS,
+    "outstanding_checks_at_month_end": OUTSTANDING_CHECKS_AT_MONTH_END,
+    "load_history_gaps": LOAD_HISTORY_GAPS,
 }
 
 # Reference SQL for queries that read real landing files: the files are made from

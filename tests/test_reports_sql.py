@@ -52,9 +52,11 @@ REPORTS = {
     "quarantine_invalid_journal_lines": quality.quarantine_invalid_journal_lines,
     "payment_check_amount_drift": reports.payment_check_amount_drift,
     "late_cashed_checks": reports.late_cashed_checks,
+    "outstanding_checks_at_month_end": reports.outstanding_checks_at_month_end,
+    "load_history_gaps": bucket_reports.load_history_gaps,
 }
 
-TABLES = ["landing_objects", "check_rows", "payment_rows", "journal_rows", "load_history", "feed_fields"]
+TABLES = ["landing_objects", "check_rows", "payment_rows", "journal_rows", "load_history", "load_writes", "feed_fields"]
 
 
 def _norm(v):
