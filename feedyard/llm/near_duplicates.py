@@ -10,7 +10,9 @@ than 2m - 1 places with probability below ``miss``.
 
 Documents that share keys form candidate families. Members of a family are
 compared on whole sets, in blocks of bounded size, and only the links that
-join something new are written: no pair list of a family ever exists.
+join something new are written: no pair list of a family ever exists. Members
+that are joined already are not compared, so a large family of near copies
+costs little more than its size.
 """
 
 from __future__ import annotations
@@ -19,16 +21,17 @@ from collections.abc import Iterator
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.components import components, kept
-from feedyard.llm.words import NOT_BLANK, list_column, long_column, mix, slices, words_of
+from feedyard.llm.words import NOT_BLANK, gather, list_column, long_column, mix, slices, words_of
 
 #: Shingles of a block of documents that are compared in one task.
 BLOCK_SHINGLES = 1 << 18
+#: About how many members of a family are compared with all others before the rest.
+GUIDES = 8
 BITS = 16
 
 
@@ -118,65 +121,98 @@ def fingerprints(docs: DataFrame, n: int, percent: int, places: int, miss: float
         rows, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, keys array<bigint>")
 
 
-def links_between(sizes: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the documents of two blocks (or of one) into their components, as row numbers.
+def links_between(sizes: np.ndarray, shingles: np.ndarray, seeks: np.ndarray, meets: np.ndarray,
+                  component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links from documents that seek to documents that may be met, as row numbers.
 
-    Sets lie one after another in ``shingles``. Pairs already joined by
-    earlier links are not written again.
+    Sets lie one after another in ``shingles``. Documents that are in one
+    component already, by earlier links or as given, are not compared again,
+    and neither are sets whose sizes alone rule a link out.
     """
     first = np.concatenate([[0], np.cumsum(sizes)])
     _, token = np.unique(shingles, return_inverse=True)
-    group = np.arange(len(sizes))
+    _, group = np.unique(component, return_inverse=True)
+    own, meets = np.zeros(len(token), bool), meets & (sizes > 0)
     found = []
-    for i in left:
-        own = np.zeros(token.max() + 1, bool)
-        own[token[first[i] : first[i + 1]]] = True
-        common = np.add.reduceat(own[token], first[:-1], dtype=np.int64)
-        near = 100 * common >= percent * (sizes[i] + sizes - common)
-        near &= right
-        for j in np.flatnonzero(near & (group != group[i])):
+    for i in np.flatnonzero(seeks):
+        meets[i] = False  # it meets all others now
+        fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        others = np.flatnonzero(meets & fits & (group != group[i]))
+        if len(others) == 0:
+            continue
+        mine = token[first[i] : first[i + 1]]
+        own[mine] = True
+        theirs, at = gather(token, first[:-1], sizes, others)
+        common = np.add.reduceat(own[theirs], at[:-1], dtype=np.int64)
+        own[mine] = False
+        for j in others[100 * common >= percent * (sizes[i] + sizes[others] - common)]:
             if group[j] != group[i]:
                 found.append((i, j))
                 group[group == group[j]] = group[i]
     return found
 
 
-def confirmed_links(spark: SparkSession, docs: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b) between members of a family whose whole sets are similar enough.
+def compare(rows: DataFrame, where: list[str], percent: int) -> DataFrame:
+    """Links (a, b) among the rows of each place: doc_id, component, seeks, meets and shingles."""
+
+    def links(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, component, seeks, meets = (group[c].to_numpy() for c in ("doc_id", "component", "seeks", "meets"))
+        lists = group["shingles"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+        found = links_between(sizes, lists.flatten().to_numpy(), seeks, meets, component, percent)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return rows.select(*where, "doc_id", "component", "seeks", "meets", "shingles").groupBy(*where).applyInArrow(links, "a bigint, b bigint")
+
 
-    A family with many shingles is cut into blocks by a hash of doc_id, and
-    each two blocks meet in a task of their own.
+def confirmed_links(spark: SparkSession, docs: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the members of each family whose whole sets are similar enough.
+
+    A family with many shingles is cut into blocks by a hash of doc_id. First
+    each block is compared within itself and with a few guides, members that
+    go to all blocks. This joins most of a family of near copies. Then the
+    documents outside the family's largest component meet the blocks, so that
+    no link is missed; the work grows with those documents, not with the
+    square of the family.
     """
-    blocks = families.groupBy("family").agg(F.sum("n_shingles").alias("total")).select(
-        "family", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = families.join(blocks, "family").select(
-        "doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
+    totals = families.groupBy("family").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("members"))
+    members = kept(spark, families.join(totals, "family").select(
+        "doc_id", "family", "n_shingles", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        ((F.col("doc_id") == F.col("family")) | (F.pmod(F.xxhash64("doc_id", F.lit("guide")), "members") < GUIDES)).alias("guide"),
+    ).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "members")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 shingles, first = shingle_sets(part.column("text"), n)
-                columns = [part.column(x) for x in ("doc_id", "family", "blocks", "block")]
-                yield pa.RecordBatch.from_arrays([*columns, list_column(long_column(shingles), first)],
-                                                 ["doc_id", "family", "blocks", "block", "shingles"])
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(members, "doc_id")
-    held = texts.mapInArrow(sets, "doc_id bigint, family bigint, blocks int, block int, shingles array<bigint>")
-    meeting = held.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "doc_id", "block", "shingles", "family",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        ids, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
-        lists = group["shingles"].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        low = np.flatnonzero(block == block.min())
-        links = links_between(sizes, lists.flatten().to_numpy(), low, block == block.max(), percent)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
-
-    return meeting.groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), list_column(long_column(shingles), first)], ["doc_id", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(members.select("doc_id"), "doc_id", "left_semi")
+    held = kept(spark, texts.mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "sets")
+
+    yes, no = F.lit(True), F.lit(False)
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = members.withColumn("block", F.explode(F.when(F.col("guide"), every_block).otherwise(F.array("block"))))
+    placed = placed.select("doc_id", "family", "block", F.col("doc_id").alias("component"), yes.alias("seeks"), yes.alias("meets"))
+    near = kept(spark, compare(held.join(placed, "doc_id"), ["family", "block"], percent), "near")
+
+    cut = members.where("blocks > 1")
+    if cut.isEmpty():
+        return near
+    joined = components(spark, near).withColumnRenamed("node", "doc_id")
+    cut = kept(spark, cut.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "joined")
+    sizes = cut.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
+    rest = sizes.groupBy("family").agg(F.max_by("component", "size").alias("largest"), (F.sum("size") - F.max("size")).alias("outside"))
+    rest = rest.where("outside > 0").withColumn("parts", F.ceil(F.col("outside") / BLOCK_SHINGLES).cast("int")).drop("outside")
+    cut = cut.join(rest, "family")
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts").cast("int")
+    seekers = cut.where("component != largest").withColumn("part", part).withColumn("block", F.explode(every_block))
+    met = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    columns = ["doc_id", "family", "block", "part", "component"]
+    placed = seekers.select(*columns, yes.alias("seeks"), no.alias("meets")).unionByName(met.select(*columns, no.alias("seeks"), yes.alias("meets")))
+    return near.unionByName(compare(held.join(placed, "doc_id"), ["family", "block", "part"], percent))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80,

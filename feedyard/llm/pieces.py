@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.words import list_column, mix, slices, words_of
+from feedyard.llm.words import gather, list_column, mix, slices, words_of
 
 _MASK = (1 << 64) - 1
 _NEVER = 1 << 60
@@ -222,13 +222,6 @@ class Segmenter:
         return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[keep]))
 
 
-def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The picked runs of the pool one after another, and where each begins (with one more entry for the end)."""
-    sizes = lengths[picks]
-    at = np.concatenate([[0], np.cumsum(sizes)])
-    return pool[np.arange(at[-1]) + np.repeat(starts[picks] - at[:-1], sizes)], at
-
-
 _made: dict[tuple, Segmenter] = {}
 
 

@@ -63,6 +63,31 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, n, percent):
     assert found == {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("guides", [0, 8])
+def test_families_cut_into_blocks_lose_no_link(spark, monkeypatch, guides):
+    draw = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for d in range(1, 90):  # made-up copies that drift further and further from the first text
+        if d % 3 == 0:
+            base = [*base[:d], f"new{d}", *base[d + 1 :]]
+        words = list(base)
+        words[draw.integers(100)] = f"own{d}"
+        rows.append((d, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    whole = {r.doc_id: r.component_id for r in near_duplicates(spark, docs, 3, 85).collect()}
+    sets = {d: {tuple(t.split()[i : i + 3]) for i in range(98)} for d, t in rows}
+    group = {d: d for d in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {d: new if g == old else g for d, g in group.items()}
+    monkeypatch.setattr("feedyard.llm.near_duplicates.BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr("feedyard.llm.near_duplicates.GUIDES", guides)
+    assert whole == group == {r.doc_id: r.component_id for r in near_duplicates(spark, docs, 3, 85).collect()}
+
+
 def test_decontamination_equals_brute_force(spark, odd_docs):
     all_texts = texts(odd_docs)
     items = [(1, all_texts[33]), (2, all_texts[33]), (3, None), (4, ""), (5, "One two"), (6, "one"), (None, "one two"), (7, "日本語 été")]
