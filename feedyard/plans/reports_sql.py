@@ -476,7 +476,6 @@ a AS (
 SELECT * FROM a WHERE stale_cashed > 0 OR cashed_before_issue > 0
 """
 
-# Report name -> reference SQL, for the reports the SQL above states.
 OUTSTANDING_CHECKS_AT_MONTH_END = f"""
 WITH c AS (
   SELECT trim(account, ' ') AS acct, trim(check_number, ' ') AS num, min({date('transaction_date')}) AS issued,
@@ -509,6 +508,44 @@ SELECT w.feed, object_key, size_bytes, last_modified, rows_loaded, CAST(rows_wri
 FROM w LEFT JOIN n ON n.feed = w.feed AND n.src_file = w.place WHERE place IS NOT NULL AND rows_written <> COALESCE(n, 0)
 """
 
+REPEATED_PAYMENT_REQUESTS = f"""
+WITH l AS (SELECT DISTINCT * EXCLUDE (src_file) FROM payment_rows WHERE {PAYMENTS_LANDING}
+), p AS (
+  SELECT lower(trim(regexp_replace(name1, ' +', ' ', 'g'), ' ')) AS who, name1, pymnt_id_ref, {date('cycle_date')} AS dt, {dec('request_amt', 18, 2)} AS amt
+  FROM l WHERE {date('cancel_date')} IS NULL
+), s AS (
+  SELECT *, CASE WHEN dt - lag(dt) OVER (PARTITION BY who, amt ORDER BY dt) <= 14 THEN 0 ELSE 1 END AS starts
+  FROM p WHERE who <> '' AND dt IS NOT NULL AND amt > 0
+), g AS (SELECT *, sum(starts) OVER (PARTITION BY who, amt ORDER BY dt) AS series FROM s)
+SELECT min(name1) AS payee, amt AS req_amt, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS requests,
+       COALESCE(list_sort(list(DISTINCT pymnt_id_ref) FILTER (WHERE pymnt_id_ref IS NOT NULL)), []) AS payment_refs
+FROM g GROUP BY who, amt, series HAVING count(*) > 1
+"""
+
+
+def _net(plus: str, minus: str) -> str:
+    return f"CAST(COALESCE({dec(plus, 20, 6)}, 0) - COALESCE({dec(minus, 20, 6)}, 0) AS DECIMAL(21,6))"
+
+
+JOURNAL_REVERSAL_PAIRS = f"""
+WITH l AS (SELECT DISTINCT * EXCLUDE (src_file) FROM journal_rows WHERE {JOURNAL_LANDING}
+), n AS (
+  SELECT {bigint('journalkey')} AS jrnl_key, COALESCE(createreversal = '1', false) AS asks, {date('reversaldate')} AS dt,
+         COALESCE(trim(ledgeraccountreferenceid, ' '), '') AS acct, {_net('debitamount', 'creditamount')} AS net FROM l
+), j AS (
+  SELECT jrnl_key, min(dt) AS dt, list_sort(list(acct || ' ' || net) FILTER (WHERE net <> 0)) AS bag
+  FROM n WHERE jrnl_key IS NOT NULL GROUP BY 1 HAVING bool_or(asks) AND count(*) FILTER (WHERE net <> 0) > 0
+), q AS (
+  SELECT posting_id, {date('posted_date')} AS dt, COALESCE(trim(ledger_account, ' '), '') AS acct, {_net('credit_amount', 'debit_amount')} AS net FROM ledger_postings
+), p AS (SELECT posting_id, dt, list_sort(list(acct || ' ' || net) FILTER (WHERE net <> 0)) AS bag FROM q GROUP BY 1, 2
+), r AS (SELECT dt, bag, list_sort(list(posting_id)) AS ids FROM p GROUP BY 1, 2
+), c AS (SELECT dt, bag, count(*) AS n FROM j GROUP BY 1, 2)
+SELECT jrnl_key, j.dt AS rvsl_dt, len(j.bag) AS lines, COALESCE(ids, []) AS reversals,
+       CASE WHEN COALESCE(len(ids), 0) < COALESCE(n, 1) THEN 'missing' WHEN len(ids) = n THEN 'once' ELSE 'repeated' END AS state
+FROM j LEFT JOIN r ON r.dt = j.dt AND r.bag = j.bag LEFT JOIN c ON c.dt = j.dt AND c.bag = j.bag
+"""
+
+# Report name -> reference SQL, for the reports the SQL above states.
 REFERENCE_SQL = {
     "checks_by_account_status": CHECKS_BY_ACCOUNT_STATUS,
     "daily_cashed_checks": DAILY_CASHED_CHECKS,
@@ -554,6 +591,8 @@ REFERENCE_SQL = {
     "late_cashed_checks": LATE_CASHED_CHECKS,
     "outstanding_checks_at_month_end": OUTSTANDING_CHECKS_AT_MONTH_END,
     "load_history_gaps": LOAD_HISTORY_GAPS,
+    "repeated_payment_requests": REPEATED_PAYMENT_REQUESTS,
+    "journal_reversal_pairs": JOURNAL_REVERSAL_PAIRS,
 }
 
 # Reference SQL for queries that read real landing files: the files are made from

@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from feedyard.plans import bucket_reports, field_reports, quality, reports
+from feedyard.plans import bucket_reports, exceptions, field_reports, quality, reports
 from feedyard.plans.reports_sql import REFERENCE_SQL
 
 REPORTS = {
@@ -54,9 +54,11 @@ REPORTS = {
     "late_cashed_checks": reports.late_cashed_checks,
     "outstanding_checks_at_month_end": reports.outstanding_checks_at_month_end,
     "load_history_gaps": bucket_reports.load_history_gaps,
+    "repeated_payment_requests": exceptions.repeated_payment_requests,
+    "journal_reversal_pairs": exceptions.journal_reversal_pairs,
 }
 
-TABLES = ["landing_objects", "check_rows", "payment_rows", "journal_rows", "load_history", "load_writes", "feed_fields"]
+TABLES = ["landing_objects", "check_rows", "payment_rows", "journal_rows", "load_history", "load_writes", "feed_fields", "ledger_postings"]
 
 
 def _norm(v):
