@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from feedyard.llm.components import components, kept
 from feedyard.llm.words import NOT_BLANK, gather, list_column, long_column, mix, slices, words_of
@@ -152,6 +153,22 @@ def links_between(sizes: np.ndarray, shingles: np.ndarray, seeks: np.ndarray, me
     return found
 
 
+def with_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """Each member (by doc_id) with the shingle set of its text; a repeated doc_id gives a row for each text."""
+    columns = members.columns
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                shingles, first = shingle_sets(part.column("text"), n)
+                own = [part.column(c) for c in columns]
+                yield pa.RecordBatch.from_arrays([*own, list_column(long_column(shingles), first)], [*columns, "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(members, "doc_id")
+    schema = StructType([*members.schema, StructField("shingles", ArrayType(LongType()))])
+    return texts.select(*columns, "text").mapInArrow(sets, schema)
+
+
 def compare(rows: DataFrame, where: list[str], percent: int) -> DataFrame:
     """Links (a, b) among the rows of each place: doc_id, component, seeks, meets and shingles."""
 
@@ -183,20 +200,11 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, families: DataFrame, n
         ((F.col("doc_id") == F.col("family")) | (F.pmod(F.xxhash64("doc_id", F.lit("guide")), "members") < GUIDES)).alias("guide"),
     ).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "members")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                shingles, first = shingle_sets(part.column("text"), n)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), list_column(long_column(shingles), first)], ["doc_id", "shingles"])
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(members.select("doc_id"), "doc_id", "left_semi")
-    held = kept(spark, texts.mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "sets")
-
     yes, no = F.lit(True), F.lit(False)
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = members.withColumn("block", F.explode(F.when(F.col("guide"), every_block).otherwise(F.array("block"))))
-    placed = placed.select("doc_id", "family", "block", F.col("doc_id").alias("component"), yes.alias("seeks"), yes.alias("meets"))
-    near = kept(spark, compare(held.join(placed, "doc_id"), ["family", "block"], percent), "near")
+    placed = with_shingles(docs, members, n).withColumn("block", F.explode(F.when(F.col("guide"), every_block).otherwise(F.array("block"))))
+    placed = placed.withColumns({"component": F.col("doc_id"), "seeks": yes, "meets": yes})
+    near = kept(spark, compare(placed, ["family", "block"], percent), "near")
 
     cut = members.where("blocks > 1")
     if cut.isEmpty():
@@ -206,13 +214,12 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, families: DataFrame, n
     sizes = cut.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
     rest = sizes.groupBy("family").agg(F.max_by("component", "size").alias("largest"), (F.sum("size") - F.max("size")).alias("outside"))
     rest = rest.where("outside > 0").withColumn("parts", F.ceil(F.col("outside") / BLOCK_SHINGLES).cast("int")).drop("outside")
-    cut = cut.join(rest, "family")
+    cut = with_shingles(docs, cut.join(rest, "family"), n)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts").cast("int")
     seekers = cut.where("component != largest").withColumn("part", part).withColumn("block", F.explode(every_block))
     met = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    columns = ["doc_id", "family", "block", "part", "component"]
-    placed = seekers.select(*columns, yes.alias("seeks"), no.alias("meets")).unionByName(met.select(*columns, no.alias("seeks"), yes.alias("meets")))
-    return near.unionByName(compare(held.join(placed, "doc_id"), ["family", "block", "part"], percent))
+    placed = seekers.withColumns({"seeks": yes, "meets": no}).unionByName(met.withColumns({"seeks": no, "meets": yes}))
+    return near.unionByName(compare(placed, ["family", "block", "part"], percent))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80,
