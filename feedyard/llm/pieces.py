@@ -1,20 +1,21 @@
 """Byte-pair pieces with seeded merge-dropout: varied segmentations of the same words that decode without loss.
 
 Pieces are merged by an agenda: of all neighbouring pieces that form a known
-piece, the best-ranked pair merges first, the leftmost of equals. A keyed hash
-of the word and the candidate decides whether that merge is skipped, so a seed
-always gives the same result, on any executor. Each document uses one of a few
-variants of the key, which keeps segmented words reusable between documents.
-
-Texts are cut before spaces and around line breaks, which no piece spans, and
-each distinct chunk of a slice is segmented once.
+piece, the best-ranked pair merges first, the leftmost of equals. Texts are cut
+into chunks before spaces and around line breaks, which no piece spans.
+
+Every occurrence of a chunk draws anew which merges are skipped: a hash of the
+seed, the doc_id, the chunk's place in the text and the number of the merge
+decides, so a seed always gives the same result, on any executor. What a chunk
+becomes when certain merges are skipped depends on no draw, so that is kept and
+used again by all occurrences that skip the same ones.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -28,11 +29,15 @@ from feedyard.llm.words import gather, list_column, mix, slices, words_of
 
 _MASK = (1 << 64) - 1
 _NEVER = 1 << 60
-#: Segmented chunks that a worker process keeps.
+#: Segmented chunks that a worker process keeps from one slice to the next.
 CHUNKS_KEPT = 1 << 19
+#: Characters of the longest chunk that is kept. It tries at most three merges per pair of neighbours, so 64 bits tell which are skipped.
+LONGEST_KEPT = 22
 #: Up to this length the agenda is a plain list, which is faster than a heap for a word.
 SHORT = 100
 EVERY_BYTE = np.ones(256, bool)
+#: Whether each of these chunks skips the merge of this number.
+Skips = Callable[[np.ndarray, int], np.ndarray]
 
 
 def read_pieces(model_file: str) -> list[tuple[bytes, int]]:
@@ -80,7 +85,7 @@ class Segmenter:
     def forget(self) -> None:
         """Drop the chunks segmented so far."""
         self.known: dict[int, int] = {}
-        self.pool, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.pool, self.sizes, self.tries = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that each two pieces form, or _NEVER; characters without a piece are negative."""
@@ -88,18 +93,28 @@ class Segmenter:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.pair_rank[at], _NEVER)
 
-    def _skips(self, key: np.ndarray, place: np.ndarray, rank: np.ndarray) -> np.ndarray:
-        """Whether the merge into the piece of this rank, starting at this character of the chunk, is skipped."""
-        return mix(key + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + rank.astype(np.uint64)) >> np.uint64(32) < self.skip_below
-
-    def segment(self, text: str, sizes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of chunks that stand one after another in ``text``, and how many each has."""
+    def _skips(self, draws: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+        """Whether chunks with these draws skip the merge of this number."""
+        return mix(draws + np.asarray(number).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) < self.skip_below
+
+    def _first_skips(self, draws: np.ndarray, since: np.ndarray, tries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks that skip a merge from number ``since`` on, of as many as they try, and the first that each skips."""
+        size = tries - since
+        chunk = np.repeat(np.arange(len(size)), size)
+        number = np.arange(len(chunk)) - np.repeat(np.cumsum(size) - size - since, size)
+        at = np.flatnonzero(self._skips(draws[chunk], number))
+        at = at[np.diff(chunk[at], prepend=-1) > 0]
+        return chunk[at], number[at]
+
+    def segment(self, text: str, sizes: np.ndarray, skips: Skips) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of chunks that stand one after another in ``text``, how many each has, and how many merges it tried."""
         edges = np.concatenate([[0], np.cumsum(sizes)])
         long = np.flatnonzero(sizes > SHORT)
         brief = "".join(text[edges[a] : edges[b]] for a, b in zip([0, *(long + 1)], [*long, len(sizes)]))
-        parts = [self._merge_together(brief, np.where(sizes > SHORT, 0, sizes), keys)]
+        *part, tries = self._merge_together(brief, np.where(sizes > SHORT, 0, sizes), skips)
+        parts = [part]
         for i in long:
-            symbol = self._merge_alone(text[edges[i] : edges[i + 1]], keys[i : i + 1])
+            symbol, tries[i] = self._merge_alone(text[edges[i] : edges[i + 1]], i, skips)
             parts.append((np.full(len(symbol), i), np.arange(len(symbol)), symbol))
         chunk, place, symbol = map(np.concatenate, zip(*parts))
         order = np.argsort((chunk << 32) + place)
@@ -110,27 +125,31 @@ class Segmenter:
         width = np.where(rest, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF), 1)
         ids = np.repeat(symbol, width)
         ids[np.repeat(rest, width)] = self.of_byte[np.frombuffer("".join(map(chr, code[rest])).encode(), np.uint8)]
-        return ids.astype(np.int32), np.bincount(chunk, width, len(sizes)).astype(np.int64)
+        return ids.astype(np.int32), np.bincount(chunk, width, len(sizes)).astype(np.int64), tries
 
     def _symbols(self, text: str) -> np.ndarray:
         """A piece for each character, or its negative code point less one."""
         code = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
         return np.where(self.of_char[code] >= 0, self.of_char[code], -code - 1)
 
-    def _merge_together(self, text: str, sizes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Work off the agendas of many short chunks, one merge of each at a time: chunk, place and piece."""
+    def _merge_together(self, text: str, sizes: np.ndarray, skips: Skips) -> tuple[np.ndarray, ...]:
+        """Work off the agendas of many short chunks, one merge of each at a time: chunk, place and piece, and the merges each chunk tried."""
         symbol, chunk = self._symbols(text), np.repeat(np.arange(len(sizes)), sizes)
         place = np.arange(len(symbol)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         rank = np.full(len(symbol), _NEVER)
         inner = np.flatnonzero(chunk[1:] == chunk[:-1])
         rank[inner] = self._ranks(symbol[inner], symbol[inner + 1])
         done = [(chunk[:0], place[:0], symbol[:0])]
-        while len(symbol):
+        tries = np.zeros(len(sizes), np.int64)
+        for number in count():
+            if not len(symbol):
+                break
             heads = np.flatnonzero(np.concatenate([[True], chunk[1:] != chunk[:-1]]))
             best = np.minimum.reduceat(np.where(rank == _NEVER, _NEVER, (rank << 32) + np.arange(len(rank))), heads)
             over = np.repeat(best == _NEVER, np.diff(np.append(heads, len(chunk))))
             at = best[best != _NEVER] & 0xFFFFFFFF
-            skipped = self._skips(keys[chunk[at]], place[at], rank[at])
+            tries[chunk[at]] += 1
+            skipped = skips(chunk[at], number)
             rank[at[skipped]] = _NEVER
             at = at[~skipped]
             symbol[at] = self.of_rank[rank[at]]
@@ -148,10 +167,10 @@ class Segmenter:
                 rank[near] = np.where(same, self._ranks(symbol[near], symbol[near + 1]), _NEVER)
             if len(rank):
                 rank[-1] = _NEVER
-        return tuple(map(np.concatenate, zip(*done)))
+        return *map(np.concatenate, zip(*done)), tries
 
-    def _merge_alone(self, text: str, key: np.ndarray) -> np.ndarray:
-        """Work off the agenda of one long chunk, as a heap."""
+    def _merge_alone(self, text: str, chunk: int, skips: Skips) -> tuple[np.ndarray, int]:
+        """Work off the agenda of one long chunk, as a heap: its pieces, and the merges it tried."""
         symbols = self._symbols(text).tolist()
         n = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -165,23 +184,27 @@ class Segmenter:
                     heapq.heappush(agenda, (rank, left, right, symbols[left], symbols[right]))
 
         offer(list(range(n - 1)))
-        gone = None
+        gone, tries, chunk = None, 0, np.array([chunk])
         while agenda:
             rank, left, right, a, b = heapq.heappop(agenda)
             # One of the two may have merged with another piece since.
-            if symbols[left] != a or after[left] != right or symbols[right] != b or self._skips(key, np.array([left]), np.array([rank]))[0]:
+            if symbols[left] != a or after[left] != right or symbols[right] != b:
+                continue
+            tries += 1
+            if skips(chunk, tries - 1)[0]:
                 continue
             symbols[left], symbols[right] = int(self.of_rank[rank]), gone
             after[left] = after[right]
             if after[left] < n:
                 before[after[left]] = left
             offer([i for i in (before[left], left) if i >= 0 and after[i] < n])
-        return np.array([s for s in symbols if s is not gone])
+        return np.array([s for s in symbols if s is not gone]), tries
 
-    def encode(self, texts: pa.Array, variants: np.ndarray, salt: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, keys: np.ndarray, salt: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts one after another, and where each text's begin. A leading space is added.
 
-        Chunks are told apart by 64-bit hashes under the salt.
+        A text's key and the seed decide what its chunks draw. Chunks are told
+        apart by 64-bit hashes under the salt.
         """
         empty = pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0)
         space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
@@ -194,21 +217,40 @@ class Segmenter:
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))[: len(start)]
         first = np.searchsorted(start, edges)
-        variant = np.repeat(variants, np.diff(first)) + (self.seed << 16)
-        keys, one, chunk = np.unique(mix(found.spans(start, end), salt) + mix(variant.astype(np.uint64)), return_index=True, return_inverse=True)
-        if len(self.known) + len(keys) > CHUNKS_KEPT:
+        letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        length = letters[end] - letters[start]
+        place_in_text = (start - np.repeat(edges[:-1], np.diff(first))).astype(np.uint64)
+        draws = mix(np.repeat(mix(keys.astype(np.uint64), self.seed & _MASK), np.diff(first)) + place_in_text)
+        hashes = mix(found.spans(start, end), salt)
+
+        def segment(chunks: np.ndarray, skips: Skips) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            text = gather(data, start, end - start, chunks)[0].tobytes().decode()
+            return self.segment(text, length[chunks], skips)
+
+        if len(self.known) > CHUNKS_KEPT:
             self.forget()
-        place = np.array([self.known.get(k, -1) for k in keys.tolist()], np.int64)
-        new = np.flatnonzero(place < 0)
-        if len(new):
-            a, z = start[one[new]], end[one[new]]
-            letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            text = gather(data, a, z - a, np.arange(len(new)))[0].tobytes().decode()
-            ids, sizes = self.segment(text, letters[z] - letters[a], keys[new])
-            place[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
-            self.known.update(zip(keys[new].tolist(), place[new].tolist()))
-            self.pool, self.sizes = np.concatenate([self.pool, ids]), np.concatenate([self.sizes, sizes])
-        ids, at = gather(self.pool, np.cumsum(self.sizes) - self.sizes, self.sizes, place[chunk])
+        place = np.empty(len(start), np.int64)
+        # All chunks begin without a skipped merge; those that draw one go on to what they become with it, until no further one is drawn.
+        chunks = np.flatnonzero(length <= LONGEST_KEPT)
+        skipped, since = np.zeros(len(chunks), np.uint64), np.zeros(len(chunks), np.int64)
+        while len(chunks):
+            cases, one, case = np.unique(hashes[chunks] + mix(skipped, salt), return_index=True, return_inverse=True)
+            at = np.array([self.known.get(k, -1) for k in cases.tolist()], np.int64)
+            new = np.flatnonzero(at < 0)
+            if len(new):
+                bits = skipped[one[new]]
+                made = segment(chunks[one[new]], lambda chunk, number: (bits[chunk] >> np.uint64(number)) & np.uint64(1) > 0)
+                at[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+                self.known.update(zip(cases[new].tolist(), at[new].tolist()))
+                self.pool, self.sizes, self.tries = (np.concatenate(x) for x in zip((self.pool, self.sizes, self.tries), made))
+            place[chunks] = at[case]
+            again, number = self._first_skips(draws[chunks], since, self.tries[at][case])
+            chunks, skipped, since = chunks[again], skipped[again] | np.uint64(1) << number.astype(np.uint64), number + 1
+        long = np.flatnonzero(length > LONGEST_KEPT)
+        ids, sizes, _ = segment(long, lambda chunk, number: self._skips(draws[long[chunk]], number))
+        place[long] = np.arange(len(self.sizes), len(self.sizes) + len(long))
+        pool, sizes = np.concatenate([self.pool, ids]), np.concatenate([self.sizes, sizes])
+        ids, at = gather(pool, np.cumsum(sizes) - sizes, sizes, place)
         return ids, at[first]
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -234,14 +276,15 @@ def segmenter(pieces: list[tuple[bytes, int]], dropout: float, seed: int) -> Seg
     return _made[key]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 2) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Piece ids of every whole text and the text decoded from them.
 
     Returns doc_id, n_pieces, piece_ids and decoded, which equals the text
-    character by character. A document's key variant follows from its doc_id,
-    so copies of a text come out in up to ``variants`` ways; with a dropout of
-    0 there is one, the model's own. A null text gives nulls, an empty one no
-    pieces. Rows are encoded one by one; other columns are ignored.
+    character by character. Every occurrence of a word is segmented by its own
+    draw, which follows from the seed, the doc_id and its place in the text;
+    with a dropout of 0 all come out as the model's own. A null text gives
+    nulls, an empty one no pieces. Rows are encoded one by one; other columns
+    are ignored.
     """
     pieces = read_pieces(model_file)
 
@@ -252,7 +295,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
                 texts = part.column("text").cast(pa.large_string())
                 missing = texts.is_null()
                 for salt in count(1):  # until no two chunks share a hash, so that nothing is ever lost
-                    ids, first = tool.encode(texts, part.column("variant").to_numpy(), salt)
+                    ids, first = tool.encode(texts, part.column("key").to_numpy(), salt)
                     decoded = tool.decode(ids, first)
                     if decoded.equals(pc.fill_null(texts, "")):
                         break
@@ -261,6 +304,6 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
                     [part.column("doc_id"), *(pc.if_else(missing, None, x) for x in (pa.array(np.diff(first)), lists, decoded.cast(pa.string())))],
                     ["doc_id", "n_pieces", "piece_ids", "decoded"])
 
-    variant = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).alias("variant")
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), variant).mapInArrow(
+    doc_id = F.col("doc_id").cast("bigint")
+    return docs.select(doc_id, F.col("text").cast("string"), F.xxhash64(doc_id).alias("key")).mapInArrow(
         rows, "doc_id bigint, n_pieces bigint, piece_ids array<int>, decoded string")

@@ -1,6 +1,7 @@
 """Each corpus operator against a plain statement of what it computes, on small made-up rows with odd ones among them."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -186,6 +187,38 @@ def test_long_and_short_chunks_merge_alike(monkeypatch):
     assert found[0] == found[1]
 
 
+def plain_pieces(word, rank, draw, dropout):
+    """One merge at a time, the best-ranked and leftmost first; a skipped one stays out until a neighbour changes."""
+    cuts, skipped = list(range(len(word) + 1)), set()
+    while True:
+        merges = [(rank[word[a:c]], a, b, c) for a, b, c in zip(cuts, cuts[1:], cuts[2:]) if word[a:c] in rank and (a, b, c) not in skipped]
+        if not merges:
+            return "|".join(word[a:b] for a, b in zip(cuts, cuts[1:]))
+        _, a, b, c = min(merges)
+        if draw.random() < dropout:
+            skipped.add((a, b, c))
+        else:
+            cuts.remove(b)
+
+
+def test_every_occurrence_of_a_word_draws_its_own_pieces(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = [p for p, _ in read_pieces(model)]
+    rank = {p.decode(): r for p, r in read_pieces(model) if r >= 0}
+    docs = spark.createDataFrame([(d, "the understanding " * 500) for d in range(4)], "doc_id bigint, text string")
+    found = []
+    for r in encode_pieces(docs, model, dropout=0.1).collect():
+        cuts = "|".join(pieces[i].decode() for i in r.piece_ids)
+        found.append([w.strip("|") for w in re.split(r"(?=\| )", cuts)])
+    draw = random.Random(0)
+    for word in (" the", " understanding"):
+        ways = [[w for w in doc if w.replace("|", "") == word] for doc in found]
+        assert all(len(x) == 500 and len(set(x)) > 2 for x in ways)
+        shares, expected = Counter(w for x in ways for w in x), Counter(plain_pieces(word, rank, draw, 0.1) for _ in range(2000))
+        assert all(abs(shares[w] - expected[w]) < 120 for w in shares | expected)
+    assert len({tuple(x) for x in found}) == 4
+
+
 def test_quality_scores_hold_out(spark, tables_dir, no_docs):
     docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
     labels = labels.select("doc_id", F.col("quality").alias("label"))
