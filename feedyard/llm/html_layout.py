@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown.
 UNSEEN = set("head script style template noscript title iframe object audio video canvas svg datalist".split())
+#: Elements that a head can hold; anything else ends it.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
 #: Blank lines around a block: 2 line ends for paragraph-like ones, 1 for the rest.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section figure hr".split())
 BLOCKS = SPACED | set("html body div li dt dd tr caption header footer nav main aside address form fieldset legend figcaption details summary option center".split())
@@ -58,7 +60,14 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in holders:
                 return
 
+    def _leave_head(self) -> None:
+        """End a head that is left open before the page's content."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in PARAGRAPH_ENDS:
             self._end({"p"}, HOLDERS)
         if tag in ENDS:
@@ -70,11 +79,16 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        # HTML's own elements stay open in spite of the slash.
+        if tag in ("svg", "math"):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, set() if tag == "table" else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if _BLANKS.sub("", data):
+            self._leave_head()
         self.open[-1].children.append(data)
 
 

@@ -258,6 +258,13 @@ def test_page_layout():
     assert render("<div>" * 5000 + "deep") == "deep" and render("</p></table><td>x") == "x" and render("") == ""
 
 
+def test_an_open_head_or_closed_drawing_hides_nothing():
+    assert render('<html><head prefix="og: x"><title>t</title><p>Text') == "Text"
+    assert render("<head><meta charset=utf-8>\n<style>p{}</style>\nText <b>bold</b>") == "Text bold"
+    assert render("<head><title>t</title><noscript><img src=x></noscript><script>x</script></head>Text") == "Text"
+    assert render('<p>One <svg class="x"/>two</p><p>three <svg><path d=""/><text>no</text></svg>four') == "One two\n\nthree four"
+
+
 def test_pages_keep_rows(spark):
     rows = [(1, "u", None), (2, None, "<p>a"), (2, None, "<p>a")]
     found = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
