@@ -31,7 +31,7 @@ TAG = "spdx license identifier"
 #: Licence identifiers that allow use without a duty to share changes.
 PERMISSIVE = {"mit", "mit-0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by-4.0", "0bsd"}
 
-_TAG_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([a-z0-9.+:() \t-]+)", re.I)
+_TAG_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*((?:(?!spdx-license-identifier:)[a-z0-9.+:() \t-])+)", re.I)
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+", re.I)
 _RANK = {"or": 1, "and": 2, "with": 3}
 _WORDS_ONLY = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))

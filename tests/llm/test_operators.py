@@ -161,6 +161,8 @@ def test_license_places_and_tag_expressions(spark):
     assert (found[2].n_words, found[2].n_base, found[2].first_word, found[2].labels, found[2].score) == (0, 0, None, "", 0.0)
     assert found[3].labels == "gpl-2.0-only,isc,mit" and found[3].permissive
     assert found[4].base_labels == "apache-2,cc-by-nc" and found[5].n_base == 0
+    joined = spark.createDataFrame([(1, "x SPDX-License-Identifier: MIT SPDX-License-Identifier: GPL-2.0-only y")], "doc_id int, text string")
+    assert [(r.labels, r.permissive) for r in scan_licenses(joined).collect()] == [("gpl-2.0-only,mit", False)]
     assert evaluate("GPL-3.0 or MIT and GPL-2.0") == (["gpl-3.0", "mit", "gpl-2.0"], False)
     assert evaluate("MIT or") is None and evaluate("(MIT") is None and evaluate("MIT)") is None and evaluate("") is None
 
