@@ -35,9 +35,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: five-word shingles, similarity 0.8 or more."""
+    """One document of each group of near-duplicates: five-word shingles, similarity 0.8 or more.
+
+    Of rows that repeat a doc_id and its text one stays, too; rows with a null doc_id all stay.
+    """
     others = near_duplicates(spark, docs, n=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(kept(spark, others, "others"), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(kept(spark, others, "others"), "doc_id", "left_anti").select(*docs.columns)
+    # Only rows whose doc_id comes again are compared by text, so that the others need not be moved.
+    again = kept(spark, left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
+    once = left.join(again, "doc_id", "left_anti").select(*docs.columns)
+    return once.unionByName(left.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

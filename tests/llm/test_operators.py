@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from feedyard.llm.components import components
 from feedyard.llm.decontamination import benchmark_hits
 from feedyard.llm.html_layout import page_texts, render
@@ -64,6 +65,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, n, percent):
     assert found == {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
+def test_one_of_each_group_stays_when_rows_repeat(spark):
+    a, b = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
+    rows = [(1, a), (1, a), (1, a), (2, a), (3, b), (None, a), (None, a)]
+    left = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert Counter(map(tuple, left.collect())) == {(1, a): 1, (3, b): 1, (None, a): 2}
+
+
 @pytest.mark.parametrize("guides", [0, 8])
 def test_families_cut_into_blocks_lose_no_link(spark, monkeypatch, guides):
     draw = np.random.default_rng(3)
