@@ -7,6 +7,7 @@ walk over it, without recursion, writes the text.
 from __future__ import annotations
 
 import re
+import textwrap
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,7 +34,7 @@ PARAGRAPH_ENDS = BLOCKS - {"html", "body", "option", "tr", "caption", "legend",
 HOLDERS = {"td", "th", "table", "caption", "button", "object", "html"}
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
-#: A longer cell does not widen its column.
+#: Width of the widest column that has others to its right.
 WIDEST = 60
 
 
@@ -132,18 +133,43 @@ class Writer:
         return "".join(self.parts)
 
 
+def _wrapped(line: str) -> list[str]:
+    """A line of prose cut between words to the widest column; lines laid out with several blanks stay whole."""
+    text = line.lstrip(" ")
+    if len(line) <= WIDEST or "  " in text:
+        return [line]
+    indent = line[: len(line) - len(text)]
+    return textwrap.wrap(line, WIDEST, subsequent_indent=indent, expand_tabs=False, replace_whitespace=False,
+                         break_long_words=False, break_on_hyphens=False)
+
+
 def table_lines(rows: list[list[str]]) -> list[str]:
-    """Cells side by side, each column as wide as its widest cell."""
+    """Cells side by side, each column as wide as its widest cell.
+
+    Long cells with others to their right go on over several lines. Where a
+    line cannot be cut to fit, the cells to its right go on below it.
+    """
     cells = [[c.split("\n") for c in row] for row in rows if row]
+    for row in cells:
+        for k in [k for k, cell in enumerate(row) if any(cell)][:-1]:
+            row[k] = [part for line in row[k] for part in _wrapped(line)]
     widths = [0] * max(map(len, cells), default=0)
     for row in cells:
         for k, cell in enumerate(row):
             widths[k] = max(widths[k], *(len(x) for x in cell if len(x) <= WIDEST), 0)
     out = []
     for row in cells:
-        for i in range(max(map(len, row))):
-            line = "  ".join((cell[i] if i < len(cell) else "").ljust(w) for cell, w in zip(row, widths))
-            out.append(line.rstrip())
+        left = [iter(cell) for cell in row]
+        size = sum(map(len, row))
+        while size:
+            parts = []
+            for cell, width in zip(left, widths):
+                part = next(cell, None)
+                size -= part is not None
+                parts.append((part or "").ljust(width))
+                if len(parts[-1]) > width:
+                    break
+            out.append("  ".join(parts).rstrip())
     return [x for x in out if x]
 
 

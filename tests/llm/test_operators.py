@@ -275,6 +275,14 @@ def test_an_open_head_or_closed_drawing_hides_nothing():
     assert render('<p>One <svg class="x"/>two</p><p>three <svg><path d=""/><text>no</text></svg>four') == "One two\n\nthree four"
 
 
+def test_long_cells_leave_the_columns_aligned():
+    prose, link = "some words of a long cell " * 5, "http://a/" + "x" * 70
+    lines = render(f"<table><tr><td>a<td>b<td>{prose}<tr><td>{prose}<td>right<tr><td>{link}<td>below</table>").split("\n")
+    assert lines[0] == "a".ljust(lines[1].index("right")) + "b      " + prose.strip()
+    assert lines[-2] == link and lines[-1].index("below") == lines[1].index("right") <= 62
+    assert " ".join(x[:60].strip() for x in lines[1:-2]) == prose.strip()
+
+
 def test_pages_keep_rows(spark):
     rows = [(1, "u", None), (2, None, "<p>a"), (2, None, "<p>a")]
     found = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
