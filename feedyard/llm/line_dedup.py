@@ -11,33 +11,34 @@ WINDOW = 3
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """doc_id, the first and last line number (from 0) and a 128-bit hash of every three lines in a row.
+    """doc_id, text_id, the first and last line number (from 0) and a 128-bit hash of every three lines in a row.
 
-    Blank lines are passed over, so passages match whatever their spacing.
+    Blank lines are passed over, so passages match whatever their spacing. The
+    text_id tells different texts of one doc_id apart.
     """
     lines = F.transform(F.split(F.col("text"), "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
-    full = docs.select("doc_id", F.filter(lines, lambda x: x["line"].rlike(r"\S")).alias("lines")).where(F.size("lines") >= WINDOW)
+    full = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.filter(lines, lambda x: x["line"].rlike(r"\S")).alias("lines")).where(F.size("lines") >= WINDOW)
     following = [lambda i, j=j: F.get(F.col("lines"), i + j) for j in range(WINDOW)]
     window = F.transform(F.col("lines"), lambda x, i: F.struct(
         x["at"].alias("start"), following[-1](i)["at"].alias("end"),
         F.xxhash64(*(f(i)["line"] for f in following)).alias("key_1"),
         F.xxhash64(F.lit(WINDOW), *(f(i)["line"] for f in following)).alias("key_2")))
-    return full.select("doc_id", F.explode(window).alias("w")).select("doc_id", "w.*").where("end is not null")
+    return full.select("doc_id", "text_id", F.explode(window).alias("w")).select("doc_id", "text_id", "w.*").where("end is not null")
 
 
 def covered_spans(windows: DataFrame) -> DataFrame:
-    """Per document, the merged line spans of all windows that occurred before.
+    """Per text of a document, the merged line spans of all windows that occurred before.
 
-    A window's first occurrence, by doc_id and then by line, does not count.
+    A window's first occurrence, by doc_id, text_id and then by line, does not count.
     """
-    first = windows.groupBy("key_1", "key_2").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first, ["key_1", "key_2"]).where(F.struct("doc_id", "start") > F.col("first"))
-    order = Window.partitionBy("doc_id").orderBy("start")
+    first = windows.groupBy("key_1", "key_2").agg(F.min(F.struct("doc_id", "text_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first, ["key_1", "key_2"]).where(F.struct("doc_id", "text_id", "start") > F.col("first"))
+    order = Window.partitionBy("doc_id", "text_id").orderBy("start")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    islands = later.select("doc_id", "start", "end", F.when(F.col("start") <= reached + 1, 0).otherwise(1).alias("new"))
+    islands = later.select("doc_id", "text_id", "start", "end", F.when(F.col("start") <= reached + 1, 0).otherwise(1).alias("new"))
     islands = islands.withColumn("island", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = islands.groupBy("doc_id", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    merged = islands.groupBy("doc_id", "text_id", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -49,12 +50,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     covers part of it, so every passage is left once. A document may become
     empty but never disappears; a null text stays null and has no lines.
     Texts of under three filled lines never change. Rows with a null doc_id
-    stay as they are; rows that repeat a doc_id and its text count as one.
+    stay as they are; rows that repeat a doc_id and its text count as one,
+    while different texts under one doc_id are documents of their own.
     """
     docs = docs.drop("n_lines", "n_removed_lines")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string"))
-    spans = kept(spark, covered_spans(line_windows(texts)), "spans").withColumnRenamed("doc_id", "_doc")
-    lines = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", F.split(F.col("text").cast("string"), "\n", -1))
+    spans = kept(spark, covered_spans(line_windows(texts)), "spans").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "spans")
+    lines = docs.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_text")), "left").withColumn("_lines", F.split(F.col("text").cast("string"), "\n", -1))
     # The lines that stay are those between one span's end and the next one's start.
     ends = F.concat(F.array(F.lit(-1)), F.transform("spans", lambda s: s["end"]))
     starts = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.size("_lines")))

@@ -148,6 +148,13 @@ def test_repeated_lines_equal_brute_force(spark, odd_docs):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in found.collect()} == expected
 
 
+def test_different_texts_of_one_id_lose_their_own_repeated_lines(spark):
+    own = "\n".join("uvwxyz")
+    rows = [(1, "a\nb\nc"), (2, own + "\na\nb\nc\nend"), (2, "short\ntext"), (2, "a\nb\nc\nlast")]
+    found = drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed_lines) for r in found) == [(1, "a\nb\nc", 0), (2, "last", 3), (2, "short\ntext", 0), (2, own + "\nend", 3)]
+
+
 def test_repetition_counts_equal_brute_force(spark, odd_docs):
     found = {r.doc_id: r for r in repetition_rules(odd_docs).collect()}
     for d, t in texts(odd_docs).items():
