@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.llm.components import kept
+from feedyard.llm.components import kept, mark_listed
 
 WINDOW = 3
 
@@ -29,10 +29,14 @@ def line_windows(docs: DataFrame) -> DataFrame:
 def covered_spans(windows: DataFrame) -> DataFrame:
     """Per text of a document, the merged line spans of all windows that occurred before.
 
-    A window's first occurrence, by doc_id, text_id and then by line, does not count.
+    A window's first occurrence, by doc_id, text_id and then by line, does not
+    count, and a later one that overlaps it covers only the lines after it.
     """
-    first = windows.groupBy("key_1", "key_2").agg(F.min(F.struct("doc_id", "text_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first, ["key_1", "key_2"]).where(F.struct("doc_id", "text_id", "start") > F.col("first"))
+    place = F.struct("doc_id", "text_id", "start", "end")
+    first = windows.groupBy("key_1", "key_2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first, ["key_1", "key_2"]).where(place > F.col("first"))
+    same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    later = later.withColumn("start", F.when(same_text, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start")))
     order = Window.partitionBy("doc_id", "text_id").orderBy("start")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     islands = later.select("doc_id", "text_id", "start", "end", F.when(F.col("start") <= reached + 1, 0).otherwise(1).alias("new"))
@@ -55,18 +59,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed_lines")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string"))
-    spans = kept(spark, covered_spans(line_windows(texts)), "spans").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "spans")
-    lines = docs.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_text")), "left").withColumn("_lines", F.split(F.col("text").cast("string"), "\n", -1))
+    spans = kept(spark, covered_spans(line_windows(texts)), "spans")
+    marked = mark_listed(spark, docs, spans, "_listed")
+    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "spans")
+    text = F.col("text").cast("string")
+    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(text) == F.col("_text"))
+    found = marked.where("_listed").join(spans, same, "left").withColumn("_lines", F.split(text, "\n", -1))
     # The lines that stay are those between one span's end and the next one's start.
     ends = F.concat(F.array(F.lit(-1)), F.transform("spans", lambda s: s["end"]))
     starts = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.size("_lines")))
     gaps = F.arrays_zip(ends.alias("end"), starts.alias("start"))
     left = F.flatten(F.transform(gaps, lambda g: F.slice(F.col("_lines"), g["end"] + 2, g["start"] - g["end"] - 1)))
-    lines = lines.withColumn("_left", F.when(F.col("spans").isNotNull(), left).otherwise(F.col("_lines")))
-    total = F.coalesce(F.size("_lines"), F.lit(0))
-    total = F.when(F.col("text").isNull(), 0).otherwise(total)
-    return lines.select(
-        *(F.array_join("_left", "\n").alias("text") if c == "text" else docs[c] for c in docs.columns),
-        total.cast("bigint").alias("n_lines"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines") - F.size("_left")).cast("bigint").alias("n_removed_lines"),
-    )
+    found = found.withColumn("_left", F.when(F.col("spans").isNotNull(), left).otherwise(F.col("_lines")))
+    n_lines = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("bigint")
+    removed = F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).cast("bigint")
+
+    def columns(rows: DataFrame, kept_text: Column, n_removed: Column) -> DataFrame:
+        own = [kept_text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
+        return rows.select(*own, n_lines.alias("n_lines"), n_removed.alias("n_removed_lines"))
+
+    return columns(marked.where("not _listed"), text, F.lit(0).cast("bigint")).unionByName(columns(found, F.array_join("_left", "\n"), removed))

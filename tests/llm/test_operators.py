@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
-from feedyard.llm.components import components
+from feedyard.llm.components import components, mark_listed
 from feedyard.llm.decontamination import benchmark_hits
 from feedyard.llm.html_layout import page_texts, render
 from feedyard.llm.licenses import evaluate, scan_licenses
@@ -133,21 +133,34 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs):
 
 
 def test_repeated_lines_equal_brute_force(spark, odd_docs):
-    seen, expected = set(), {}
+    seen, expected = {}, {}
     for d, t in sorted(texts(odd_docs).items()):
         lines = [] if t is None else t.split("\n")
         full = [i for i, x in enumerate(lines) if re.search(r"[^ \t-\r]", x)]
         gone = set()
         for a, b, c in zip(full, full[1:], full[2:]):
             key = (lines[a], lines[b], lines[c])
-            gone |= set(range(a, c + 1)) if key in seen else set()
-            seen.add(key)
+            where, last = seen.setdefault(key, (d, c))
+            if (where, last) != (d, c):
+                gone |= set(range(max(a, last + 1) if where == d else a, c + 1))
         left = None if t is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         expected[d] = (left, len(lines), len(gone))
     found = drop_repeated_lines(spark, odd_docs)
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in found.collect()} == expected
 
 
+def test_the_first_of_overlapping_passages_stays_whole(spark):
+    docs = spark.createDataFrame([(1, "x\nx\nx\nx\nx"), (2, "x\nx\nx\ny")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(spark, docs).collect()} == {1: "x\nx\nx", 2: "y"}
+
+
+def test_marks_find_all_listed_ids_and_few_others(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"))
+    marked = mark_listed(spark, docs, docs.where("doc_id % 100 = 0 or doc_id is null"), "listed")
+    assert marked.count() == 20_000 and marked.where("listed and doc_id % 100 = 0").count() == 199
+    assert marked.where("listed and doc_id % 100 != 0").count() < 20
+
+
 def test_different_texts_of_one_id_lose_their_own_repeated_lines(spark):
     own = "\n".join("uvwxyz")
     rows = [(1, "a\nb\nc"), (2, own + "\na\nb\nc\nend"), (2, "short\ntext"), (2, "a\nb\nc\nlast")]
