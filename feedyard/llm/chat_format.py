@@ -4,8 +4,8 @@ A turn is rendered as ``<|turn|>role<|says|>text<|end|>``. Within roles and
 texts every ``<|`` gets a tilde in between, and ``<~|`` one more, so no text can
 end its turn or begin another, and reading back takes the same tilde out.
 
-Conversations are rendered and encoded whole, with the characters that each
-token covers. The spans of the texts to learn from are sorted like the tokens,
+Conversations are rendered and encoded whole, with the byte at which each token
+starts. The spans of the texts to learn from are sorted like the tokens,
 so binary search finds the tokens of each span.
 
 Turns are dealt out by ranges of (conversation, turn): a conversation of any
@@ -15,6 +15,7 @@ their own, so encoding the parts gives what encoding the whole gives.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections.abc import Iterator
@@ -22,18 +23,20 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from feedyard.llm.components import kept
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
+#: How the public vocabulary cuts a text before it merges bytes: English clitics, letters, digits, other signs, blanks.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of one conversation that are rendered and encoded at once.
 PART_CHARS = 1 << 20
 
 FORMATTED = ("conv_id bigint, part bigint, whole boolean, formatted string, token_ids array<int>, "
-             "token_starts array<int>, token_ends array<int>, loss array<boolean>")
+             "token_starts array<int>, loss array<boolean>")
 
 
 def escaped(text: str) -> str:
@@ -45,14 +48,16 @@ def unescaped(text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]], learned: frozenset[str]) -> tuple[str, list[tuple[int, int]]]:
-    """The turns (role, text) as one string, and where the texts of the learned roles stand in it."""
+    """The turns (role, text) as one string, and the bytes of it that hold the texts of the learned roles."""
     pieces, spans, at = [], [], 0
     for role, text in turns:
         head, body = f"{TURN}{escaped(role)}{SAYS}", escaped(text)
+        start = at + len(head.encode())
+        at = start + len(body.encode())
         if role in learned and body:
-            spans.append((at + len(head), at + len(head) + len(body)))
+            spans.append((start, at))
         pieces += [head, body, END]
-        at += len(head) + len(body) + len(END)
+        at += len(END)
     return "".join(pieces), spans
 
 
@@ -63,31 +68,41 @@ def read_back(formatted: str) -> list[tuple[str, str]]:
 
 
 @lru_cache(maxsize=1)
-def tokenizer(file: str) -> Tokenizer:
-    """The worker's tokenizer, with the template's marks as tokens after its own."""
-    found = Tokenizer.from_file(file)
-    found.add_special_tokens([TURN, SAYS, END])
-    return found
-
-
-def loss_mask(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens lie in a span; both are sorted, and no token crosses a span's edge."""
-    edges = np.array(spans, np.int64).reshape(-1, 2)
-    depth = np.zeros(len(starts) + 1, np.int64)
-    np.add.at(depth, np.searchsorted(ends, edges[:, 0], side="right"), 1)
-    np.add.at(depth, np.searchsorted(starts, edges[:, 1], side="left"), -1)
-    return np.cumsum(depth[:-1]) > 0
-
-
-def masked_spans(starts: np.ndarray, ends: np.ndarray, loss: np.ndarray) -> list[tuple[int, int]]:
-    """The stretches of characters that the masked tokens cover."""
+def encoder(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The worker's encoding, with the template's marks as tokens after its own, and the bytes that each token has."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    marks = {mark: max(ranks.values()) + 1 + k for k, mark in enumerate((TURN, SAYS, END))}
+    sizes = np.zeros(max(marks.values()) + 1, np.int32)
+    for token, rank in [*ranks.items(), *marks.items()]:
+        sizes[rank] = len(token)
+    return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=marks), sizes
+
+
+def encoded(text: str, spans: list[tuple[int, int]], ranks_file: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids, the byte at which each token starts, and whether it lies in one of the sorted spans; no token crosses a span's edge."""
+    encoding, sizes = encoder(ranks_file)
+    ids = encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+    starts = np.cumsum(sizes[ids], dtype=np.int32) - sizes[ids]
+    depth = np.zeros(len(ids) + 1, np.int8)
+    for side, edge in zip((1, -1), np.array(spans, np.int32).reshape(-1, 2).T):
+        np.add.at(depth, np.searchsorted(starts, edge), side)
+    return ids, starts, np.cumsum(depth[:-1]) > 0
+
+
+def masked_texts(formatted: str, starts: np.ndarray, loss: np.ndarray) -> list[str]:
+    """What stands under the mask, a text for each stretch of masked tokens, as it was before rendering."""
+    data = formatted.encode()
     edges = np.flatnonzero(np.diff(np.concatenate([[False], loss, [False]])))
-    return [(int(starts[a]), int(ends[b - 1])) for a, b in edges.reshape(-1, 2)]
+    at = np.append(starts, len(data))[edges].reshape(-1, 2)
+    return [unescaped(data[a:b].decode()) for a, b in at.tolist()]
 
 
-def format_chats(conversations: DataFrame, tokenizer_file: str, learned: tuple[str, ...] = ("assistant",)) -> DataFrame:
-    """Rendered conversations with token ids, the characters each token covers, and the loss mask.
+def format_chats(conversations: DataFrame, ranks_file: str, learned: tuple[str, ...] = ("assistant",)) -> DataFrame:
+    """Rendered conversations with token ids, the byte at which each token starts, and the loss mask.
 
+    ``ranks_file`` is a byte-level BPE vocabulary: a line for each token, its
+    bytes in base 64 and its rank.
     ``conversations`` has conv_id, turn, role and text. Turns stand by turn,
     null ones first; equal ones by role and text, repeated rows each time. A
     null role or text counts as empty. Rows with a null conv_id are left out,
@@ -119,12 +134,10 @@ def format_chats(conversations: DataFrame, tokenizer_file: str, learned: tuple[s
             yield conv, begins, False, turns  # it may go on in the next partition, as the first may have begun in the one before
 
     def encode(place: int, found: list) -> pd.DataFrame:
-        rendered = [render(turns, roles) for *_, turns in found]
-        tokens = tokenizer(tokenizer_file).encode_batch([text for text, _ in rendered], add_special_tokens=False)
         columns = []
-        for k, ((conv, begins, ends, _), (text, spans), t) in enumerate(zip(found, rendered, tokens)):
-            at = np.array(t.offsets, np.int32).reshape(-1, 2)
-            columns.append((conv, place + k, begins and ends, text, t.ids, at[:, 0], at[:, 1], loss_mask(at[:, 0], at[:, 1], spans)))
+        for k, (conv, begins, ends, turns) in enumerate(found):
+            text, spans = render(turns, roles)
+            columns.append((conv, place + k, begins and ends, text, *encoded(text, spans, ranks_file)))
         return pd.DataFrame(columns, columns=[c.split()[0] for c in FORMATTED.split(", ")])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +173,7 @@ def chat_digests(spark: SparkSession, formatted: DataFrame) -> DataFrame:
             for r in batch.itertuples():
                 turns = read_back(r.formatted)
                 said = "".join(f"{role}\n{text}\n" for role, text in turns)
-                learned = "".join(unescaped(r.formatted[a:b]) for a, b in masked_spans(r.token_starts, r.token_ends, r.loss))
+                learned = "".join(masked_texts(r.formatted, r.token_starts, r.loss))
                 own = [None, None] if not r.whole else [hashlib.sha256(x.encode()).hexdigest() for x in (said, learned)]
                 rest = (None, None) if r.whole else (said, learned)
                 found.append((r.conv_id, len(turns), own[0], len(learned), own[1], len(r.formatted), r.part, r.whole, *rest))
@@ -185,7 +198,7 @@ def chat_digests(spark: SparkSession, formatted: DataFrame) -> DataFrame:
         if digests:
             yield row()
 
-    found = kept(spark, formatted.select("conv_id", "part", "whole", "formatted", "token_starts", "token_ends", "loss").mapInPandas(read, f"{schema}, {texts}"), "chats")
+    found = kept(spark, formatted.select("conv_id", "part", "whole", "formatted", "token_starts", "loss").mapInPandas(read, f"{schema}, {texts}"), "chats")
     divided = found.where("not whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     names = [c.split()[0] for c in schema.split(", ")]
     return found.where("whole").select(*names).unionByName(divided.mapInPandas(join, schema))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from feedyard.llm.components import components, kept
+from feedyard.llm.components import components, kept, mark_listed
 from feedyard.llm.words import NOT_BLANK, gather, list_column, long_column, mix, slices, words_of
 
 #: Shingles of a block of documents that are compared in one task.
@@ -153,7 +153,7 @@ def links_between(sizes: np.ndarray, shingles: np.ndarray, seeks: np.ndarray, me
     return found
 
 
-def with_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
+def with_shingles(spark: SparkSession, docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """Each member (by doc_id) with the shingle set of its text; a repeated doc_id gives a row for each text."""
     columns = members.columns
 
@@ -164,7 +164,8 @@ def with_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
                 own = [part.column(c) for c in columns]
                 yield pa.RecordBatch.from_arrays([*own, list_column(long_column(shingles), first)], [*columns, "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(members, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = mark_listed(spark, texts, members, "listed").where("listed").join(members, "doc_id")
     schema = StructType([*members.schema, StructField("shingles", ArrayType(LongType()))])
     return texts.select(*columns, "text").mapInArrow(sets, schema)
 
@@ -202,7 +203,7 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, families: DataFrame, n
 
     yes, no = F.lit(True), F.lit(False)
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = with_shingles(docs, members, n).withColumn("block", F.explode(F.when(F.col("guide"), every_block).otherwise(F.array("block"))))
+    placed = with_shingles(spark, docs, members, n).withColumn("block", F.explode(F.when(F.col("guide"), every_block).otherwise(F.array("block"))))
     placed = placed.withColumns({"component": F.col("doc_id"), "seeks": yes, "meets": yes})
     near = kept(spark, compare(placed, ["family", "block"], percent), "near")
 
@@ -214,7 +215,7 @@ def confirmed_links(spark: SparkSession, docs: DataFrame, families: DataFrame, n
     sizes = cut.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
     rest = sizes.groupBy("family").agg(F.max_by("component", "size").alias("largest"), (F.sum("size") - F.max("size")).alias("outside"))
     rest = rest.where("outside > 0").withColumn("parts", F.ceil(F.col("outside") / BLOCK_SHINGLES).cast("int")).drop("outside")
-    cut = with_shingles(docs, cut.join(rest, "family"), n)
+    cut = with_shingles(spark, docs, cut.join(rest, "family"), n)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts").cast("int")
     seekers = cut.where("component != largest").withColumn("part", part).withColumn("block", F.explode(every_block))
     met = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -29,6 +29,8 @@ from feedyard.llm.words import gather, list_column, mix, slices, words_of
 
 _MASK = (1 << 64) - 1
 _NEVER = 1 << 60
+#: Bytes of text encoded at once: segmenting takes some hundred bytes for each.
+SLICE_BYTES = 1 << 20
 #: Segmented chunks that a worker process keeps from one slice to the next.
 CHUNKS_KEPT = 1 << 19
 #: Characters of the longest chunk that is kept. It tries at most three merges per pair of neighbours, so 64 bits tell which are skipped.
@@ -291,7 +293,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = segmenter(pieces, dropout, seed)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE_BYTES):
                 texts = part.column("text").cast(pa.large_string())
                 missing = texts.is_null()
                 for salt in count(1):  # until no two chunks share a hash, so that nothing is ever lost

@@ -110,4 +110,4 @@ def run_summaries(docs: DataFrame) -> DataFrame:
 
 def chat_summaries(spark: SparkSession, conversations: DataFrame) -> DataFrame:
     """Per conversation: checksums of its turns and of the texts under the loss mask, read back from the rendered form."""
-    return chat_digests(spark, format_chats(conversations, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    return chat_digests(spark, format_chats(conversations, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))

@@ -10,21 +10,21 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from feedyard.llm import chat_format
-from feedyard.llm.chat_format import END, SAYS, TURN, chat_digests, format_chats, masked_spans, read_back, render, tokenizer, unescaped
+from feedyard.llm.chat_format import END, SAYS, TURN, chat_digests, encoder, format_chats, masked_texts, read_back, render, unescaped
 
 texts = st.lists(st.sampled_from([TURN, SAYS, END, "<", "|", "~", "<~|", "<~~|end|>", "a", "é", "\n", "</s>"]), max_size=8).map("".join)
 
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @given(st.lists(st.tuples(texts, texts), max_size=5))
 def test_rendering_is_reversible_whatever_the_texts_hold(turns):
     formatted, spans = render(turns, frozenset(role for role, _ in turns))
     assert read_back(formatted) == turns
-    assert [unescaped(formatted[a:b]) for a, b in spans] == [text for _, text in turns if text]
+    assert [unescaped(formatted.encode()[a:b].decode()) for a, b in spans] == [text for _, text in turns if text]
 
 
 def chats():
@@ -44,11 +44,11 @@ def test_masks_and_digests(spark, vocabulary, monkeypatch, part_chars):
     by_chat = defaultdict(list)
     for conv, turn, role, text in chats():
         by_chat[conv].append((-1 if turn is None else turn, role or "", text or ""))
-    own = tokenizer(vocabulary)
+    own, _ = encoder(vocabulary)
     for r in formatted.collect():
-        learned = [unescaped(r.formatted[a:b]) for a, b in masked_spans(*map(np.array, (r.token_starts, r.token_ends, r.loss)))]
+        learned = masked_texts(r.formatted, np.array(r.token_starts), np.array(r.loss))
         assert learned == [text for role, text in read_back(r.formatted) if role == "assistant" and text]
-        assert own.decode(r.token_ids, skip_special_tokens=False) == r.formatted
+        assert own.decode(r.token_ids) == r.formatted
     found = {r.conv_id: r for r in chat_digests(spark, formatted).collect()}
     assert set(found) == set(by_chat) - {None}
     for conv, r in found.items():
