@@ -32,46 +32,49 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIV
 
 
 def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Files below ``root/folder`` (recursively) as rows, without reading their content.
+    """Every file below ``root/folder`` as a row, without reading its content.
 
-    Columns: object_key (path below root), size_bytes, last_modified. Zero-byte
-    files and names starting with ``_`` or ``.`` are not listed by Spark.
+    Columns: object_key (path below root), size_bytes, last_modified. Empty
+    files and names starting with ``_`` or ``.`` are listed, too, though
+    Spark's readers pass over them. One task lists the folder and one each of
+    its subfolders with all below; nothing passes through the driver.
     """
-    base = f"{root.rstrip('/')}/{folder_prefix(folder)}"
-    local = strip_scheme(base)
-    import os
-
-    if "://" not in base and not os.path.isdir(local):
-        return spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp")
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    return df.select(
-        key_below_root(F.col("path"), root).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-    )
-
-
-def refuse_hidden(keys: Sequence[str]) -> None:
-    """Raise if a file name begins with ``_`` or ``.``: Spark's readers would pass over it without a word."""
-    hidden = sorted(k for k in keys if k.rsplit("/", 1)[-1][:1] in ("_", "."))
-    if hidden:
-        raise ValueError(f"{len(hidden)} landing files have names that Spark does not read; rename them: {hidden[:20]}")
-
-
-def hidden_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Keys of files below ``root/folder`` whose names begin with ``_`` or ``.`` (listed by an executor)."""
     from pyarrow import fs as pafs
 
     from feedyard.operators.files import _fs
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = "object_key string, size_bytes bigint, modified_ms bigint, is_folder boolean"
+
+    def entries(filesystem, base: str, start: str, recursive: bool) -> pd.DataFrame:
+        found = filesystem.get_file_info(pafs.FileSelector(f"{base}/{start}", allow_not_found=True, recursive=recursive))
+        found = [x for x in found if not (x.base_name.startswith(".") and x.base_name.endswith(".crc"))]
+        rows = [(x.path[len(base) + 1 :], x.size or 0, (x.mtime_ns or 0) // 1_000_000, not x.is_file) for x in found]
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _fs(root)
         for b in batches:
             for start in b["folder"]:
-                found = filesystem.get_file_info(pafs.FileSelector(f"{base}/{start}", allow_not_found=True, recursive=True))
-                yield pd.DataFrame({"object_key": [x.path[len(base) + 1 :] for x in found if x.is_file and x.base_name[0] in "_." and not x.base_name.endswith(".crc")]}, dtype=object)
+                yield entries(filesystem, base, start.rstrip("/"), recursive=False)
+
+    def below(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _fs(root)
+        for b in batches:
+            yield b[~b["is_folder"]]
+            for start in b["object_key"][b["is_folder"]]:
+                found = entries(filesystem, base, start, recursive=True)
+                yield found[~found["is_folder"]]
+
+    first = spark.createDataFrame([(folder_prefix(folder),)], "folder string").coalesce(1).mapInPandas(top, schema)
+    files = first.repartition(spark.sparkContext.defaultParallelism).mapInPandas(below, schema)
+    return files.select("object_key", "size_bytes", F.timestamp_millis("modified_ms").alias("last_modified"))
 
-    return spark.createDataFrame([(folder_prefix(folder),)], "folder string").mapInPandas(run, "object_key string")
+
+def refuse_hidden(keys: Sequence[str]) -> None:
+    """Raise if a file name begins with ``_`` or ``.``: Spark's readers would pass over it without a word."""
+    hidden = sorted(k for k in keys if k.rsplit("/", 1)[-1][:1] in ("_", "."))
+    if hidden:
+        raise ValueError(f"landing files have names that Spark does not read; rename them: {hidden[:20]}")
 
 
 def header_names(line: str | None) -> list[str]:
@@ -235,21 +238,28 @@ def read_csv_by_name(
     return out
 
 
-def landing_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def landing_files(spark: SparkSession, root: str, folder: str, known: DataFrame | None = None) -> DataFrame:
     """Listing of one landing folder with each file's header line, as a snapshot.
 
     The listing is written once to the scratch folder and read back, so it
     describes the folder as it was when listed: later steps that use it
     (after a load has archived or deleted files) neither list the folder
-    again nor open files that are gone. A file that Spark's readers would pass
-    over because of its name raises an error.
+    again nor open files that are gone. Empty files are left out, and so are
+    the file versions in ``known`` (object_key, size_bytes, last_modified).
+    A file that Spark's readers would pass over because of its name raises an
+    error.
     """
     from feedyard.session import fresh_dir
 
-    refuse_hidden([r["object_key"] for r in hidden_files(spark, root, folder).collect()])
     path = fresh_dir(spark, "listing")
-    read_headers(list_files(spark, root, folder), root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    files = list_files(spark, root, folder).where("size_bytes > 0")
+    if known is not None:
+        files = files.join(known, known.columns, "left_anti")
+    read_headers(files, root).write.mode("overwrite").parquet(path)
+    found = spark.read.parquet(path)
+    hidden = found.where(F.substring_index("object_key", "/", -1).rlike(r"^[_.]"))
+    refuse_hidden([r["object_key"] for r in hidden.select("object_key").take(20)])
+    return found
 
 
 def register_csv_tables(

@@ -5,13 +5,11 @@ path, length and modification time selected, so file content is never read
 by the listing). Its checkpoint's file log is the record of which file
 belongs to which micro-batch, so a restart neither skips nor repeats files.
 
-Load: each micro-batch runs the batch loader on exactly its files (header
-layouts honoured, fields bound by name) and overwrites the target partition
-named by the batch id, then leaves a commit marker in it. A replayed batch
-whose marker is present is skipped; one that crashed before its marker
-rewrites that same partition. Either way the target holds every line exactly
-once, and streams that read the target's files never see a batch twice
-(except after a crash in the short gap between the write and the marker).
+Load: each micro-batch runs the batch loader on its files (header layouts
+honoured, fields bound by name), leaving out file versions that the record of
+finished batches holds. The rows become a partition of the target through that
+record (``feedyard.streaming.batches``), so wherever a run stops, each file
+version counts once, for readers of the target and for streams over it.
 
 Totals: a second query streams the typed rows out of the target folder and
 keeps per-key aggregates in Spark's checkpointed state store. No watermark is
@@ -33,11 +31,11 @@ from feedyard.functions.paths import folder_prefix, key_below_root
 from feedyard.operators.mapping import apply_mapping
 from feedyard.operators.sinks import create_table
 from feedyard.plans.reports import balance_from_totals
-from feedyard.session import fresh_dir, fresh_name
-from feedyard.sources.landing import hidden_files, list_files, read_csv_by_name, read_headers, refuse_hidden
+from feedyard.session import fresh_name
+from feedyard.sources.landing import landing_files, read_csv_by_name, read_headers
 from feedyard.spec import FeedSpec, Field
+from feedyard.streaming.batches import BATCH, BATCH_FILES, FILE_IDENTITY, FILE_RECORD, BatchLog
 
-BATCH = "batch_id"
 # Spark's file stream passes over files much older than the newest one unless this age allows them.
 OLDEST_FILE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -62,69 +60,34 @@ def file_arrivals(spark: SparkSession, root: str, spec: FeedSpec, max_files_per_
     )
 
 
-# Marker a micro-batch leaves in its target partition once its rows (and report) are written.
-# Names starting with an underscore are skipped by Spark's file readers.
-BATCH_COMMITTED = "_batch_committed"
-# Folder beside the partitions that records which files (key, size, time) each micro-batch loaded.
-BATCH_FILES = "_batch_files"
-FILE_IDENTITY = ["object_key", "size_bytes", "last_modified"]
-
-
-def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
-
-def _marker(location: str, epoch_id: int) -> tuple:
-    from feedyard.operators.files import _fs
-
-    filesystem, base = _fs(location)
-    return filesystem, f"{base}/{BATCH}={int(epoch_id)}/{BATCH_COMMITTED}"
-
-
-def _batch_committed(location: str, epoch_id: int) -> bool:
-    from pyarrow import fs as pafs
-
-    filesystem, path = _marker(location, epoch_id)
-    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
-
-
-def _mark_committed(location: str, epoch_id: int) -> None:
-    filesystem, path = _marker(location, epoch_id)
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as f:
-        f.write(b"")
-
-
-def _load_batch(spark: SparkSession, spec: FeedSpec, root: str, target: str, report_dir: str | None) -> Callable[[DataFrame, int], None]:
-    location = table_location(spark, target)
+def load_batch(spark: SparkSession, spec: FeedSpec, root: str, target: str) -> Callable[[DataFrame, int], None]:
+    """The loader of one micro-batch of files; a repeated batch and repeated file versions add nothing."""
+    log = BatchLog(spark, target)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if _batch_committed(location, epoch_id):
-            # A replay of a batch whose rows are in place: rewriting them would
-            # give the partition new files, which streams reading the target
-            # would take as new rows.
+        epoch_id = int(epoch_id)
+        if log.finished(epoch_id):
+            log.complete(epoch_id)
             return
-        files = read_headers(batch.select("object_key"), root).where(F.col("first_line").isNotNull())
-        load_time = dt.datetime.now(dt.timezone.utc)
+        attempt = log.attempt(epoch_id)
+        new = batch.join(log.loaded_files(), FILE_IDENTITY, "left_anti")
+        headers = new if "first_line" in new.columns else read_headers(new, root)
+        headers.select(*FILE_IDENTITY, "first_line").write.parquet(f"{log.location}/{attempt}/headers")
+        files = spark.read.parquet(f"{log.location}/{attempt}/headers").where("first_line is not null")
         raw = read_csv_by_name(spark, root, files, spec.source_fields, spec.file_column, spec.multiline, spec.csv_options, spec.probe_line_breaks)
+        load_time = dt.datetime.now(dt.timezone.utc)
         typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
-        view = fresh_name("batch")
-        typed.createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH} = {int(epoch_id)}) SELECT {', '.join('`' + c + '`' for c in spec.columns)} FROM {view}")
-        spark.catalog.dropTempView(view)
-        if report_dir:
-            per = spark.table(target).where(F.col(BATCH) == int(epoch_id)).groupBy(F.col(spec.file_column).alias("object_key")).agg(F.count(F.lit(1)).alias("rows_read"))
-            report = files.select("object_key").join(per, "object_key", "left").select("object_key", F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"))
-            report.write.mode("overwrite").parquet(f"{report_dir}/{BATCH}={int(epoch_id)}")
-        batch.select(*FILE_IDENTITY).write.mode("overwrite").parquet(f"{location}/{BATCH_FILES}/{BATCH}={int(epoch_id)}")
-        _mark_committed(location, epoch_id)
+        typed.write.parquet(f"{log.location}/{attempt}/rows")
+        rows = spark.read.schema(spec.ddl()).parquet(f"{log.location}/{attempt}/rows")
+        counts = rows.groupBy(F.col(spec.file_column).alias("object_key")).agg(F.count("*").alias("rows_read"))
+        record = files.join(counts, "object_key", "left").select(*FILE_IDENTITY, F.coalesce("rows_read", F.lit(0)).alias("rows_read"))
+        record.write.parquet(f"{log.location}/{attempt}/files")
+        log.commit(epoch_id, attempt)
 
     return handle
 
 
-def load_missed_files(spark: SparkSession, spec: FeedSpec, root: str, target: str, report_dir: str | None = None) -> int:
+def load_missed_files(spark: SparkSession, spec: FeedSpec, root: str, target: str) -> int:
     """Load landing files that no micro-batch has loaded as they are now; returns how many.
 
     Spark's file stream knows files by path, so a file sent again under its
@@ -132,30 +95,18 @@ def load_missed_files(spark: SparkSession, spec: FeedSpec, root: str, target: st
     the batches and loads the rest as a batch of its own, with a negative
     batch id. A file whose name Spark does not read raises an error.
     """
-    from feedyard.operators.files import _exists, _fs
-
-    refuse_hidden([r["object_key"] for r in hidden_files(spark, root, spec.landing).collect()])
-    location = table_location(spark, target)
-    missed, last = list_files(spark, root, spec.landing), 0
-    filesystem, base = _fs(location)
-    if _exists(filesystem, f"{base}/{BATCH_FILES}"):
-        loaded = spark.read.parquet(f"{location}/{BATCH_FILES}")
-        missed = missed.join(loaded, FILE_IDENTITY, "left_anti")
-        last = min(0, loaded.agg(F.min(BATCH)).first()[0] or 0)
-    # Written first: the load adds to the record that this list comes from.
-    path = fresh_dir(spark, "missed-files")
-    missed.write.mode("overwrite").parquet(path)
-    missed = spark.read.parquet(path)
+    log = BatchLog(spark, target)
+    missed = landing_files(spark, root, spec.landing, known=log.loaded_files().select(*FILE_IDENTITY))
     if found := missed.count():
-        _load_batch(spark, spec, root, target, report_dir)(missed, last - 1)
+        load_batch(spark, spec, root, target)(missed, log.next_extra_batch())
     return found
 
 
-def run_feed_stream(spark: SparkSession, spec: FeedSpec, root: str, target: str, checkpoint: str, report_dir: str | None = None) -> None:
+def run_feed_stream(spark: SparkSession, spec: FeedSpec, root: str, target: str, checkpoint: str) -> None:
     """Load all that has arrived, files sent again under an old name included, and stop."""
-    query = start_feed_stream(spark, spec, root, target, checkpoint, report_dir)
+    query = start_feed_stream(spark, spec, root, target, checkpoint)
     query.awaitTermination()
-    load_missed_files(spark, spec, root, target, report_dir)
+    load_missed_files(spark, spec, root, target)
 
 
 def start_feed_stream(
@@ -164,18 +115,18 @@ def start_feed_stream(
     root: str,
     target: str,
     checkpoint: str,
-    report_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start loading every file that arrives in the feed's landing folder; runs until no file is left.
 
     Uses ``availableNow``: each start processes what has arrived since the
-    checkpoint and stops. ``report_dir`` receives per-file line counts of
-    each batch (header-only files with 0).
+    checkpoint and stops. Batches that a stopped run left half in place are
+    completed first.
     """
+    BatchLog(spark, target).complete_all()
     arrivals = file_arrivals(spark, root, spec, max_files_per_trigger)
     return (
-        arrivals.writeStream.foreachBatch(_load_batch(spark, spec, root, target, report_dir))
+        arrivals.writeStream.foreachBatch(load_batch(spark, spec, root, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -187,6 +138,11 @@ def stream_rows(spark: SparkSession, table_location: str, schema: str) -> DataFr
     return spark.readStream.schema(schema).option("basePath", table_location).parquet(table_location)
 
 
+def stream_file_records(spark: SparkSession, table_location: str) -> DataFrame:
+    """Stream which landing files each finished batch holds, with their data lines (0 for a file with only a header)."""
+    return stream_rows(spark, f"{table_location}/{BATCH_FILES}", f"{FILE_RECORD}, {BATCH} bigint")
+
+
 def start_running_totals(
     spark: SparkSession,
     rows: DataFrame,
@@ -317,6 +273,6 @@ def journal_balance_from_state(state: DataFrame) -> DataFrame:
     return balance_from_totals(state)
 
 
-def file_counts_state(reports: DataFrame) -> tuple[DataFrame, list[str], list]:
-    """State for per-file line counts, summed over the per-batch reports."""
-    return reports, ["object_key"], [F.sum("rows_read").cast("bigint").alias("rows_read")]
+def file_counts_state(records: DataFrame) -> tuple[DataFrame, list[str], list]:
+    """State for per-file line counts, summed over the file records of the batches."""
+    return records, ["object_key"], [F.sum("rows_read").cast("bigint").alias("rows_read")]

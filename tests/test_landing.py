@@ -49,7 +49,7 @@ def test_listing_and_headers(spark, bucket):
     files = {r["object_key"]: r["first_line"] for r in landing_files(spark, bucket, "in/checks/").collect()}
     assert "in/checks_old/x.csv" not in files and "in/checks/empty.csv" not in files
     assert files["in/checks/sub/11.csv"].startswith("﻿payee")
-    assert set(r[0] for r in list_files(spark, bucket, "in/checks/").collect()) == set(files)
+    assert set(r[0] for r in list_files(spark, bucket, "in/checks/").collect()) == {*files, "in/checks/empty.csv"}
 
 
 def test_scan_binds_by_header_name(spark, bucket):

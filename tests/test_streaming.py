@@ -5,12 +5,14 @@ The files are made up for the test.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedyard.session import fresh_dir
-from feedyard.sources.landing import list_files
+from feedyard.sources.landing import landing_files
 from feedyard.spec import FeedSpec, Field
 from feedyard.streaming import ingest
+from feedyard.streaming.batches import BatchLog
 
 FIELDS = (
     Field(1, None, "load_file", "string"), Field(2, None, "load_datetime", "timestamp"),
@@ -56,23 +58,84 @@ def test_waves_restarts_and_running_totals(spark, workdir):
     assert loaded.where(F.col("jrnl_key") == 2).first()["lgr_dr_amt"] is not None
 
 
-def test_replayed_batch_leaves_its_partition_alone(spark, workdir):
+def _stream(spark, root):
     spec = FeedSpec(name="subledger", fields=FIELDS, landing="gl/sub/", cleanup="delete")
-    root = workdir
-    _write(root, "gl/sub/a.csv", "journalkey,debitamount,creditamount\n1,5.00,\n1,,5.00\n")
-    target_dir = fresh_dir(spark, "stream-target")
-    target = ingest.create_stream_target(spark, spec, target_dir)
-    handle = ingest._load_batch(spark, spec, root, target, None)
-    batch = list_files(spark, root, "gl/sub/")
+    location = fresh_dir(spark, "stream-target")
+    return spec, location, ingest.create_stream_target(spark, spec, location)
+
+
+def _take_in(spark, spec, location, folders):
+    """Bring the running totals up to date with the target."""
+    rows = ingest.stream_rows(spark, location, spec.ddl() + ", batch_id bigint")
+    ingest.start_running_totals(spark, *ingest.journal_balance_state(rows), *folders).awaitTermination()
+
+
+def _totals(spark, spec, location, folders):
+    """Lines per journal that the running totals hold after taking in what is new."""
+    _take_in(spark, spec, location, folders)
+    return {r["jrnl_key"]: r["lines"] for r in ingest.current_totals(spark, folders[0], ["jrnl_key"]).collect()}
+
+
+def test_each_file_version_is_loaded_by_one_batch(spark, workdir):
+    _write(workdir, "gl/sub/a.csv", "journalkey,debitamount,creditamount\n1,5.00,\n1,,5.00\n")
+    spec, location, target = _stream(spark, workdir)
+    handle, batch = ingest.load_batch(spark, spec, workdir, target), landing_files(spark, workdir, "gl/sub/")
     handle(batch, 0)
-    part = os.path.join(ingest.table_location(spark, target).replace("file:", ""), "batch_id=0")
-    files_before = sorted(os.listdir(part))
-    assert ingest.BATCH_COMMITTED in files_before
     handle(batch, 0)  # the same micro-batch again, as after a restart
-    assert sorted(os.listdir(part)) == files_before
+    handle(batch, 1)  # the same file in a later batch
     assert spark.table(target).count() == 2
-    handle(batch, 1)  # a later batch with the same file is a new batch
-    assert spark.table(target).count() == 4
+    record = BatchLog(spark, target).loaded_files().collect()
+    assert [(r["object_key"], r["rows_read"], r["batch_id"]) for r in record] == [("gl/sub/a.csv", 2, 0)]
+
+
+def test_a_file_that_arrives_while_a_run_ends_is_loaded_once(spark, workdir):
+    _write(workdir, "gl/sub/a.csv", "journalkey\n1\n")
+    spec, location, target = _stream(spark, workdir)
+    checkpoint = fresh_dir(spark, "ck")
+    ingest.start_feed_stream(spark, spec, workdir, target, checkpoint).awaitTermination()
+    _write(workdir, "gl/sub/late.csv", "journalkey\n2\n")
+    assert ingest.load_missed_files(spark, spec, workdir, target) == 1
+    ingest.run_feed_stream(spark, spec, workdir, target, checkpoint)  # its first batch holds late.csv again
+    assert sorted(r["jrnl_key"] for r in spark.table(target).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("stop", ["entry", "move", "done"])
+def test_a_run_that_stops_anywhere_changes_no_total(spark, workdir, monkeypatch, stop):
+    """The stop comes before the batch's entry, between two of its moves, or before the entry is closed."""
+    _write(workdir, "gl/sub/a.csv", "journalkey\n" + "1\n" * 5)
+    _write(workdir, "gl/sub/b.csv", "debitamount,journalkey\n1,2\n")
+    spec, location, target = _stream(spark, workdir)
+    folders, checkpoint = (fresh_dir(spark, "totals"), fresh_dir(spark, "totals-ck")), fresh_dir(spark, "ck")
+    real = BatchLog.complete
+
+    class Stopping:
+        def __init__(self, files):
+            self.files, self.moved = files, 0
+
+        def __getattr__(self, name):
+            return getattr(self.files, name)
+
+        def move(self, source, goal):
+            if (stop == "done" and "/done/" in goal) or (stop == "move" and "/batch_id=" in goal and self.moved):
+                raise OSError("stopped")
+            self.moved += "/batch_id=" in goal
+            self.files.move(source, goal)
+
+    def stopping(log, batch, *attempt):
+        if attempt:
+            raise OSError("stopped")
+        log.files = Stopping(log.files)
+        real(log, batch)
+
+    monkeypatch.setattr(BatchLog, "commit" if stop == "entry" else "complete", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.run_feed_stream(spark, spec, workdir, target, checkpoint)
+    monkeypatch.undo()
+    _take_in(spark, spec, location, folders)  # readers may look at any time
+    for _ in range(2):
+        ingest.run_feed_stream(spark, spec, workdir, target, checkpoint)
+        assert _totals(spark, spec, location, folders) == {1: 5, 2: 1}
+        assert spark.table(target).count() == 6
 
 
 def test_totals_snapshot_reads_only_later_batches(spark):
