@@ -1,14 +1,15 @@
-"""Sinks: append to catalog tables by column name, and staged appends to a JDBC warehouse table."""
+"""Sinks: catalog tables and appends to them by column name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def create_table(spark: SparkSession, name: str, ddl: str, location: str, fmt: str = "parquet", partitioned_by: list[str] | None = None) -> str:
+def create_table(spark: SparkSession, name: str, ddl: str, location: str, fmt: str = "parquet", partitioned_by: list[str] | None = None, options: dict | None = None) -> str:
     """Create an empty catalog table with the given schema at ``location``; returns its name."""
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt}{part} LOCATION '{location}'")
+    more = f" OPTIONS ({', '.join(f'{k} {v!r}' for k, v in options.items())})" if options else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt}{more}{part} LOCATION '{location}'")
     return name
 
 
@@ -23,34 +24,3 @@ def append_by_name(spark: SparkSession, df: DataFrame, table: str) -> None:
     if unknown:
         raise ValueError(f"columns not in {table}: {unknown}")
     spark.sql(f"INSERT INTO {table} BY NAME SELECT * FROM {{df}}", df=df)
-
-
-def append_jdbc(df: DataFrame, url: str, table: str, stage_dir: str, properties: dict | None = None) -> DataFrame:
-    """Append to a warehouse table through a staging folder, as a bulk loader does.
-
-    Rows are first written to ``stage_dir`` as Parquet (a failed stage leaves
-    the database untouched), then the staged copy is appended over JDBC in
-    batched inserts, one connection per partition. Columns bind by name: the
-    staged columns are reordered to the table's when it exists. Returns the
-    staged rows.
-    """
-    df.write.mode("overwrite").parquet(stage_dir)
-    return append_staged(df.sparkSession.read.parquet(stage_dir), url, table, properties)
-
-
-def append_staged(staged: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Append rows that are staged already; see ``append_jdbc``."""
-    spark = staged.sparkSession
-    props = dict(properties or {})
-    try:
-        existing = spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) q", properties=props).columns
-    except Exception:
-        existing = None
-    if existing:
-        by_upper = {c.upper(): c for c in staged.columns}
-        unknown = [c for c in staged.columns if c.upper() not in {e.upper() for e in existing}]
-        if unknown:
-            raise ValueError(f"columns not in {table}: {unknown}")
-        staged = staged.select(*[by_upper[e.upper()] if e.upper() in by_upper else None for e in existing if e.upper() in by_upper])
-    staged.write.mode("append").option("batchsize", 10000).jdbc(url, table, properties=props)
-    return staged

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from feedyard.functions.casts import cast_failed
 from feedyard.operators import files as fileops
 from feedyard.operators.sinks import append_by_name
+from feedyard.operators.warehouse import append_whole, read_whole
 from feedyard.plans.load import (
     create_ledger,
     create_target,
     feed_files,
     incremental_load,
     load_feed,
+    now_utc,
     run_cleanup,
     this_load,
+    typed_rows,
 )
 from feedyard.session import fresh_dir, fresh_name
 from feedyard.sources.landing import read_csv_by_name, register_csv_tables, text_fields
@@ -292,24 +295,61 @@ def table_append(spark: SparkSession, root: str, listing: DataFrame, feed_fields
     return spark.table(target)
 
 
-def stage_and_append_jdbc(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, url: str, table: str, times: int = 2, feed: str = "payments") -> DataFrame:
-    """Load a feed into a JDBC table through a staging folder (``times`` appends of the same load), then archive.
+def stage_and_append(spark: SparkSession, spec: FeedSpec, root: str, listing: DataFrame, url: str, table: str, times: int = 1) -> DataFrame:
+    """Append a feed's landing files to a warehouse table through a staging folder, then clean up; returns the staged rows.
 
-    The typed rows are staged once as Parquet; each append reads the staged
-    copy. The landing files that gave rows are archived only after every
-    append succeeded: a failed append raises and leaves them in landing.
+    The typed rows are staged once as Parquet and each of the ``times``
+    appends reads that copy. A failed append raises: it leaves the table's
+    earlier rows alone and all landing files in place.
     """
-    from feedyard.operators.sinks import append_jdbc, append_staged
-    from feedyard.plans.load import now_utc, typed_rows
+    folder = fresh_dir(spark, f"{spec.name}-stage")
+    typed_rows(spark, spec, root, feed_files(listing, spec), now_utc()).write.mode("overwrite").parquet(folder)
+    staged = spark.read.parquet(folder)
+    for _ in range(times):
+        append_whole(staged, url, table)
+    if spec.cleanup != "keep":
+        run_cleanup(spark, spec, root, staged.select(F.col(spec.file_column).alias("object_key")).distinct())
+    return staged
 
-    spec = feed_spec(feed_fields, feed)
-    rows = typed_rows(spark, spec, root, feed_files(listing, spec), now_utc())
-    staged = append_jdbc(rows, url, table, fresh_dir(spark, "jdbc-stage"))
-    for _ in range(times - 1):
-        append_staged(staged, url, table)
-    loaded = staged.select(F.col(spec.file_column).alias("object_key")).distinct()
-    run_cleanup(spark, spec, root, loaded)
-    return spark.read.jdbc(url, table)
+
+def stage_and_append_jdbc(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, url: str, table: str, times: int = 2, feed: str = "payments") -> DataFrame:
+    """Load a feed into a warehouse table, ``times`` appends of the same load, and return the table."""
+    staged = stage_and_append(spark, feed_spec(feed_fields, feed), root, listing, url, table, times)
+    return read_whole(staged, url, table)
+
+
+def warehouse_totals(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Control totals per source file of a typed feed: rows, non-null values beside the load stamps, and the sum of all amounts."""
+    names = {c.upper(): c for c in rows.columns}
+    own = {f.target: F.col(f"`{names[f.target.upper()]}`") for f in spec.fields}
+    values = sum((own[f.target].isNotNull().cast("bigint") for f in spec.mapped), F.lit(0).cast("bigint"))
+    amounts = [F.coalesce(own[f.target].cast("decimal(38,6)"), F.lit(0)) for f in spec.fields if f.type.lower().startswith("decimal")]
+    total = sum((F.sum(a) for a in amounts), F.lit(0)).cast("decimal(38,6)")
+    return rows.groupBy(own[spec.file_column].alias("load_file")).agg(
+        F.count("*").alias("rows_found"), F.sum(values).alias("values_found"), total.alias("amount_total"),
+    ).select(F.lit(spec.name).alias("feed"), "load_file", "rows_found", "values_found", "amount_total")
+
+
+def warehouse_append_all_feeds(spark: SparkSession, root: str, listing: DataFrame, feed_fields: DataFrame, url: str, tables: dict[str, str]) -> DataFrame:
+    """Append every feed to its warehouse table and return control totals per file from what the tables then hold.
+
+    A feed that fails keeps its landing files and its table's earlier rows; the
+    others are loaded all the same, and the failures are raised together
+    afterwards.
+    """
+    totals, failed = None, []
+    for feed, spec in all_specs(feed_fields).items():
+        try:
+            staged = stage_and_append(spark, spec, root, listing, url, tables[feed])
+        except Exception as error:
+            log.exception("appending the %s feed failed", feed)
+            failed.append(error)
+            continue
+        found = warehouse_totals(read_whole(staged, url, tables[feed]), spec)
+        totals = found if totals is None else totals.unionByName(found)
+    if failed:
+        raise ExceptionGroup("feeds that were not appended", failed)
+    return totals
 
 
 def register_landing_view(spark: SparkSession, root: str, listing: DataFrame, spec: FeedSpec, name: str | None = None) -> str:

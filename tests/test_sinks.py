@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedyard.operators.sinks import append_by_name, create_table
+from feedyard.operators.warehouse import append_whole, read_whole
 from feedyard.plans.jobs import stage_and_append_jdbc
 from feedyard.session import fresh_dir
 from feedyard.sources.landing import landing_files
@@ -66,6 +67,22 @@ def test_jdbc_appends_then_archives(spark):
     assert os.path.exists(os.path.join(root, "inbound/processed/payments/p1.csv"))
 
 
+def test_an_append_that_fails_midway_leaves_no_row_and_no_side_table(spark):
+    url = f"jdbc:derby:memory:part_{uuid.uuid4().hex[:8]};create=true"
+    good = spark.range(1, 5).selectExpr("nullif(id, 0) as id", "cast(id as string) as name")
+    assert append_whole(good, url, "T") == 4 and append_whole(good.select("name"), url, "T") == 4
+    breaks = spark.range(0, 40, 1, 4).selectExpr("if(id = 39, raise_error('bad row'), id) as id", "'x' as name")
+    with pytest.raises(Exception, match="bad row"):
+        append_whole(breaks, url, "T")
+    with pytest.raises(Exception, match="extra"):
+        append_whole(good.withColumn("extra", F.lit(1)), url, "T")
+    found = read_whole(good, url, "T", partitions=3)
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([*((i, str(i)) for i in range(1, 5)), *((None, str(i)) for i in range(1, 5))], key=repr)
+    names = spark.read.jdbc(url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").collect()
+    assert [r["TABLENAME"] for r in names] == ["T"]
+
+
 def test_failing_feed_leaves_other_feeds_and_its_files(spark):
     from feedyard.plans.jobs import load_all_feeds
 
