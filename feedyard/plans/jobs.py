@@ -106,7 +106,7 @@ def load_report(spark: SparkSession, root: str, listing: DataFrame, feed_fields:
     run = load_feed(spark, spec, root, listing)
     audited = spark.read.parquet(audit_path)
     moved = run.cleanup.select("object_key", F.col("status")) if run.cleanup is not None else None
-    out = audited.join(run.per_file, "object_key", "left")
+    out = audited.join(run.per_file.drop("rows_read"), "object_key", "left")
     if moved is not None:
         out = out.join(moved, "object_key", "left")
     else:

@@ -1,10 +1,9 @@
 """Feed loads: landing CSV to typed table, then archive or delete what was loaded.
 
-One load is one CSV scan (grouped by header layout), one projection that
-stamps lineage and casts by the spec, and one ``INSERT ... BY NAME`` into the
-target table. Read and written counts are observed during that write; the
-per-file counts come from the target's file column (a two-column Parquet
-read whose load-time filter lets row-group statistics skip earlier loads).
+One load is one CSV scan, one projection that stamps lineage and casts by the
+spec, and one ``INSERT ... BY NAME`` into the target table. Read and written
+counts are observed during that write; the per-file counts come from two
+columns of the files that the write added to the target.
 Cleanup runs only after the write succeeded and only on files that
 gave rows. The incremental load adds a ledger: files whose identity (feed,
 key, size, modification time) is recorded are skipped, new ones are loaded
@@ -17,17 +16,18 @@ executor tasks.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedyard.operators import files as fileops
 from feedyard.operators.mapping import apply_mapping, match_schema, only_files
 from feedyard.operators.sinks import append_by_name, create_table
 from feedyard.session import fresh_dir, fresh_name
 from feedyard.sources.landing import read_csv_by_name
-from feedyard.spec import FeedSpec
+from feedyard.spec import FeedSpec, Field
 
 # Requested keys that one observation counts during the write; longer requests use several.
 KEYS_PER_OBSERVATION = 200
@@ -42,7 +42,7 @@ class LoadRun:
     feed: str
     target: str
     load_time: dt.datetime
-    per_file: DataFrame  # object_key, rows_written
+    per_file: DataFrame  # object_key, rows_read, rows_written of every file asked for
     cleanup: DataFrame | None  # object_key, archive_key, status, same_bytes
     metrics: dict = field(default_factory=dict)
 
@@ -77,16 +77,27 @@ def _save(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: How much earlier than the load a file store's clock may date the files that a load writes.
+CLOCK_MARGIN = dt.timedelta(hours=1)
+
+
 def rows_per_file(spark: SparkSession, spec: FeedSpec, target: str, load_time: dt.datetime) -> DataFrame:
-    """Rows this load wrote, per source file (reads two columns of the target)."""
+    """Rows this load wrote, per source file, from two columns of the target's newest files; older ones are not opened."""
     t = spark.table(target)
+    new = F.col("_metadata.file_modification_time") >= F.lit(load_time - CLOCK_MARGIN).cast("timestamp")
     return (
-        t.where(F.col(spec.time_column) == F.lit(load_time).cast("timestamp"))
+        t.where(new & (F.col(spec.time_column) == F.lit(load_time).cast("timestamp")))
         .groupBy(F.col(spec.file_column).alias("object_key"))
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )
 
 
+def target_fields(spec: FeedSpec, schema: StructType) -> list[Field]:
+    """The spec's fields with the numbers and dates that the target declares, so that text is cast, and rounded, once."""
+    declared = {f.name: f.dataType.simpleString() for f in schema.fields if f.dataType.typeName() in ("decimal", "long", "date")}
+    return [replace(f, type=declared.get(f.target, f.type)) if f.source is not None else f for f in spec.fields]
+
+
 def run_cleanup(spark: SparkSession, spec: FeedSpec, root: str, files: DataFrame, checksums: bool = False) -> DataFrame:
     """Archive or delete ``files`` (object_key) under the feed's policy; returns one outcome row per file."""
     plan = fileops.cleanup_plan(files.select("object_key").distinct(), spec)
@@ -109,7 +120,9 @@ def load_feed(
     ``listing`` describes the bucket (object_key, size_bytes, last_modified,
     first_line). ``only`` keeps the lines of the requested keys (exact match)
     while the whole folder is read; ``files`` narrows the scan to given files.
-    Columns take the types that an existing target declares.
+    Columns take the types that an existing target declares. The run reports
+    lines read and rows written for every file asked for, 0 for one with only
+    a header; a load keeps every line, so the two are equal.
     """
     load_time = load_time or now_utc()
     target = target or create_target(spark, spec)
@@ -125,14 +138,19 @@ def load_feed(
     if only is not None:
         raw = only_files(raw, only, file_col=spec.file_column)
     written = Observation(f"written_{spec.name}")
-    typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), spec.fields)
+    typed = apply_mapping(raw.withColumn(spec.time_column, F.lit(load_time).cast("timestamp")), target_fields(spec, spark.table(target).schema))
     typed = match_schema(typed, spark.table(target).schema)
     append_by_name(spark, typed.observe(written, F.count(F.lit(1)).alias("rows")), target)
     got = obs.get
     out = {"rows_read": got.get("rows_read", 0), "rows_written": written.get.get("rows", 0)}
     if only is not None:
         out["kept"] = {k: o.get.get(f"kept_{i}", 0) for keys, o in counted for i, k in enumerate(keys)}
-    per_file = _save(rows_per_file(spark, spec, target, load_time), spark, f"{spec.name}-written")
+    asked = scan.select("object_key").distinct()
+    if only is not None:
+        asked = asked.where(F.col("object_key").isin(only))
+    rows = F.coalesce("rows_written", F.lit(0)).cast("bigint")
+    per_file = asked.join(rows_per_file(spark, spec, target, load_time), "object_key", "left").select("object_key", rows.alias("rows_read"), rows.alias("rows_written"))
+    per_file = _save(per_file, spark, f"{spec.name}-written")
     done = None
     if cleanup and spec.cleanup != "keep":
         done = run_cleanup(spark, spec, root, per_file.where(F.col("rows_written") > 0))

@@ -80,6 +80,8 @@ def test_load_writes_typed_rows_then_archives_only_loaded_files(spark, bucket):
     rows = spark.table(run.target).collect()
     assert len(rows) == 5 and {r["load_datetime"] for r in rows} == {t0.replace(tzinfo=None)}
     assert run.metrics == {"rows_read": 5, "rows_written": 5}
+    counts = {r["object_key"]: (r["rows_read"], r["rows_written"]) for r in run.per_file.collect()}
+    assert counts == {"in/checks/a+b c.csv": (2, 2), "in/checks/sub/11.csv": (1, 1), "in/checks/1.csv": (2, 2), "in/checks/header_only.csv": (0, 0)}
     bad = [r for r in rows if r["acct"] == "0002"][0]
     assert bad["chk_amt"] is None
     status = {r["object_key"]: r["status"] for r in run.cleanup.collect()}
@@ -88,10 +90,17 @@ def test_load_writes_typed_rows_then_archives_only_loaded_files(spark, bucket):
     assert os.path.exists(os.path.join(bucket, "in/done/checks/sub/11.csv"))
     assert os.path.exists(os.path.join(bucket, "in/checks/header_only.csv"))
     assert os.path.exists(os.path.join(bucket, "in/checks_old/x.csv"))
-    again = execute_cleanup(cleanup_plan(run.per_file.select("object_key"), spec), bucket).collect()
+    again = execute_cleanup(cleanup_plan(run.per_file.where("rows_written > 0").select("object_key"), spec), bucket).collect()
     assert {r["status"] for r in again} == {"already_archived"}
 
 
+def test_amounts_are_rounded_once_to_the_scale_of_the_target(spark, workdir):
+    _write(workdir, "in/checks/a.csv", "account,check_amount\n1,0.049\n")
+    target = create_target(spark, _spec().with_fields([f if f.target != "chk_amt" else Field(4, "check_amount", "chk_amt", "decimal(18,1)") for f in CHECK_FIELDS]))
+    load_feed(spark, _spec(), workdir, landing_files(spark, workdir, "in/checks/"), target=target)
+    assert str(spark.table(target).first()["chk_amt"]) == "0.0"
+
+
 def test_requested_file_is_exact(spark, bucket):
     spec = _spec()
     listing = landing_files(spark, bucket, "in/checks/")
