@@ -1,33 +1,37 @@
 """Reading landing files: listing, header discovery and CSV scans bound by header name.
 
 Spark's CSV reader binds columns by position, yet files of one feed arrive
-with their fields in different orders. A scan therefore groups files by
-their header line and reads each group with a schema in that group's own
-order, then selects fields by name and unions the groups. Headers are read
-on executors (first line of each file only), so discovering the layouts
-costs one small ranged read per file, not a scan.
+with their fields in different orders. A scan therefore reads all files with
+numbered columns and joins each line to its file's field positions, which come
+from the file's header. Headers are read on executors (first line of each file
+only); the driver sees the distinct headers, not the files.
 
 A listing is written once and read back, so it stays a snapshot of the
-folder. Feeds whose quoted values may span lines are probed with a
-splittable text pass, and only files that hold such a value are parsed
-whole. A folder can also be registered in the catalog as one CSV table per
-header layout, read by name through one view.
+folder. Feeds whose quoted values may span lines are probed with a splittable
+text pass, and files that hold such a value are read record by record
+(``feedyard.sources.records``). A folder can also be registered in the catalog
+and read by field name through one view.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import os
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.paths import decoded_file_uri, folder_prefix, key_below_root, strip_scheme
+from feedyard.functions.paths import decoded_file_uri, folder_prefix, key_below_root
+from feedyard.session import fresh_dir
+from feedyard.sources.records import csv_records
 
 BOM = "﻿"
+#: Up to so many files are named to Spark one by one, so that it opens no other; beyond that it scans their common folder.
+FILES_NAMED = 500
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "encoding": "UTF-8"}
 
 
@@ -152,23 +156,56 @@ def text_fields(spec_fields: Sequence[str], header_lines: Sequence[str | None])
     return out
 
 
-def files_with_broken_lines(spark: SparkSession, root: str, keys: Sequence[str]) -> set[str]:
-    """Keys of files in which a quoted value spans a line break.
+def _file_key(root: str) -> Column:
+    """Object key of the file that a scanned line comes from."""
+    return key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
+
+
+def _sources(root: str, files: DataFrame) -> tuple[list[str], bool]:
+    """Paths to scan for ``files``, and whether they lead to these files alone."""
+    named = [r[0] for r in files.select("object_key").limit(FILES_NAMED + 1).collect()]
+    if len(named) <= FILES_NAMED:
+        refuse_hidden(named)
+        return [_escape_glob(f"{root.rstrip('/')}/{k}") for k in named], True
+    refuse_hidden([r[0] for r in files.where(F.substring_index("object_key", "/", -1).rlike(r"^[_.]")).select("object_key").take(20)])
+    ends = files.agg(F.min("object_key"), F.max("object_key")).first()
+    return [_escape_glob(f"{root.rstrip('/')}/{os.path.commonprefix(list(ends)).rpartition('/')[0]}")], False
+
+
+def files_with_broken_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Keys of the files in which a quoted value spans a line break.
 
     In CSV with doubled quotes every complete record holds an even number of
     quote characters, so a line with an odd count means the record goes on
-    past the line break. The test reads the files as plain text, which
-    splits into byte ranges like any text file, so one huge file is spread
-    over many tasks; only the keys that need whole-file parsing come back.
+    past the line break; a carriage return within a line is one, too. The test
+    reads the files as plain text, which splits into byte ranges like any text
+    file, so one huge file is spread over many tasks.
     """
-    if not keys:
-        return set()
-    paths = [_escape_glob(f"{root.rstrip('/')}/{k}") for k in keys]
-    text = spark.read.text(paths)
+    paths, _ = _sources(root, files)
+    if not paths:
+        return spark.createDataFrame([], "object_key string")
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
     quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
-    key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
-    odd = text.where(quotes % 2 == 1).select(key.alias("k")).distinct()
-    return {r["k"] for r in odd.collect()}
+    within = F.instr(F.rtrim(F.col("value"), F.lit("\r")), "\r") > 0
+    return text.where((quotes % 2 == 1) | within).select(_file_key(root).alias("object_key")).distinct()
+
+
+def bind_fields(lines: DataFrame, files: DataFrame, headers: Sequence[str], fields: Sequence[str], file_column: str, whole: bool) -> DataFrame:
+    """Fields by name from lines with ``object_key`` and numbered columns.
+
+    ``files`` gives each file's header, ``headers`` are the distinct ones.
+    Lines of other files are dropped unless ``whole`` says that there are none.
+    """
+    places = [[names.index(f) if f in names else None for f in fields] for names in map(header_names, headers)]
+    if whole and len(headers) == 1:
+        values = [F.lit(None).cast("string") if i is None else F.col(f"c{i}") for i in places[0]]
+    else:
+        spark = lines.sparkSession
+        known = files.join(spark.createDataFrame(list(zip(headers, places)), "first_line string, places array<int>"), "first_line")
+        lines = lines.join(known.select("object_key", "places"), "object_key")
+        columns = F.array(*(c for c in lines.columns if c not in ("object_key", "places")))
+        values = [F.get(columns, F.get("places", F.lit(i))) for i in range(len(fields))]
+    return lines.select(F.col("object_key").alias(file_column), *(v.alias(f) for f, v in zip(fields, values)))
 
 
 def read_csv_by_name(
@@ -180,6 +217,7 @@ def read_csv_by_name(
     multiline: bool = False,
     options: dict | None = None,
     probe_line_breaks: bool = True,
+    table: str | None = None,
 ) -> DataFrame:
     """Scan headered CSV files with every field as text, bound by header name.
 
@@ -187,55 +225,46 @@ def read_csv_by_name(
     NULL; header fields not in ``fields`` are dropped. Empty fields are NULL;
     values are not trimmed. ``file_column`` holds each row's object key.
 
-    ``multiline`` allows quoted values to span lines. Such files cannot be
-    split, so each is parsed by one task; with ``probe_line_breaks`` a text
-    pass first finds the files that really hold such a value, and only those
-    are parsed whole while the rest are split by byte ranges as usual.
+    ``multiline`` allows quoted values to span lines. A text pass finds the
+    files that really hold such a value, and only those are read record by
+    record; without ``probe_line_breaks`` all are. With ``table`` the lines come
+    from a registered CSV table with numbered columns.
     """
-    opts = dict(CSV_OPTIONS)
-    opts.update(options or {})
-    layouts = (
-        files.where(F.col("first_line").isNotNull())
-        .groupBy("first_line")
-        .agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
-        .collect()
-    )
-    refuse_hidden([k for row in layouts for k in row["keys"]])
-    whole = None
-    if multiline and probe_line_breaks:
-        whole = files_with_broken_lines(spark, root, [k for row in layouts for k in row["keys"]])
-    out_schema = T.StructType([T.StructField(file_column, T.StringType())] + [T.StructField(f, T.StringType()) for f in fields])
+    opts = CSV_OPTIONS | (options or {})
+    files = files.where("first_line is not null")
+    headers = [r[0] for r in files.select("first_line").distinct().collect() if header_names(r[0])]
+    if not headers:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in (file_column, *fields)]))
+    schema = numbered_schema(headers)
+    broken = None
+    if multiline:
+        path = fresh_dir(spark, "files-with-line-breaks")
+        found = files_with_broken_lines(spark, root, files) if probe_line_breaks else files.select("object_key")
+        found.write.mode("overwrite").parquet(path)
+        broken = spark.read.schema("object_key string").parquet(path)
+        broken = None if broken.isEmpty() else broken
+    plain = files if broken is None else files.join(broken, "object_key", "left_anti")
+    if table:
+        lines, whole = spark.table(table), False
+    else:
+        paths, whole = _sources(root, plain)
+        lines = spark.read.schema(schema).options(**opts).option("recursiveFileLookup", "true").csv(paths) if paths else None
     parts = []
-    for row in layouts:
-        names = header_names(row["first_line"])
-        if not names:
-            continue
-        uniq = []
-        for i, n in enumerate(names):
-            uniq.append(n if n not in uniq else f"__dup{i}_{n}")
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in uniq])
-        if not multiline:
-            groups = [(False, row["keys"])]
-        elif whole is None:
-            groups = [(True, row["keys"])]
-        else:
-            groups = [(True, [k for k in row["keys"] if k in whole]), (False, [k for k in row["keys"] if k not in whole])]
-        for spans_lines, keys in groups:
-            if not keys:
-                continue
-            paths = [_escape_glob(f"{root.rstrip('/')}/{k}") for k in keys]
-            df = spark.read.schema(schema).options(**opts).option("multiLine", "true" if spans_lines else "false").csv(paths)
-            key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
-            cols = [key.alias(file_column)] + [
-                (F.col(f"`{f}`") if f in uniq else F.lit(None).cast("string")).alias(f) for f in fields
-            ]
-            parts.append(df.select(*cols))
-    if not parts:
-        return spark.createDataFrame([], out_schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if lines is not None:
+        parts.append(bind_fields(lines.select(_file_key(root).alias("object_key"), *schema.names), plain, headers, fields, file_column, whole))
+    if broken is not None:
+        odd = files.join(broken, "object_key", "left_semi")
+        if "size_bytes" not in odd.columns:
+            raise ValueError("files with quoted line breaks need their size_bytes")
+        records = csv_records(odd, root, opts["quote"], opts.get("sep", opts.get("delimiter", ",")), opts["encoding"])
+        parsed = records.select("object_key", F.from_csv("record", schema.simpleString()[7:-1].replace(":", " "), opts).alias("r")).select("object_key", "r.*")
+        parts.append(bind_fields(parsed, odd, headers, fields, file_column, True))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def numbered_schema(headers: Sequence[str]) -> T.StructType:
+    """Text columns c0, c1, ... for the longest of the headers."""
+    return T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max((len(header_names(h)) for h in headers), default=1))])
 
 
 def landing_files(spark: SparkSession, root: str, folder: str, known: DataFrame | None = None) -> DataFrame:
@@ -249,8 +278,6 @@ def landing_files(spark: SparkSession, root: str, folder: str, known: DataFrame
     A file that Spark's readers would pass over because of its name raises an
     error.
     """
-    from feedyard.session import fresh_dir
-
     path = fresh_dir(spark, "listing")
     files = list_files(spark, root, folder).where("size_bytes > 0")
     if known is not None:
@@ -275,45 +302,13 @@ def register_csv_tables(
 ) -> str:
     """Register a landing folder in the catalog and return the name to read it by.
 
-    Each header layout (and, with ``multiline``, its files with line breaks
-    inside quotes apart) becomes an external CSV catalog table over the folder
-    (subfolders included) whose schema follows that layout's field order;
-    a filter on the file metadata prunes each table to its own files, so no
-    file is parsed twice. The name returned is a view that binds the tables'
-    fields by name and adds each line's file key in ``file_column``.
-    ``files`` has object_key and first_line.
+    The folder (subfolders included) becomes one external CSV table,
+    ``<name>_lines``, with numbered columns. The name returned is a view that
+    binds its fields by each file's header and adds the file key in
+    ``file_column``. ``files`` has object_key and first_line.
     """
-    opts = dict(CSV_OPTIONS)
-    opts["recursiveFileLookup"] = "true"
-    opts.update(options or {})
-    layouts = (
-        files.where(F.col("first_line").isNotNull())
-        .groupBy("first_line")
-        .agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
-        .orderBy("first_line")
-        .collect()
-    )
-    location = f"{root.rstrip('/')}/{folder_prefix(folder)}"
-    refuse_hidden([k for row in layouts for k in row["keys"]])
-    whole = files_with_broken_lines(spark, root, [k for row in layouts for k in row["keys"]]) if multiline else set()
-    groups = [(row["first_line"], spans, [k for k in row["keys"] if (k in whole) == spans]) for row in layouts for spans in (False, True)]
-    parts = []
-    for i, (first_line, spans_lines, keys) in enumerate(g for g in groups if g[2]):
-        names = header_names(first_line)
-        if not names:
-            continue
-        uniq = []
-        for j, n in enumerate(names):
-            uniq.append(n if n not in uniq else f"__dup{j}_{n}")
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in uniq])
-        table = f"{name}_layout{i}"
-        spark.catalog.createTable(table, path=location, source="csv", schema=schema, **opts, multiLine="true" if spans_lines else "false")
-        key = key_below_root(decoded_file_uri(F.col("_metadata.file_path")), root)
-        cols = [key.alias(file_column)] + [(F.col(f"`{f}`") if f in uniq else F.lit(None).cast("string")).alias(f) for f in fields]
-        parts.append(spark.table(table).where(key.isin(keys)).select(*cols))
-    out_schema = T.StructType([T.StructField(file_column, T.StringType())] + [T.StructField(f, T.StringType()) for f in fields])
-    view = parts[0] if parts else spark.createDataFrame([], out_schema)
-    for p in parts[1:]:
-        view = view.unionByName(p)
-    view.createOrReplaceTempView(name)
+    headers = [r[0] for r in files.where("first_line is not null").select("first_line").distinct().collect()]
+    opts = CSV_OPTIONS | {"recursiveFileLookup": "true"} | (options or {})
+    spark.catalog.createTable(f"{name}_lines", path=f"{root.rstrip('/')}/{folder_prefix(folder)}", source="csv", schema=numbered_schema(headers), **opts)
+    read_csv_by_name(spark, root, files, fields, file_column, multiline, options, table=f"{name}_lines").createOrReplaceTempView(name)
     return name

@@ -13,6 +13,7 @@ from feedyard.operators.files import cleanup_plan, execute_cleanup
 from feedyard.plans.load import create_ledger, create_target, incremental_load, load_feed, this_load
 from feedyard.plans.jobs import drain_in_batches
 from feedyard.sources.landing import landing_files, list_files, read_csv_by_name, read_headers, register_csv_tables
+from feedyard.sources.records import csv_records
 from feedyard.spec import DEFAULT_LAYOUTS, FeedSpec, Field
 
 CHECK_FIELDS = (
@@ -196,8 +197,7 @@ def test_catalog_registration_binds_by_name_per_layout(spark, bucket):
     by_table = sorted(map(tuple, spark.table(name).collect()), key=repr)
     by_scan = read_csv_by_name(spark, bucket, listing, ["account", "check_amount", "payee", "check_cashed_date"])
     assert by_table == sorted(map(tuple, by_scan.collect()), key=repr)
-    layouts = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_layout")]
-    assert len(layouts) == listing.where(F.col("first_line").isNotNull()).select("first_line").distinct().count()
+    assert f"{name}_lines" in [t.name for t in spark.catalog.listTables()]
 
 
 def test_probe_finds_only_files_with_line_breaks_in_quotes(spark, workdir):
@@ -207,13 +207,38 @@ def test_probe_finds_only_files_with_line_breaks_in_quotes(spark, workdir):
     _write(workdir, "p/b.csv", 'id,memo\n1,"a ""quoted"", value"\n')
     _write(workdir, "p/c.csv", "id,memo\n1,plain\n")
     _write(workdir, "p/d.csv", 'id,memo\r\n1,"cr\rinside"\r\n')
-    keys = ["p/a.csv", "p/b.csv", "p/c.csv", "p/d.csv"]
-    assert files_with_broken_lines(spark, workdir, keys) == {"p/a.csv", "p/d.csv"}
     files = landing_files(spark, workdir, "p/")
+    assert {r["object_key"] for r in files_with_broken_lines(spark, workdir, files).collect()} == {"p/a.csv", "p/d.csv"}
     rows = read_csv_by_name(spark, workdir, files, ["id", "memo"], multiline=True).collect()
     assert sorted(r["memo"] for r in rows) == ['a "quoted", value', "cr\rinside", "plain", "two\nlines", "x"]
 
 
+def test_many_files_are_scanned_by_their_common_folder(spark, workdir, monkeypatch):
+    import feedyard.sources.landing as landing
+
+    for i in range(6):
+        _write(workdir, f"in/checks/m{i % 2}/{i}.csv", ("account,payee\n{0},p{0}\n" if i % 3 else "payee,account\np{0},{0}\n").format(i))
+    _write(workdir, "in/checks/m1/7.csv", 'account,payee\n7,"p\n7"\n')
+    files = landing_files(spark, workdir, "in/checks/").where("object_key not like '%/4.csv'")
+
+    def scan():
+        return sorted(map(tuple, read_csv_by_name(spark, workdir, files, ["account", "payee"], multiline=True).select("account", "payee").collect()))
+
+    named = scan()
+    monkeypatch.setattr(landing, "FILES_NAMED", 2)
+    assert scan() == named == [*((str(i), f"p{i}") for i in (0, 1, 2, 3, 5)), ("7", "p\n7")]
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7, 20, 1000])
+def test_records_are_the_same_however_a_file_is_divided(spark, workdir, range_bytes):
+    lines = ['a,b', '1,"x\n""y"",\n\nz"', '2,5" pipe', '"3",""', '', '4,"\n"', '5,"long ' + "w\n" * 30 + '"', '6,end']
+    _write(workdir, "in/a.csv", "\n".join(lines) + "\n")
+    _write(workdir, "in/b.csv", "\r\n".join(lines))
+    found = csv_records(landing_files(spark, workdir, "in/"), workdir, range_bytes=range_bytes).collect()
+    for key in ("in/a.csv", "in/b.csv"):
+        assert sorted(r["record"] for r in found if r["object_key"] == key) == sorted(x for x in lines[1:] if x)
+
+
 def test_kept_counts_agree_for_short_and_long_requests(spark, bucket, monkeypatch):
     import feedyard.plans.load as load
 
