@@ -36,6 +36,8 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", r
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 #: Width of the widest column that has others to its right.
 WIDEST = 60
+#: Columns and rows that a cell can span in HTML.
+WIDEST_SPAN, TALLEST_SPAN = 1000, 65534
 
 
 class Node:
@@ -143,6 +145,26 @@ def _wrapped(line: str) -> list[str]:
                          break_long_words=False, break_on_hyphens=False)
 
 
+def _span(node: Node, name: str, most: int) -> int:
+    """How many columns or rows a cell covers; 0 rows means all that follow."""
+    value = (node.attrs.get(name) or "").strip()
+    n = int(value[:9]) if value.isascii() and value.isdigit() else 1
+    return min(n, most) or (most if name == "rowspan" else 1)
+
+
+def place_cell(rows: list[list[str]], held: dict[int, int], text: str, columns: int, height: int) -> None:
+    """Put a cell into the last row, after the columns that cells of earlier rows still cover.
+
+    ``held`` has the last row that each such column is covered in.
+    """
+    row, last = rows[-1], len(rows) - 1
+    while held.get(len(row), -1) >= last:
+        row.append("")
+    if height > 1:
+        held.update(dict.fromkeys(range(len(row), len(row) + columns), last + height - 1))
+    row += [text, *[""] * (columns - 1)]
+
+
 def table_lines(rows: list[list[str]]) -> list[str]:
     """Cells side by side, each column as wide as its widest cell.
 
@@ -183,6 +205,7 @@ def render(html: str) -> str:
     tree.feed(html)
     tree.close()
     writers, tables, lists = [Writer()], [], []
+    held: list[dict[int, int]] = []  # columns that tall cells of each open table cover
     stack: list[tuple[Node | str, bool]] = [(tree.root, True)]
     pre = 0
     while stack:
@@ -226,6 +249,7 @@ def render(html: str) -> str:
                 pre += 1
             elif tag == "table":
                 tables.append([])
+                held.append({})
             elif tag in ("ul", "ol"):
                 lists.append([tag, 0, out.indent])
             elif tag == "li" and lists:
@@ -235,12 +259,11 @@ def render(html: str) -> str:
             continue
         if tag in ("td", "th"):
             if tables:
-                cell = writers.pop().done()
-                span = node.attrs.get("colspan") or "1"
-                tables[-1][-1] += [cell, *[""] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)]
+                place_cell(tables[-1], held[-1], writers.pop().done(), _span(node, "colspan", WIDEST_SPAN), _span(node, "rowspan", TALLEST_SPAN))
             continue
         if tag == "table":
             out.lines(table_lines(tables.pop()))
+            held.pop()
         elif tag == "pre":
             pre -= 1
         elif tag in ("ul", "ol"):

@@ -26,10 +26,24 @@ NOTICES = {
     "cc by sa": "cc-by-sa",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "all-rights-reserved",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "artistic license": "artistic",
+    "creative commons attribution": "cc-by",
+    "sil open font license": "ofl",
+    "do what the fuck you want to public license": "wtfpl",
+    "python software foundation license": "psf",
+    "academic free license": "afl",
+    "server side public license": "sspl",
+    "business source license": "busl",
 }
 TAG = "spdx license identifier"
 #: Licence identifiers that allow use without a duty to share changes.
-PERMISSIVE = {"mit", "mit-0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by-4.0", "0bsd"}
+PERMISSIVE = {"mit", "mit-0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by-4.0", "0bsd",
+              "bsl-1.0", "bsd-1-clause", "bsd-3-clause-clear", "bsd-4-clause", "apache-1.1", "psf-2.0", "python-2.0", "postgresql", "ncsa", "x11", "mit-cmu",
+              "wtfpl", "zlib-acknowledgement", "libpng-2.0", "curl", "icu", "unicode-3.0", "unicode-dfs-2016", "afl-3.0", "artistic-2.0", "blueoak-1.0.0",
+              "cc-by-3.0", "ecl-2.0", "ftl", "hpnd", "json", "mulanpsl-2.0", "openssl", "php-3.01", "ruby", "tcl", "upl-1.0", "vim", "w3c", "zpl-2.1"}
 
 _TAG_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*((?:(?!spdx-license-identifier:)[a-z0-9.+:() \t-])+)", re.I)
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+", re.I)
@@ -88,7 +102,13 @@ def evaluate(expression: str) -> tuple[list[str], bool] | None:
 
 def tag_expression(line: str) -> tuple[list[str], bool] | None:
     """The longest well-formed expression at the start of a tag's text; prose may follow it on the line."""
-    tokens = _TOKEN.findall(line)
+    tokens, wants_name = [], True
+    for token in _TOKEN.finditer(line):
+        token = token[0].lower()
+        if wants_name == (token in _RANK or token == ")"):
+            break  # no expression goes on like this
+        tokens.append(token)
+        wants_name = token in _RANK or token == "("
     for n in range(len(tokens), 0, -1):
         found = evaluate(" ".join(tokens[:n]))
         if found:
@@ -110,21 +130,24 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     words = (text or "").encode().translate(_WORDS_ONLY).split(b" ")
     words = [w for w in words if w]
     joined = f" {b' '.join(words).decode('latin-1')} "
-    places, base, more, score, permissive = [], set(), set(), 0.0, None
+    places, base, more, score, permissive, tagged = [], set(), set(), 0.0, None, False
+    passed = at = 0  # words that end before a place in the text
     for end, phrase in automaton.iter(joined):
         if phrase in BASE_PHRASES:
-            places.append(joined.count(" ", 0, end - len(phrase)) - 1)
+            passed, at = passed + joined.count(" ", at, end), end
+            places.append(passed - phrase.count(" ") - 1)
             base.add(BASE_PHRASES[phrase])
             score = max(score, 0.9)
         elif phrase == TAG:
-            for line in _TAG_EXPRESSION.findall(text):
-                if found := tag_expression(line):
-                    more.update(found[0])
-                    permissive = found[1] and permissive is not False
-                    score = 1.0
+            tagged = True
         else:
             more.add(NOTICES[phrase])
             score = max(score, 0.7)
+    for line in _TAG_EXPRESSION.findall(text) if tagged else ():
+        if found := tag_expression(line):
+            more.update(found[0])
+            permissive = found[1] and permissive is not False
+            score = 1.0
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | more)), score, permissive)
 

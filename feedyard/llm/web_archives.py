@@ -10,11 +10,11 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.components import kept
+from feedyard.operators.files import _fs as _open
 from feedyard.session import fresh_dir
 
 CHUNK = 1 << 20
@@ -26,10 +26,6 @@ LEVEL = 3
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", path))
-
-
 def plan_records(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """page_id, url, html, digest and refers_to: the page whose record holds the same payload, null if this one does.
 
@@ -95,40 +91,48 @@ def inflate(chunks: Iterator[bytes]) -> Iterator[bytes]:
     """Bytes of a gzip file with one or many members."""
     gzip = zlib.decompressobj(31)
     for data in chunks:
-        while data:
-            yield gzip.decompress(data)
-            data = gzip.unused_data
+        full = False
+        while data or full:
+            piece = gzip.decompress(data, CHUNK)
+            yield piece
+            full = len(piece) == CHUNK and not gzip.eof  # more may follow from the same bytes
+            data = gzip.unconsumed_tail or gzip.unused_data
             if gzip.eof:
                 gzip = zlib.decompressobj(31)
 
 
 def split_records(data: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (small letters) and whole bytes of each record; a cut-off last record raises an error."""
-    held = bytearray()
+    held, at = bytearray(), 0  # bytes before ``at`` are done with
 
     def more() -> None:
-        held.extend(next(data))
+        nonlocal at
+        new = next(data)
+        if at > CHUNK:
+            del held[:at]
+            at = 0
+        held.extend(new)
 
     while True:
         try:
-            while len(held.lstrip(b"\r\n")) == 0:
-                held.clear()
-                more()
+            while held[at : at + 1] in (b"", b"\r", b"\n"):
+                if at < len(held):
+                    at += 1
+                else:
+                    more()
         except StopIteration:
             return
         try:
-            searched = 0
-            while (end := held.find(b"\r\n\r\n", searched)) < 0:
-                searched = max(0, len(held) - 3)
+            while (end := held.find(b"\r\n\r\n", at)) < 0:
                 more()
-            headers = read_headers(held[:end])
-            size = end + 4 + int(headers["content-length"]) + 4
-            while len(held) < size:
+            headers = read_headers(held[at:end])
+            size = end - at + 4 + int(headers["content-length"]) + 4
+            while len(held) < at + size:
                 more()
         except StopIteration:
             raise ValueError("the archive ends inside a record") from None
-        yield headers, bytes(held[:size])
-        del held[:size]
+        yield headers, bytes(held[at : at + size])
+        at += size
 
 
 def read_headers(head: bytes) -> dict[str, str]:

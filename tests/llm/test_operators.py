@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from corpus_pipeline import keep_one_of_each_group
 from feedyard.llm.components import components, mark_listed
 from feedyard.llm.decontamination import benchmark_hits
 from feedyard.llm.html_layout import page_texts, render
-from feedyard.llm.licenses import evaluate, scan_licenses
+from feedyard.llm.licenses import _automaton, evaluate, scan, scan_licenses
 from feedyard.llm.line_dedup import drop_repeated_lines
 from feedyard.llm.near_duplicates import chunks_needed, index_keys, near_duplicates
 from feedyard.llm.pieces import Segmenter, encode_pieces, read_pieces
@@ -303,6 +304,26 @@ def test_long_cells_leave_the_columns_aligned():
     assert " ".join(x[:60].strip() for x in lines[1:-2]) == prose.strip()
 
 
+def test_tall_and_wide_cells_keep_their_columns():
+    html = ("<table><tr><th rowspan=2>Region<th colspan=2>Sales<tr><td>2024<td>2025<tr><td rowspan=0>North<td>1<td>2"
+            "<tr><td>3<td rowspan=x>4</table>")
+    assert [re.split(r"\s{2,}|\s\|\s", line.rstrip()) for line in render(html).splitlines()][1:] == [["", "2024", "2025"], ["North", "1", "2"], ["", "3", "4"]]
+
+
+def test_long_texts_after_tags_and_many_tags_are_scanned():
+    prose = "the software may be used by anyone " * 30_000
+    found = scan(f"SPDX-License-Identifier: MIT {prose} under the MIT License {prose}", _automaton())
+    assert found[1:6] == (1, 210_004, 210_004, "mit", "mit") and found[7] is True
+    assert scan("SPDX-License-Identifier: BSL-1.0\n" * 3000, _automaton())[5:] == ("bsl-1.0", 1.0, True)
+
+
+def test_archives_of_many_records_and_of_swelling_chunks_are_split():
+    payloads = [b"x" * (i % 50) for i in range(20_000)] + [bytes(5 << 20)]
+    packed = zlib.compress(b"".join(record(i, None, p, "d", None, "t") for i, p in enumerate(payloads)), wbits=31)
+    sizes = [len(x) for _, x in split_records(inflate(iter([packed])))]
+    assert len(sizes) == len(payloads) and sizes[-1] > 5 << 20
+
+
 def test_pages_keep_rows(spark):
     rows = [(1, "u", None), (2, None, "<p>a"), (2, None, "<p>a")]
     found = page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
