@@ -8,7 +8,9 @@ once for every place left out, and two such signatures always share an index
 key. m is chosen so that documents at the wanted similarity differ in more
 than 2m - 1 places with probability below ``miss``.
 
-Documents that share keys form candidate families. Members of a family are
+Documents that share a key are compared by their signatures, and those within
+the distance form candidate families, so pages that share no more than a footer
+stay apart. Members of a family are
 compared on whole sets, in blocks of bounded size, and only the links that
 join something new are written: no pair list of a family ever exists. Members
 that are joined already are not compared, so a large family of near copies
@@ -34,6 +36,8 @@ BLOCK_SHINGLES = 1 << 18
 #: About how many members of a family are compared with all others before the rest.
 GUIDES = 8
 BITS = 16
+#: Documents with one index key that are compared by signature; of more, each counts as near the first.
+NEIGHBOURS = 4000
 
 
 def chunks_needed(places: int, percent: int, miss: float) -> int:
@@ -97,7 +101,7 @@ def index_keys(signature: np.ndarray, chunks: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, n: int, percent: int, places: int, miss: float) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash of the set, and the index keys (null for an empty set)."""
+    """doc_id, n_shingles, a 128-bit hash of the set, the index keys and the signature's bytes (both empty for an empty set)."""
     chunks = chunks_needed(places, percent, miss)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,19 +111,68 @@ def fingerprints(docs: DataFrame, n: int, percent: int, places: int, miss: float
                 sizes = np.diff(first)
                 full = np.flatnonzero(sizes)
                 sums = [np.zeros(len(sizes), np.uint64) for _ in range(2)]
-                keys = np.empty((0, places), np.uint64)
+                keys, marks = np.empty((0, places), np.uint64), [b""] * len(sizes)
                 if len(full):
                     for k in range(2):
                         sums[k][full] = np.add.reduceat(mix(shingles, k + 1), first[full])
-                    keys = index_keys(signatures(shingles, np.append(first[full], first[-1]), places), chunks)
+                    signature = signatures(shingles, np.append(first[full], first[-1]), places)
+                    keys = index_keys(signature, chunks)
+                    for i, mark in zip(full, signature.astype(np.uint16)):
+                        marks[i] = mark.tobytes()
                 at = np.cumsum([0, *np.where(sizes > 0, places, 0)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), *map(long_column, sums), list_column(long_column(keys.ravel()), at)],
-                    ["doc_id", "n_shingles", "set_1", "set_2", "keys"],
+                    [part.column("doc_id"), pa.array(sizes), *map(long_column, sums), list_column(long_column(keys.ravel()), at), pa.array(marks, pa.binary())],
+                    ["doc_id", "n_shingles", "set_1", "set_2", "keys", "signature"],
                 )
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        rows, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, keys array<bigint>")
+        rows, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, keys array<bigint>, signature binary")
+
+
+def near_signatures(signatures: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Links that join all rows that differ in at most ``most`` places, directly or over others."""
+    group, found = np.arange(len(signatures)), []
+    for i in range(len(signatures) - 1):
+        others = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
+        for j in others[(signatures[others] != signatures[i]).sum(axis=1) <= most]:
+            if group[j] != group[i]:
+                found.append((i, j))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def candidate_links(heads: DataFrame, most: int) -> DataFrame:
+    """Links (a, b) between documents that share an index key and whose signatures differ in at most ``most`` places."""
+    keys = heads.select("doc_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    members = keys.join(shared, "key")
+    few = members.where(F.col("n") <= NEIGHBOURS).select("key", "doc_id").join(heads.select("doc_id", "signature"), "doc_id")
+
+    def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            key, ids = (rows[c].to_numpy() for c in ("key", "doc_id"))
+            marks = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(len(key), -1)
+            edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+            pairs = [(a + i, a + j) for a, b in zip(edges, edges[1:]) for i, j in near_signatures(marks[a:b], most)]
+            one, other = np.array(pairs, np.int64).reshape(-1, 2).T
+            return pa.RecordBatch.from_arrays([pa.array(ids[one]), pa.array(ids[other])], ["a", "b"])
+
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            held.append(batch)
+            last = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(last, last[-1]))  # the last key may go on in the next batch
+            if cut or held[0].column("key")[0].as_py() != last[-1]:
+                yield links(pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]))
+                held = [batch.slice(cut)]
+        if held:
+            yield links(pa.Table.from_batches(held))
+
+    near = few.repartition("key").sortWithinPartitions("key").select("key", "doc_id", "signature").mapInArrow(compare_groups, "a bigint, b bigint")
+    return near.unionByName(members.where(F.col("n") > NEIGHBOURS).select("a", F.col("doc_id").alias("b")))
 
 
 def links_between(sizes: np.ndarray, shingles: np.ndarray, seeks: np.ndarray, meets: np.ndarray,
@@ -241,9 +294,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
     same = ["n_shingles", "set_1", "set_2"]
     classes = kept(spark, prints.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
     heads = prints.where("n_shingles > 0").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keys = heads.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
-    candidates = keys.join(shared, "key").select("a", F.col("doc_id").alias("b"))
+    candidates = candidate_links(heads, 2 * chunks_needed(places, percent, miss) - 1)
     families = components(spark, candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     families = families.join(heads.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
     found = components(spark, confirmed_links(spark, docs, families, n, percent))

@@ -18,7 +18,8 @@ from feedyard.llm.decontamination import benchmark_hits
 from feedyard.llm.html_layout import page_texts, render
 from feedyard.llm.licenses import _automaton, evaluate, scan, scan_licenses
 from feedyard.llm.line_dedup import drop_repeated_lines
-from feedyard.llm.near_duplicates import chunks_needed, index_keys, near_duplicates
+from feedyard.llm import near_duplicates as near_duplicates_module
+from feedyard.llm.near_duplicates import candidate_links, chunks_needed, fingerprints, index_keys, near_duplicates
 from feedyard.llm.pieces import Segmenter, encode_pieces, read_pieces
 from feedyard.llm.quality_classifier import isotonic, score_quality
 from feedyard.llm.repetition_rules import repetition_rules
@@ -66,6 +67,21 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, n, percent):
     assert found == {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
+def test_pages_that_share_only_a_footer_form_no_family(spark, monkeypatch):
+    footer = " ".join(f"foot{i}" for i in range(75))
+    draw = random.Random(4)
+    rows = [(i, " ".join(f"w{draw.randrange(10**6)}" for _ in range(125)) + " " + footer) for i in range(600)]
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(0, 600, 50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    heads = fingerprints(docs, 5, 80, 32, 1e-4)
+    linked = components(spark, candidate_links(heads, 2 * chunks_needed(32, 80, 1e-4) - 1)).groupBy("component").count()
+    assert linked.agg(F.max("count")).first()[0] < 20
+    expected = {i: i - 1000 if i >= 1000 else i for i, _ in rows}
+    for neighbours in (4000, 2):  # beyond the second limit documents count as near without a comparison
+        monkeypatch.setattr(near_duplicates_module, "NEIGHBOURS", neighbours)
+        assert {r.doc_id: r.component_id for r in near_duplicates(spark, docs).collect()} == expected
+
+
 def test_one_of_each_group_stays_when_rows_repeat(spark):
     a, b = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
     rows = [(1, a), (1, a), (1, a), (2, a), (3, b), (None, a), (None, a)]
