@@ -30,9 +30,9 @@ from feedyard.llm.words import gather, list_column, mix, slices, words_of
 _MASK = (1 << 64) - 1
 _NEVER = 1 << 60
 #: Bytes of text encoded at once: segmenting takes some hundred bytes for each.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Segmented chunks that a worker process keeps from one slice to the next.
-CHUNKS_KEPT = 1 << 19
+CHUNKS_KEPT = 1 << 18
 #: Characters of the longest chunk that is kept. It tries at most three merges per pair of neighbours, so 64 bits tell which are skipped.
 LONGEST_KEPT = 22
 #: Up to this length the agenda is a plain list, which is faster than a heap for a word.
