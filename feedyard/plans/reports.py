@@ -126,21 +126,28 @@ def late_cashed_checks_df(check_rows: DataFrame, stale_after_days: int = 180) ->
     return agg.where((F.col("stale_cashed") > 0) | (F.col("cashed_before_issue") > 0))
 
 
-def outstanding_checks_at_month_end_df(check_rows: DataFrame, first: dt.date = dt.date(2025, 1, 31), last: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
-    """Per drawing account and month end, the checks issued by that day and not yet cashed, as a bank reconciliation needs them.
+def issued_checks(check_rows: DataFrame) -> DataFrame:
+    """acct, number, issued, cashed, amount: one row per check of the landing folder.
 
     A check is a pair of account and number; all its lines, repeated or sent
     again, are one check with its earliest dates and its largest amount. Lines
-    without an account or without a numeric check number are left out. Lines
-    are reduced to checks before the months multiply them.
+    without an account or without a numeric check number are left out.
     """
     acct, number = F.trim("account"), F.trim("check_number")
-    lines = landing_lines(check_rows, "checks").where((acct != "") & number.rlike("^[0-9]+$"))
-    checks = lines.groupBy(acct.alias("acct"), number.alias("number")).agg(
+    lines = landing_lines(check_rows, "checks").where((acct != "") & number.rlike(r"^[0-9]+\z"))
+    return lines.groupBy(acct.alias("acct"), number.alias("number")).agg(
         F.min(cast_date("transaction_date")).alias("issued"),
         F.min(cast_date("check_cashed_date")).alias("cashed"),
         F.max(cast_decimal("check_amount", 20, 2)).alias("amount"),
     )
+
+
+def outstanding_checks_at_month_end_df(check_rows: DataFrame, first: dt.date = dt.date(2025, 1, 31), last: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Per drawing account and month end, the checks issued by that day and not yet cashed, as a bank reconciliation needs them.
+
+    Lines are reduced to checks before the months multiply them.
+    """
+    checks = issued_checks(check_rows)
     months = F.sequence(F.trunc(F.lit(first), "month"), F.lit(last), F.expr("interval 1 month"))
     ends = F.filter(F.transform(months, F.last_day), lambda m: (m >= F.col("issued")) & (F.col("cashed").isNull() | (F.col("cashed") > m)))
     return checks.select("acct", "issued", "amount", F.explode(ends).alias("month_end")).groupBy("acct", "month_end").agg(
