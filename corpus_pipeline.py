@@ -8,6 +8,7 @@ scratch folder and reads it back, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,27 @@ from feedyard.llm.repetition_rules import repetition_rules
 from feedyard.sources.tables import read_table
 
 
+def documents_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """Documents whose row meets the condition after ``judge``, with all their own columns.
+
+    Columns other than doc_id and text pass the judge under names that none of
+    its results has, so a document column called like a result keeps its values.
+    """
+    names = [c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).where(condition).select(*names).toDF(*docs.columns)
+
+
 def keep_by_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return repetition_rules(docs).where("kept").select(*docs.columns)
+    return documents_where(docs, repetition_rules, "kept")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of lines that stand earlier in the corpus."""
-    left = drop_repeated_lines(spark, docs)
+    left = documents_where(docs, lambda rows: drop_repeated_lines(spark, rows), "true")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    return left
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,18 +50,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Of rows that repeat a doc_id and its text one stays, too; rows with a null doc_id all stay.
     """
-    others = near_duplicates(spark, docs, n=5, percent=80).where("not kept").select("doc_id").distinct()
-    left = docs.join(kept(spark, others, "others"), "doc_id", "left_anti").select(*docs.columns)
-    # Only rows whose doc_id comes again are compared by text, so that the others need not be moved.
-    again = kept(spark, left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
-    once = left.join(again, "doc_id", "left_anti").select(*docs.columns)
-    return once.unionByName(left.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        others = near_duplicates(spark, rows, n=5, percent=80).where("not kept").select("doc_id").distinct()
+        left = rows.join(kept(spark, others, "others"), "doc_id", "left_anti")
+        # Only rows whose doc_id comes again are compared by text, so that the others need not be moved.
+        again = kept(spark, left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
+        once = left.join(again, "doc_id", "left_anti")
+        return once.unionByName(left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+
+    return documents_where(docs, one_of_each, "true")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a ten-word window of a benchmark item."""
-    found = benchmark_hits(spark, docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where("not contaminated").select(*docs.columns)
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return documents_where(docs, lambda rows: benchmark_hits(spark, rows, benchmark), "not contaminated")
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
