@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer single text is one slice.
 SLICE_BYTES = 1 << 20
+#: Bytes hashed at once.
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: ASCII capitals to small letters, everything else unchanged.
@@ -56,10 +59,13 @@ class Words:
     first: np.ndarray
     start: np.ndarray  # byte where a word starts, and the one after its end, in ``data``
     end: np.ndarray
-    hashes: np.ndarray
     data: np.ndarray
     text_start: np.ndarray  # byte where text i starts; one more entry for the end
-    sums: np.ndarray  # hash sums before each byte
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each word's bytes."""
+        return self.spans(self.start, self.end)
 
     @property
     def text(self) -> np.ndarray:
@@ -67,8 +73,24 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A hash of the bytes from each start to its end, wherever they stand."""
-        return mix((self.sums[end] - self.sums[start]) * _power_table(_BASE_INVERSE, len(self.sums))[start])
+        """A hash of the bytes from each start to its end, wherever they stand; starts and ends are in ascending order."""
+        before, upto, undo = (np.empty(len(start), np.uint64) for _ in range(3))
+        total, power, inverse = np.zeros(1, np.uint64), 1, 1
+        for low in range(0, len(self.data) + 1, BLOCK_BYTES):
+            block = self.data[low : low + BLOCK_BYTES]
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum((block.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(block)), out=sums[1:])
+            if low:
+                sums = sums * np.uint64(power) + total
+            # Of all sums only those before a span and up to its end are kept.
+            for places, found in ((start, before), (end, upto)):
+                a, b = np.searchsorted(places, [low, low + BLOCK_BYTES])
+                found[a:b] = sums[places[a:b] - low]
+            a, b = np.searchsorted(start, [low, low + BLOCK_BYTES])
+            undo[a:b] = _power_table(_BASE_INVERSE, len(sums))[start[a:b] - low] * np.uint64(inverse)
+            total = sums[-1:]
+            power, inverse = (x * pow(base, BLOCK_BYTES, 1 << 64) % (1 << 64) for x, base in ((power, _BASE), (inverse, _BASE_INVERSE)))
+        return mix((upto - before) * undo)
 
     def runs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts of all runs of k words inside one text, and a hash of each."""
@@ -91,7 +113,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if len(texts) == 0:
         none, zero = np.empty(0, np.int64), np.zeros(1, np.int64)
-        return Words(zero, none, none, np.empty(0, np.uint64), np.empty(0, np.uint8), zero, np.zeros(1, np.uint64))
+        return Words(zero, none, none, np.empty(0, np.uint8), zero)
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data is not None else np.empty(0, np.uint8)
@@ -105,11 +127,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
     cut[at] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data)), out=sums[1:])
-    found = Words(np.searchsorted(start, at), start, end, start, data, at, sums)
-    found.hashes = found.spans(start, end)
-    return found
+    return Words(np.searchsorted(start, at), start, end, data, at)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
