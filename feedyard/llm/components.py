@@ -22,18 +22,18 @@ def kept(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 MARKS = 1 << 17
 
 
-def mark_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: false for every doc_id that is not in ``ids``, true for all that are and perhaps for a few others.
+def mark_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame, flag: str, key: str = "doc_id") -> DataFrame:
+    """Add ``flag``: true for every ``key`` that is in ``ids``, false for the others but perhaps a few.
 
     Each id sets one of a fixed number of marks by its hash, so what is
     broadcast has at most ``MARKS`` rows, however many ids there are. Texts
     without the flag need not travel to a join with ``ids``. Null ids have no mark.
     """
-    spread = F.xxhash64("doc_id", F.lit("mark"))
+    spread = F.xxhash64(key, F.lit("mark"))
     row, bit = F.pmod(spread, F.lit(MARKS)).cast("int"), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftrightunsigned(spread, 32), F.lit(64)).cast("int"))
-    marks = kept(spark, ids.where("doc_id is not null").groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_marks")), "marks")
+    marks = kept(spark, ids.where(F.col(key).isNotNull()).groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_marks")), "marks")
     found = docs.join(F.broadcast(marks), row == F.col("_row"), "left")
-    listed = F.col("doc_id").isNotNull() & (F.coalesce(F.col("_marks"), F.lit(0)).bitwiseAND(bit) != 0)
+    listed = F.col(key).isNotNull() & (F.coalesce(F.col("_marks"), F.lit(0)).bitwiseAND(bit) != 0)
     return found.withColumn(flag, listed).drop("_row", "_marks")
 
 

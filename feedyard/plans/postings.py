@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.casts import cast_bigint, cast_date, cast_decimal
 from feedyard.functions.paths import under_folder
-from feedyard.plans.reports import landing_lines
+from feedyard.llm.components import kept, mark_listed
+from feedyard.plans.reports import landing_lines, line_digest
 from feedyard.session import fresh_dir, fresh_name
 from feedyard.sources import tables
 
@@ -33,24 +34,29 @@ def summarize_journals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     currency, account or date, or its lines disagree in one of these but the
     account; lines without a journal key are held, too. Equal lines count once.
     """
-    lines = lines.distinct()
+    spark = lines.sparkSession
     named = lines.select(
+        *line_digest(lines),
         cast_bigint("journalkey").alias("jrnl_key"), _code("companyreferenceid").alias("coref_id"), _code("bookcode").alias("book_cd"),
         _code("currency").alias("curr"), cast_date("accountingdate").alias("acctg_dt"), _code("ledgeraccountreferenceid").alias("lgr_acct_refid"),
-        _amount("debitamount").alias("debit"), _amount("creditamount").alias("credit"))
+        _amount("debitamount").alias("debit"), _amount("creditamount").alias("credit")).where("jrnl_key is not null").distinct()
     # One row per journal, head and account: what follows works on these, not on lines.
-    parts = named.where("jrnl_key is not null").groupBy("jrnl_key", *HEAD, "lgr_acct_refid").agg(
+    parts = named.groupBy("jrnl_key", *HEAD, "lgr_acct_refid").agg(
         F.count("*").alias("lines"), F.coalesce(F.sum("debit"), F.lit(0)).alias("debit"), F.coalesce(F.sum("credit"), F.lit(0)).alias("credit"),
         F.count_if(F.col("debit").isNull() | F.col("credit").isNull()).alias("unreadable"))
+    parts = kept(spark, parts, "journal-parts")
     missing = F.greatest(*(F.max(F.col(c).isNull()) for c in (*HEAD, "lgr_acct_refid")))
     mixed = F.greatest(*(F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in HEAD))
     reasons = {"unbalanced": F.sum("debit") != F.sum("credit"), "unreadable amount": F.sum("unreadable") > 0, "missing code or date": missing, "mixed heads": mixed}
     journals = parts.groupBy("jrnl_key").agg(F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in reasons.items()))).alias("reasons"))
     posted = parts.join(journals.where(F.size("reasons") == 0), "jrnl_key", "left_semi").groupBy(*HEAD, "lgr_acct_refid").agg(
         F.count("*").alias("journals"), F.sum("lines").alias("lines"), (F.sum("debit") - F.sum("credit")).cast("decimal(38,6)").alias("net"))
-    held = lines.withColumn("jrnl_key", cast_bigint("journalkey"))
-    without = held.where("jrnl_key is null").withColumn("reasons", F.array(F.lit("no journal key")))
-    return posted, held.join(journals.where(F.size("reasons") > 0), "jrnl_key").unionByName(without).drop("jrnl_key")
+    reasons_held = kept(spark, journals.where(F.size("reasons") > 0), "held-journals")
+    # Whole lines are moved only if their journal is held.
+    keyed = lines.withColumn("jrnl_key", cast_bigint("journalkey"))
+    held = mark_listed(spark, keyed, reasons_held, "may_be_held", "jrnl_key").where("may_be_held").drop("may_be_held")
+    without = keyed.where("jrnl_key is null").distinct().withColumn("reasons", F.array(F.lit("no journal key")))
+    return posted, held.join(reasons_held, "jrnl_key").distinct().unionByName(without).drop("jrnl_key")
 
 
 def post_summary_journals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.casts import cast_bigint, cast_date, cast_decimal, cast_failed
@@ -29,6 +29,16 @@ def landing_lines(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where(under_folder("src_file", DEFAULT_LAYOUTS[feed]["landing"]))
 
 
+#: Stands for NULL where a line's fields are hashed, since hashes pass over NULLs; no field holds this text.
+NO_VALUE = "\0no value\0"
+
+
+def line_digest(lines: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of all fields, so that lines can be told apart without moving their texts."""
+    fields = F.array(*(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NO_VALUE)) for c in lines.columns))
+    return [F.xxhash64(F.lit(salt), fields).alias(f"digest_{salt}") for salt in (1, 2)]
+
+
 def _nullif_empty(c):
     return F.when(c != "", c)
 

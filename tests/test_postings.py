@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedyard.plans.histories import status_history
 from feedyard.plans.postings import number_gaps, summarize_journals
 from feedyard.plans.profiles import compare_load_profiles
+from feedyard.plans.reports import line_digest
 from feedyard.sources import tables
 
 LINE = ["journalkey", "companyreferenceid", "bookcode", "currency", "accountingdate", "ledgeraccountreferenceid", "debitamount", "creditamount", "linememo"]
@@ -64,3 +65,18 @@ def test_profiles_equal_plain_counts(spark, tables_dir):
         full, before = [v for v in own if v], [v for v in old if v]
         assert values == (len(own), len(full), len(old), len(before), len(set(full)), len(set(full + before)))
     assert len(found) == 7 * len({months[r["src_file"]] for r in rows})
+
+
+def test_only_lines_of_held_journals_are_moved_whole(spark):
+    """A line's memo is in none of the sums, so posted lines leave it where it is."""
+    row = ("1", "c1", "b", "eur", "2025-01-02", "100", "0", "0", "memo")
+    posted, _ = summarize_journals(spark.createDataFrame([row, row], ", ".join(f"{c} string" for c in LINE)))
+    assert [r["lines"] for r in posted.collect()] == [1]
+    swapped = [("1", "c1", "b", "eur", "2025-01-02", "100", "0", *x) for x in (("0", None), (None, "0"))]  # equal but for where the null stands
+    posted, _ = summarize_journals(spark.createDataFrame(swapped, ", ".join(f"{c} string" for c in LINE)))
+    assert [r["lines"] for r in posted.collect()] == [2]
+
+
+def test_lines_are_told_apart_by_their_digest(spark):
+    lines = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None)], "x string, y string")
+    assert lines.select(*line_digest(lines)).distinct().count() == 4
