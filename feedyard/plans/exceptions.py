@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.casts import cast_bigint, cast_date, cast_decimal
-from feedyard.plans.reports import landing_lines
+from feedyard.plans.reports import landing_lines, line_digest
 from feedyard.sources import tables
 
 
@@ -69,12 +69,15 @@ def journal_reversal_pairs_df(journal_rows: DataFrame, postings: DataFrame) -> D
     are fewer postings than journals (missing), as many (once) or more
     (repeated). Lines equal in all fields count once.
     """
-    lines = landing_lines(journal_rows, "subledger").drop("src_file").where(cast_bigint("journalkey").isNotNull()).distinct()
+    lines = landing_lines(journal_rows, "subledger").drop("src_file")
+    # Equal lines are found by a digest, so that only what is compared is moved.
+    lines = lines.select(
+        *line_digest(lines), cast_bigint("journalkey").alias("jrnl_key"), F.coalesce(F.col("createreversal") == "1", F.lit(False)).alias("asks"),
+        cast_date("reversaldate").alias("rvsl_dt"), F.trim("ledgeraccountreferenceid").alias("account"), _net("debitamount", "creditamount").alias("net"),
+    ).where("jrnl_key is not null").distinct()
     same = ["rvsl_dt", "lines", "bag_1", "bag_2"]
-    journals = lines.groupBy(cast_bigint("journalkey").alias("jrnl_key")).agg(
-        F.max(F.coalesce(F.col("createreversal") == "1", F.lit(False))).alias("asks"),
-        F.min(cast_date("reversaldate")).alias("rvsl_dt"),
-        *_bag(F.col("ledgeraccountreferenceid"), _net("debitamount", "creditamount")),
+    journals = lines.groupBy("jrnl_key").agg(
+        F.max("asks").alias("asks"), F.min("rvsl_dt").alias("rvsl_dt"), *_bag(F.col("account"), F.col("net")),
     ).where("asks and lines > 0").select("jrnl_key", *same)
     reversals = postings.groupBy("posting_id", cast_date("posted_date").alias("rvsl_dt")).agg(
         *_bag(F.col("ledger_account"), _net("credit_amount", "debit_amount"))).where("lines > 0")

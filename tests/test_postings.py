@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from feedyard.plans.exceptions import journal_reversal_pairs_df
 from feedyard.plans.histories import status_history
 from feedyard.plans.postings import number_gaps, summarize_journals
 from feedyard.plans.profiles import compare_load_profiles
@@ -80,3 +81,16 @@ def test_only_lines_of_held_journals_are_moved_whole(spark):
 def test_lines_are_told_apart_by_their_digest(spark):
     lines = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None)], "x string, y string")
     assert lines.select(*line_digest(lines)).distinct().count() == 4
+
+
+def test_reversal_search_moves_no_memos(spark):
+    """What is shuffled to find equal lines must not grow with fields that no comparison uses."""
+    names = ["src_file", "journalkey", "createreversal", "reversaldate", "ledgeraccountreferenceid", "debitamount", "creditamount", "linememo"]
+    row = ("gl/subledger/a.csv", "1", "1", "2025-01-02", "100", "5", "0", "memo")
+    lines = spark.createDataFrame([row, row, (*row[:-1], None)], ", ".join(f"{c} string" for c in names))
+    postings = spark.createDataFrame([(7, 1, "2025-01-02", "100", "0", "5"), (7, 2, "2025-01-02", "100", "0", "5")],
+                                     "posting_id bigint, line_no int, posted_date string, ledger_account string, debit_amount string, credit_amount string")
+    found = journal_reversal_pairs_df(lines, postings)
+    moved = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x]
+    assert moved and not any("linememo" in x for x in moved)
+    assert [(r["lines"], r["reversals"], r["state"]) for r in found.collect()] == [(2, [7], "once")]
