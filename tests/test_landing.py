@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedyard.operators.files import cleanup_plan, execute_cleanup
@@ -284,3 +285,15 @@ def test_drain_goes_on_past_rounds_without_rows(spark, workdir):
     key = "inbound/checks/{}.csv".format
     assert [tuple(r) for r in report.orderBy("round").collect()] == [(2, 5, 4, key("05"), key("09")), (3, 3, 3, key("10"), key("12"))]
     assert sorted(r["acct"] for r in spark.table(target).collect()) == sorted(map(str, range(6, 13)))
+
+
+def test_long_requests_are_counted_at_one_cost_for_each_line(spark, bucket, monkeypatch):
+    """The number of counters that every line passes must not grow with the number of requested files."""
+    import feedyard.plans.load as load
+
+    made = []
+    monkeypatch.setattr(load, "Observation", lambda name: made.append(Observation(name)) or made[-1])
+    keys = ["in/checks/1.csv", *(f"in/checks/none_{i}.csv" for i in range(600)), "in/checks/sub/11.csv"]
+    found = load_feed(spark, _spec(cleanup="keep"), bucket, landing_files(spark, bucket, "in/checks/"), only=keys).metrics["kept"]
+    assert len(made) == 3
+    assert found == dict.fromkeys(keys, 0) | {"in/checks/1.csv": 2, "in/checks/sub/11.csv": 1}
