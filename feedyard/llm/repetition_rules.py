@@ -44,7 +44,8 @@ def repeat_lengths(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
             break
         after = active + span
         inside = after < last[active]
-        second = np.where(inside, rank[np.minimum(after, n - 1)], -1)
+        # Each text has an end of its own, so suffixes of two texts come apart even if their hashes are equal.
+        second = np.where(inside, rank[np.minimum(after, n - 1)], -1 - text[active])
         order = np.lexsort((second, rank[active]))
         first, second, active = rank[active][order], second[order], active[order]
         at = np.arange(len(active))

@@ -196,6 +196,13 @@ def test_repetition_counts_equal_brute_force(spark, odd_docs):
         assert r.base_failed == (len(w) < 50 or 2 * len(again) > len(w)) and (not r.kept or not r.base_failed)
 
 
+def test_one_letter_texts_are_not_repetitions_of_each_other(spark):
+    rows = [(i, "some words") for i in range(120)]
+    rows[ord("a") + 1], rows[ord("b") + 1] = (1000, "b"), (1001, "a")  # each letter in the text with the other one's number
+    found = repetition_rules(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)).collect()
+    assert len(found) == 120 and {(r.n_repeat_words, r.n_longest_repeat) for r in found} == {(0, 0)}
+
+
 def test_license_places_and_tag_expressions(spark):
     rows = [
         (1, "Released under the MIT License. under the mit-license"), (2, None), (3, "# SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND ISC\nx"),
