@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.words import NOT_BLANK, Words, mix, slices, words_of
+from feedyard.llm.words import NOT_BLANK, Words, own_hashes, slices, words_of
 
 
 def _ranks(columns: list[np.ndarray]) -> np.ndarray:
@@ -46,7 +46,7 @@ def shared_suffixes(words: Words, shared: int) -> tuple[np.ndarray, np.ndarray]:
     """
     n, text = len(words.hashes), words.text
     starts, windows = words.runs(shared)
-    windows = np.sort(own := mix(windows + mix(text[starts].astype(np.uint64))))
+    windows = np.sort(own := own_hashes(windows, text[starts]))
     twice = np.unique(windows[1:][windows[1:] == windows[:-1]])
     again = starts[np.isin(own, twice)]
     if len(again) == 0:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.components import kept
 from feedyard.llm.repetition_rules import SYMBOLS, covered, repeated_lines
-from feedyard.llm.words import NOT_BLANK, mix, slices, words_of
+from feedyard.llm.words import NOT_BLANK, own_hashes, slices, words_of
 
 _B = np.arange(256)
 #: Character classes whose share of a text is a statistic.
@@ -43,10 +43,10 @@ def statistics(texts: pa.Array) -> np.ndarray:
     lengths = (words.end - words.start).astype(float)
     mean = np.bincount(text, lengths, n) / np.maximum(count, 1)
     square = np.bincount(text, lengths**2, n) / np.maximum(count, 1)
-    keys = mix(words.hashes + mix(text.astype(np.uint64)))
+    keys = own_hashes(words.hashes, text)
     distinct = np.bincount(text[np.unique(keys, return_index=True)[1]], minlength=n) / np.maximum(count, 1)
     starts, runs = words.runs(3)
-    _, group, times = np.unique(mix(runs + mix(text[starts].astype(np.uint64))), return_inverse=True, return_counts=True)
+    _, group, times = np.unique(own_hashes(runs, text[starts]), return_inverse=True, return_counts=True)
     again = starts[times[group] > 1]
     repeated = covered(again, np.full(len(again), 3), len(text))
     return np.stack([

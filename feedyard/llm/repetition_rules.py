@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedyard.llm.words import NOT_BLANK, Words, mix, slices, words_of
+from feedyard.llm.words import NOT_BLANK, Words, own_hashes, slices, words_of
 
 #: Characters that prose seldom has.
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -29,7 +29,7 @@ def repeat_lengths(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     n = len(tokens)
     if n == 0:
         return np.zeros(0, np.int64)
-    own = mix(tokens + mix(text.astype(np.uint64)))
+    own = own_hashes(tokens, text)
     order = np.argsort(own, kind="stable")
     head = np.concatenate([[True], own[order][1:] != own[order][:-1]])
     # A suffix's rank is the place in the order where those begin that are equal to it so far.
@@ -94,7 +94,7 @@ def repeated_lines(words: Words) -> np.ndarray:
     text = np.sort(np.concatenate([np.arange(n), np.searchsorted(words.text_start, breaks, side="right") - 1]), kind="stable")
     full = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
     text = text[full]
-    keys = mix(words.spans(start[full], end[full]) + mix(text.astype(np.uint64)))
+    keys = own_hashes(words.spans(start[full], end[full]), text)
     _, firsts = np.unique(keys, return_index=True)
     return np.bincount(text, minlength=n) - np.bincount(text[firsts], minlength=n)
 

@@ -52,6 +52,14 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def own_hashes(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The hashes made different in each text, whose numbers are given.
+
+    A one-byte word's hash is a small number mixed without a seed, so the texts' numbers are mixed with one.
+    """
+    return mix(hashes + mix(text.astype(np.uint64), _BASE))
+
+
 @dataclass
 class Words:
     """Words of some texts, text after text; text i has the words first[i] to first[i + 1]."""

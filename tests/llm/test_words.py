@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from feedyard.llm import words as words_module
-from feedyard.llm.words import NOT_BLANK, words_of
+from feedyard.llm.words import NOT_BLANK, own_hashes, words_of
 
 TEXTS = ["ab cd  é x" * 50, None, "", "q" * 999, " ab cd" * 7]
 
@@ -18,6 +18,11 @@ def test_equal_words_have_equal_hashes_whatever_the_block(monkeypatch):
         assert np.array_equal(words_of(pa.array(TEXTS), NOT_BLANK, lower=False).hashes, whole.hashes)
 
 
+def test_words_of_different_texts_have_different_hashes():
+    words = words_of(pa.array(["a b i o y - * 1 2 some words"] * 300), NOT_BLANK, lower=False)
+    assert len(set(own_hashes(words.hashes, words.text).tolist())) == 300 * 11
+
+
 def test_a_very_long_text_takes_few_bytes_for_each_of_its_own():
     text = pa.array(["some words " * 1_000_000])
     tracemalloc.start()
