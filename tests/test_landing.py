@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedyard.operators.files import cleanup_plan, execute_cleanup
 from feedyard.plans.load import create_ledger, create_target, incremental_load, load_feed, this_load
 from feedyard.plans.jobs import drain_in_batches
-from feedyard.sources.landing import landing_files, list_files, read_csv_by_name, read_headers, register_csv_tables
+from feedyard.sources.landing import bind_fields, landing_files, list_files, read_csv_by_name, read_headers, register_csv_tables
 from feedyard.sources.records import csv_records
 from feedyard.spec import DEFAULT_LAYOUTS, FeedSpec, Field
 
@@ -297,3 +297,17 @@ def test_long_requests_are_counted_at_one_cost_for_each_line(spark, bucket, monk
     found = load_feed(spark, _spec(cleanup="keep"), bucket, landing_files(spark, bucket, "in/checks/"), only=keys).metrics["kept"]
     assert len(made) == 3
     assert found == dict.fromkeys(keys, 0) | {"in/checks/1.csv": 2, "in/checks/sub/11.csv": 1}
+
+
+def test_lines_are_not_shuffled_to_meet_their_header(spark):
+    lines = spark.createDataFrame([("a.csv", "1", "2"), ("b.csv", "3", "4")], "object_key string, c0 string, c1 string")
+    files = spark.createDataFrame([("a.csv", "x,y"), ("b.csv", "y,x")], "object_key string, first_line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bound = bind_fields(lines, files, ["x,y", "y,x"], ["x", "y"], "load_file", False)
+        plan = bound._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, bound.collect())) == [("a.csv", "1", "2"), ("b.csv", "4", "3")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
